@@ -64,13 +64,23 @@ _ALERT_SEVERITY = (
     "WHEN internet_activity >= 500 AND internet_share > 0.85 THEN 'MEDIUM' "
     "WHEN total_activity >= 500 THEN 'LOW' ELSE 'INFO' END"
 )
+_HOT_REASON = (
+    "CASE WHEN total_activity >= 2000 THEN 'Total activity is at least 2000 in this hour' "
+    "WHEN total_activity >= 1000 THEN 'Total activity is at least 1000 in this hour' "
+    "WHEN total_activity >= 500 THEN 'Total activity is at least 500 in this hour' "
+    "ELSE 'Total activity is below 500 in this hour' END"
+)
+_ALERT_REASON = (
+    f"'Threshold alert ' || {_ALERT_TYPE} || ' (' || {_ALERT_SEVERITY} || ') '"
+    " || 'for total activity of at least 300 in this hour'"
+)
 _LATEST = "cur AS (SELECT * FROM h WHERE timestamp = (SELECT max(timestamp) FROM h))"
 
 HOTSPOTS_SQL = with_views(
     f""", {_LATEST}
 SELECT CAST(row_number() OVER (ORDER BY total_activity DESC, grid_id) AS INTEGER) AS rank,
        grid_id, timestamp, total_activity, total_sms AS sms_activity, total_calls AS call_activity,
-       internet_activity, {_HOT_SEVERITY} AS severity, NULL::VARCHAR AS reason,
+       internet_activity, {_HOT_SEVERITY} AS severity, {_HOT_REASON} AS reason,
        NULL::DOUBLE AS risk_score, NULL::VARCHAR AS risk_level, NULL::VARCHAR AS model_version
 FROM cur ORDER BY total_activity DESC, grid_id LIMIT 10"""
 )
@@ -79,7 +89,7 @@ THRESHOLD_ALERTS_SQL = with_views(
     f""", {_LATEST}
 SELECT CAST(row_number() OVER (ORDER BY total_activity DESC, grid_id) AS INTEGER) AS rank,
        grid_id, timestamp, {_ALERT_TYPE} AS alert_type, {_ALERT_SEVERITY} AS severity, total_activity,
-       total_sms AS sms_activity, total_calls AS call_activity, internet_activity, NULL::VARCHAR AS reason,
+       total_sms AS sms_activity, total_calls AS call_activity, internet_activity, {_ALERT_REASON} AS reason,
        NULL::DOUBLE AS risk_score, NULL::VARCHAR AS risk_level, NULL::VARCHAR AS model_version
 FROM cur WHERE total_activity >= 300 ORDER BY total_activity DESC, grid_id LIMIT 20"""
 )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 
 import duckdb
@@ -29,7 +30,7 @@ def connect(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
@@ -73,7 +74,7 @@ def _close(a, b, rel, abs_tol) -> bool:
 
 
 def assert_matches(spark_df, con, sql: str, key: list[str] | None = None, rel: float = 1e-9, abs_tol: float = 1e-9,
-                   ignore: tuple[str, ...] = ()) -> int:
+                   ignore: tuple[str, ...] = (), json_cols: tuple[str, ...] = ()) -> int:
     """Assert the Spark frame equals the SQL result as a multiset of rows.
 
     Rows are matched on ``key`` columns when given (else on all columns);
@@ -83,7 +84,11 @@ def assert_matches(spark_df, con, sql: str, key: list[str] | None = None, rel: f
     want = con.execute(sql).df()
     assert list(got.columns) == list(want.columns), f"columns differ: {list(got.columns)} vs {list(want.columns)}"
     cols = [c for c in got.columns if c not in ignore]
-    got, want = got[cols], want[cols]
+    got, want = got[cols].copy(), want[cols].copy()
+    for c in json_cols:
+        if c in cols:
+            got[c] = got[c].map(lambda v: None if v is None else json.dumps(json.loads(v), sort_keys=True))
+            want[c] = want[c].map(lambda v: None if v is None else json.dumps(json.loads(v), sort_keys=True))
     g, w = _rows(got), _rows(want)
     assert len(g) == len(w), f"row count differs: spark {len(g)} vs sql {len(w)}"
     idx = [cols.index(k) for k in key] if key else list(range(len(cols)))

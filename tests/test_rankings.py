@@ -23,5 +23,5 @@ def test_matches_reference_sql(spark, fn, sql, key, folder):
     from tests.conftest import data_root
 
     root = f"{data_root()}/{folder}"
-    n = assert_matches(fn(spark, root), connect(root), sql, key=key, ignore=("reason", "geometry"))
+    n = assert_matches(fn(spark, root), connect(root), sql, key=key, json_cols=("geometry",))
     assert n > 0
