@@ -64,7 +64,7 @@ def nan_to_null(col: Column | str) -> Column:
 def safe_ratio(num: Column, den: Column, default=None) -> Column:
     """num / den, or ``default`` when den is zero or NULL."""
     fallback = F.lit(default).cast("double") if default is not None else F.lit(None).cast("double")
-    return F.when(den.isNull() | (den == 0), fallback).otherwise(num / den)
+    return F.coalesce(F.try_divide(num, den), fallback)
 
 
 def time_key(ts: Column | str) -> Column:

@@ -64,9 +64,7 @@ def score_reason(direction: Column, score: Column, current: Column, base: Column
 def finish_scores(df: DataFrame, high: float = 50.0, low: float = -50.0, with_reason: bool = True) -> DataFrame:
     """From ``current_value`` and ``baseline_value`` to deviation, score, direction and flag."""
     dev = F.col("current_value") - F.col("baseline_value")
-    score = F.when(
-        F.col("baseline_value").isNull() | (F.col("baseline_value") == 0), F.lit(None).cast("double")
-    ).otherwise(F.col("deviation") / F.col("baseline_value") * 100)
+    score = F.try_divide(F.col("deviation"), F.col("baseline_value")) * 100
     out = df.withColumn("deviation", dev).withColumn("anomaly_score", score)
     out = out.withColumn("direction", direction_of(F.col("anomaly_score"), high, low)).withColumn(
         "anomaly_flag", F.col("direction") != "NORMAL"
@@ -236,9 +234,7 @@ def threshold_sensitivity(scores: DataFrame, cutoffs=(50.0, 40.0), rule_total: f
     out = out.crossJoin(F.broadcast(ref_vals))
 
     def change(v: str, r: str) -> Column:
-        return F.when(F.col(r).isNull() | (F.col(r) == 0), F.lit(None).cast("double")).otherwise(
-            100.0 * (F.col(v) - F.col(r)) / F.col(r)
-        )
+        return F.try_divide(100.0 * (F.col(v) - F.col(r)), F.col(r))
 
     return out.select(
         "cutoff",
@@ -250,8 +246,6 @@ def threshold_sensitivity(scores: DataFrame, cutoffs=(50.0, 40.0), rule_total: f
         F.coalesce("both_normal", F.lit(0)).cast("bigint").alias("both_normal"),
         F.coalesce("rule_only", F.lit(0)).cast("bigint").alias("rule_only"),
         F.coalesce("anomaly_only", F.lit(0)).cast("bigint").alias("anomaly_only"),
-        F.when(F.col("_cells") > 0, 100.0 * (F.col("both_active") + F.col("both_normal")) / F.col("_cells")).alias(
-            "agreement_pct"
-        ),
+        F.try_divide(100.0 * (F.col("both_active") + F.col("both_normal")), F.col("_cells")).alias("agreement_pct"),
         F.coalesce("top20_retained", F.lit(0)).cast("int").alias("top20_retained"),
     )

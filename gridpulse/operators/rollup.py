@@ -41,7 +41,9 @@ def activity_kpis(df: DataFrame) -> DataFrame:
         }
     ).withColumn(
         "internet_share",
-        F.when(F.col("total_activity") > 0, F.col("internet_activity") / F.col("total_activity")).otherwise(F.lit(0.0)),
+        F.when(
+            F.col("total_activity") > 0, F.try_divide(F.col("internet_activity"), F.col("total_activity"))
+        ).otherwise(F.lit(0.0)),
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators import alerts, anomaly
 from gridpulse.operators.rollup import cell_hours
-from gridpulse.plans.common import cell_hour_table, raw, with_views
+from gridpulse.plans.common import cell_hour_table, cell_hours_sql, raw, with_views
 from gridpulse.session import new_work_dir
 from gridpulse.sources.store import export_csv, merge_table
 
@@ -122,16 +122,18 @@ _SCORES_CTE = """, based AS (
   SELECT *, direction <> 'NORMAL' AS anomaly_flag FROM scores
 )"""
 
-ANOMALY_SCORES_SQL = with_views(
-    _SCORES_CTE
-    + """
-SELECT grid_id, feature_timestamp, current_value, baseline_value, deviation, anomaly_score, direction, anomaly_flag,
-       CASE WHEN anomaly_score IS NULL
+_REASON_SQL = """CASE WHEN anomaly_score IS NULL
             THEN printf('NORMAL: no baseline to compare with (current %.2f)', round(current_value::DECIMAL(38,6), 2)::DOUBLE)
             ELSE printf('%s: activity deviates %.1f%% from its hour-of-day median (current %.2f, baseline %.2f)',
                         direction, round(abs(anomaly_score)::DECIMAL(38,6), 1)::DOUBLE,
                         round(current_value::DECIMAL(38,6), 2)::DOUBLE, round(baseline_value::DECIMAL(38,6), 2)::DOUBLE)
-       END AS reason FROM scored"""
+       END"""
+
+ANOMALY_SCORES_SQL = with_views(
+    _SCORES_CTE
+    + f"""
+SELECT grid_id, feature_timestamp, current_value, baseline_value, deviation, anomaly_score, direction, anomaly_flag,
+       {_REASON_SQL} AS reason FROM scored"""
 )
 
 ANOMALY_SUMMARY_SQL = with_views(
@@ -226,3 +228,30 @@ UNION ALL
 SELECT grid_id, timestamp, 'ACTIVITY_SPIKE', total_activity, baseline_activity, NULL FROM b
 WHERE prev IS NOT NULL AND total_activity >= 1.5 * prev"""
 )
+
+
+def _scores_sql(h: str) -> str:
+    return _SCORES_CTE.replace("FROM h\n", f"FROM {h}\n").lstrip(", ")
+
+
+INCREMENTAL_ANOMALY_SCORING_SQL = f"""
+WITH early_raw AS (
+  SELECT * FROM activity_raw
+  WHERE CAST(regexp_extract(source_file, '(\\d{{4}}-\\d{{2}}-\\d{{2}})\\.csv$', 1) AS DATE)
+        BETWEEN DATE '2026-03-02' AND DATE '2026-03-05'
+), h1 AS ({cell_hours_sql("early_raw")}), h AS ({cell_hours_sql()}),
+run1 AS (
+  WITH {_scores_sql("h1")}
+  SELECT grid_id, feature_timestamp, current_value, baseline_value, deviation, anomaly_score, direction, anomaly_flag,
+         {_REASON_SQL} AS reason
+  FROM scored
+), run2 AS (
+  WITH {_scores_sql("h")}
+  SELECT grid_id, feature_timestamp, current_value, baseline_value, deviation, anomaly_score, direction, anomaly_flag,
+         {_REASON_SQL} AS reason
+  FROM scored
+)
+SELECT * FROM run1
+UNION ALL
+SELECT * FROM run2 WHERE (grid_id, feature_timestamp) NOT IN (SELECT (grid_id, feature_timestamp) FROM run1)
+"""

@@ -33,9 +33,12 @@ def dimension(spark: SparkSession, root: str) -> DataFrame:
     return grid_dimension(read_table(spark, root, "grid_features"))
 
 
-#: DuckDB SQL of the cell-hour table over ``activity_raw``; a reference
-#: statement for tests, composed into the other reference statements.
-CELL_HOURS_SQL = """
+def cell_hours_sql(source: str = "activity_raw") -> str:
+    """DuckDB SQL of the cell-hour table over a raw relation (reference statement for tests)."""
+    return _CELL_HOURS_TEMPLATE.replace("activity_raw", source)
+
+
+_CELL_HOURS_TEMPLATE = """
 SELECT grid_id, timestamp, CAST(timestamp AS DATE) AS date, CAST(hour(timestamp) AS INTEGER) AS hour,
        sms_in, sms_out, call_in, call_out, internet_activity,
        sms_in + sms_out AS total_sms, call_in + call_out AS total_calls,
@@ -58,6 +61,9 @@ FROM (
 )
 """
 
+#: The cell-hour table over ``activity_raw``, composed into other reference statements.
+CELL_HOURS_SQL = cell_hours_sql()
+
 #: DuckDB SQL of the cell dimension over ``grid_features``.
 GRID_DIMENSION_SQL = """
 WITH picked AS (
