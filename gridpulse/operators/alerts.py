@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridpulse.operators.anomaly import fixed
 from gridpulse.operators.quantiles import exact_percentiles
 
 
@@ -64,6 +65,7 @@ def rule_alerts(h: DataFrame, high_ratio: float = 1.5, drop_ratio: float = 0.5,
     pos = (F.array_position(F.col("_sorted"), F.col("total_activity")) - 1).cast("int")
     based = with_ctx.withColumn("baseline_activity", leave_one_out_median(F.col("_sorted"), pos))
     t, b, p = F.col("total_activity"), F.col("baseline_activity"), F.col("_prev")
+    t2, b2, p2 = fixed(t, 2), fixed(b, 2), fixed(p, 2)
 
     def fired(kind: str, cond: Column, reason: Column) -> Column:
         return F.when(F.coalesce(cond, F.lit(False)), F.struct(F.lit(kind).alias("alert_type"), reason.alias("reason")))
@@ -73,17 +75,17 @@ def rule_alerts(h: DataFrame, high_ratio: float = 1.5, drop_ratio: float = 0.5,
             fired(
                 "HIGH_ACTIVITY",
                 t >= high_ratio * b,
-                F.format_string("Activity %.2f is at least %.1f times the day's other-hours median %.2f", t, F.lit(high_ratio), b),
+                F.format_string("Activity %.2f is at least %.1f times the day's other-hours median %.2f", t2, F.lit(high_ratio), b2),
             ),
             fired(
                 "ACTIVITY_DROP",
                 t <= drop_ratio * b,
-                F.format_string("Activity %.2f is at most %.1f times the day's other-hours median %.2f", t, F.lit(drop_ratio), b),
+                F.format_string("Activity %.2f is at most %.1f times the day's other-hours median %.2f", t2, F.lit(drop_ratio), b2),
             ),
             fired(
                 "ACTIVITY_SPIKE",
                 p.isNotNull() & (t >= spike_ratio * p),
-                F.format_string("Activity %.2f is at least %.1f times the previous hour's %.2f", t, F.lit(spike_ratio), p),
+                F.format_string("Activity %.2f is at least %.1f times the previous hour's %.2f", t2, F.lit(spike_ratio), p2),
             ),
         )
     )

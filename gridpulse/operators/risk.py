@@ -397,10 +397,10 @@ def predict_risk(
     prob = F.when(F.col("error").isNull(), logistic(z))
     r = r.withColumn("risk_score", prob)
     if latest_scores is not None:
-        ls = latest_scores.select("grid_id", F.col("direction").alias("_dir"), F.col("anomaly_score").alias("_asc"))
+        ls = latest_scores.select("grid_id", F.col("direction").alias("_dir"))
         r = r.join(ls, "grid_id", "left")
     else:
-        r = r.withColumn("_dir", F.lit(None).cast("string")).withColumn("_asc", F.lit(None).cast("double"))
+        r = r.withColumn("_dir", F.lit(None).cast("string"))
     top_i = F.array_position(
         F.transform("_coefs", lambda c: F.abs(c)), F.array_max(F.transform("_coefs", lambda c: F.abs(c)))
     )
@@ -409,11 +409,9 @@ def predict_risk(
         F.concat_ws(
             "; ",
             F.concat(F.lit("largest weight: "), top_feature),
-            F.when(
-                F.col("_dir").isNotNull(),
-                F.concat(F.lit("latest anomaly: "), F.col("_dir"), F.lit(" ("),
-                         F.coalesce(F.format_number(F.col("_asc"), 1), F.lit("no score")), F.lit(")")),
-            ).otherwise(F.lit("no anomaly score on record")),
+            F.when(F.col("_dir").isNotNull(), F.concat(F.lit("latest anomaly: "), F.col("_dir"))).otherwise(
+                F.lit("no anomaly score on record")
+            ),
         )
     )
     return r.select(

@@ -207,8 +207,12 @@ FROM per CROSS JOIN (SELECT flagged_all AS ref_all, flagged_latest AS ref_latest
 LEFT JOIN ret ON ret.cutoff = per.cutoff"""
 )
 
+def _r2(col: str) -> str:
+    return f"round({col}::DECIMAL(38,6), 2)::DOUBLE"
+
+
 RULE_ALERTS_SQL = with_views(
-    """, daily AS (SELECT date, grid_id, sum(total_activity) AS d FROM h GROUP BY 1, 2),
+    f""", daily AS (SELECT date, grid_id, sum(total_activity) AS d FROM h GROUP BY 1, 2),
 fl AS (SELECT date, quantile_cont(d, 0.25) AS f FROM daily GROUP BY 1),
 elig AS (SELECT daily.date, daily.grid_id FROM daily JOIN fl USING (date) WHERE d >= f),
 r AS (SELECT h.* FROM h JOIN elig USING (date, grid_id)),
@@ -220,13 +224,18 @@ b AS (
   FROM r
 )
 SELECT grid_id, timestamp, 'HIGH_ACTIVITY' AS alert_type, total_activity AS current_activity, baseline_activity,
-       NULL::VARCHAR AS reason FROM b WHERE total_activity >= 1.5 * baseline_activity
+       printf('Activity %.2f is at least %.1f times the day''s other-hours median %.2f', {_r2("total_activity")}, 1.5,
+              {_r2("baseline_activity")}) AS reason
+FROM b WHERE total_activity >= 1.5 * baseline_activity
 UNION ALL
-SELECT grid_id, timestamp, 'ACTIVITY_DROP', total_activity, baseline_activity, NULL FROM b
-WHERE total_activity <= 0.5 * baseline_activity
+SELECT grid_id, timestamp, 'ACTIVITY_DROP', total_activity, baseline_activity,
+       printf('Activity %.2f is at most %.1f times the day''s other-hours median %.2f', {_r2("total_activity")}, 0.5,
+              {_r2("baseline_activity")})
+FROM b WHERE total_activity <= 0.5 * baseline_activity
 UNION ALL
-SELECT grid_id, timestamp, 'ACTIVITY_SPIKE', total_activity, baseline_activity, NULL FROM b
-WHERE prev IS NOT NULL AND total_activity >= 1.5 * prev"""
+SELECT grid_id, timestamp, 'ACTIVITY_SPIKE', total_activity, baseline_activity,
+       printf('Activity %.2f is at least %.1f times the previous hour''s %.2f', {_r2("total_activity")}, 1.5, {_r2("prev")})
+FROM b WHERE prev IS NOT NULL AND total_activity >= 1.5 * prev"""
 )
 
 

@@ -259,8 +259,14 @@ res AS (
           coalesce(q.variability, CASE WHEN q.at IS NOT NULL THEN a.variability ELSE s.variability END),
           coalesce(q.internet_share, CASE WHEN q.at IS NOT NULL THEN a.internet_share ELSE s.internet_share END)]::DOUBLE[] AS v
   FROM req q LEFT JOIN asof_f a USING (request_id) LEFT JOIN snap s ON s.grid_id = q.grid_id
+), latest_dir AS (
+  SELECT grid_id, CASE WHEN b = 0 THEN 'NORMAL' WHEN (total_activity - b) / b * 100 >= 50 THEN 'HIGH'
+                       WHEN (total_activity - b) / b * 100 <= -50 THEN 'LOW' ELSE 'NORMAL' END AS direction
+  FROM (SELECT grid_id, timestamp, total_activity,
+               quantile_cont(total_activity, 0.5) OVER (PARTITION BY grid_id, hour) AS b FROM h)
+  QUALIFY row_number() OVER (PARTITION BY grid_id ORDER BY timestamp DESC) = 1
 ), scored AS (
-  SELECT r.*, m.coefficients, m.intercept,
+  SELECT r.*, m.coefficients, m.intercept, m.features,
          CASE WHEN r.invalid THEN 'INVALID_REQUEST' WHEN NOT coalesce(r.known, false) THEN 'UNKNOWN_GRID'
               WHEN m.coefficients IS NULL THEN 'UNKNOWN_MODEL'
               WHEN list_count(r.v) < 6 THEN 'NO_FEATURES' END AS error
@@ -273,6 +279,9 @@ SELECT request_id, grid_id, CASE WHEN error IS NULL THEN version END AS model_ve
               WHEN 1 / (1 + exp(-(intercept + list_sum(list_transform(range(1, 7), lambda i: coefficients[i] * v[i]))))) >= 0.5 THEN 'HIGH'
               WHEN 1 / (1 + exp(-(intercept + list_sum(list_transform(range(1, 7), lambda i: coefficients[i] * v[i]))))) >= 0.25 THEN 'MEDIUM'
               ELSE 'LOW' END END AS risk_level,
-       error, NULL::VARCHAR AS note
-FROM scored"""
+       error,
+       CASE WHEN error IS NULL THEN 'largest weight: ' || features[list_position(list_transform(coefficients, lambda c: abs(c)),
+                                                                   list_max(list_transform(coefficients, lambda c: abs(c))))]
+            || '; ' || coalesce('latest anomaly: ' || ld.direction, 'no anomaly score on record') END AS note
+FROM scored LEFT JOIN latest_dir ld USING (grid_id)"""
 )

@@ -15,7 +15,7 @@ CASES = [
     (a.daily_median_rule, a.DAILY_MEDIAN_RULE_SQL, ["grid_id", "timestamp"], ()),
     (a.threshold_sensitivity, a.THRESHOLD_SENSITIVITY_SQL, ["cutoff"], ()),
     (a.incremental_anomaly_scoring, a.INCREMENTAL_ANOMALY_SCORING_SQL, ["grid_id", "feature_timestamp"], ()),
-    (a.rule_alerts_job, a.RULE_ALERTS_SQL, ["grid_id", "timestamp", "alert_type"], ("reason",)),
+    (a.rule_alerts_job, a.RULE_ALERTS_SQL, ["grid_id", "timestamp", "alert_type"], ()),
 ]
 
 

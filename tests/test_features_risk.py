@@ -21,7 +21,7 @@ CASES = [
     (rp.signal_agreement, rp.SIGNAL_AGREEMENT_SQL, ["model", "anomaly", "rule"], ()),
     (rp.risk_attention_report, rp.RISK_ATTENTION_REPORT_SQL, ["rank"], ()),
     (rp.model_catalog, rp.MODEL_CATALOG_SQL, ["model_version"], ()),
-    (rp.predict_risk, rp.PREDICT_RISK_SQL, ["request_id"], ("note",)),
+    (rp.predict_risk, rp.PREDICT_RISK_SQL, ["request_id"], ()),
 ]
 
 
