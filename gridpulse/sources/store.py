@@ -29,8 +29,18 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """A folder with a committed Parquet write (its ``_SUCCESS`` marker)."""
-    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
+    """A folder with a committed Parquet write.
+
+    A plain write leaves a ``_SUCCESS`` marker; a dynamic partition overwrite
+    leaves none, so committed ``key=value`` partition folders count as well.
+    """
+    root = path.rstrip("/")
+    if path_exists(spark, f"{root}/_SUCCESS"):
+        return True
+    if not path_exists(spark, root):
+        return False
+    fs, p = _fs_path(spark, root)
+    return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(p))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:

@@ -1,0 +1 @@
+"""Structured Streaming jobs: the cell-hour rollup of arriving daily files and live alerts."""
