@@ -47,9 +47,9 @@ def quarantine(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Together they hold every input row exactly once.
     """
-    flagged = raw.withColumn("reason", quarantine_reason())
-    kept = flagged.where(F.col("reason").isNull()).drop("reason")
-    rejected = flagged.where(F.col("reason").isNotNull())
+    # The kept side is a plain conjunction so the NULL checks reach the Parquet scan.
+    kept = raw.where(F.col("CellID").isNotNull() & F.col("datetime").isNotNull() & ~negative_measure())
+    rejected = raw.where(rejected_condition()).withColumn("reason", quarantine_reason())
     return kept, rejected
 
 

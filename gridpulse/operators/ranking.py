@@ -31,21 +31,17 @@ def check_k(k: int, upper: int = 100_000) -> int:
     return k
 
 
-def latest_timestamp(df: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """One-row frame with the largest timestamp (a global partial aggregate)."""
-    return df.agg(F.max(ts).alias("_at"))
-
-
 def rows_at_hour(h: DataFrame, as_of=None) -> DataFrame:
     """Cell-hour rows at exactly ``as_of`` floored to the hour, or at the latest hour.
 
-    A literal hour is pushed down to the scan; the latest hour is a one-row
-    aggregate joined back by broadcast (its size is one row by construction).
+    A literal hour is pushed down to the scan.  The latest hour is a scalar
+    subquery: its ``max`` over the grouping key needs no shuffle (one partial
+    value per task), and the equality on the grouping key is pushed below the
+    rollup aggregate, so only the rows of that one hour are shuffled.
     """
     if as_of is not None:
         return h.where(F.col("timestamp") == F.lit(floor_literal_hour(as_of)).cast("timestamp_ntz"))
-    latest = latest_timestamp(h)
-    return h.join(F.broadcast(latest), F.col("timestamp") == F.col("_at")).drop("_at")
+    return h.where(F.col("timestamp") == h.agg(F.max("timestamp")).scalar())
 
 
 def top_k(df: DataFrame, order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
@@ -199,8 +195,8 @@ def top_grids_on_date(h: DataFrame, dim: DataFrame, date=None, k: int = 10) -> D
     if date is not None:
         day = h.where(F.col("date") == F.lit(date).cast("date"))
     else:
-        latest = h.agg(F.max("date").alias("_d"))
-        day = h.join(F.broadcast(latest), F.col("date") == F.col("_d")).drop("_d")
+        # A scalar subquery on the grouping key: only the latest date's rows are rolled up.
+        day = h.where(F.col("date") == h.agg(F.max("date")).scalar())
     sums = day.groupBy("date", "grid_id").agg(F.sum("total_activity").alias("daily_activity"))
     order = [F.col("daily_activity").desc(), F.col("grid_id").asc()]
     best = top_k(sums.select("date", "grid_id", "daily_activity"), order, k)
