@@ -156,13 +156,15 @@ def load_health_status(h: DataFrame, log: DataFrame) -> DataFrame:
 def grain_check(df: DataFrame, keys: list[str], samples: int = 5) -> DataFrame:
     """Rows, duplicated keys, up to ``samples`` example keys and PASS or FAIL, in one row."""
     per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    out = per_key.agg(
+    counts = per_key.agg(
         F.sum("_n").alias("rows"),
         F.count_if(F.col("_n") > 1).alias("duplicated_keys"),
-        F.slice(
-            F.array_sort(F.collect_list(F.when(F.col("_n") > 1, F.struct(*keys)))), 1, samples
-        ).alias("samples"),
     )
+    # The smallest duplicated keys by a top-k (each task keeps ``samples`` rows),
+    # so the sample list never gathers all duplicated keys in one place.
+    first = per_key.where(F.col("_n") > 1).select(F.struct(*keys).alias("_k")).orderBy("_k").limit(samples)
+    listed = first.agg(F.array_sort(F.collect_list("_k")).alias("samples"))
+    out = counts.crossJoin(listed)
     return out.withColumn("status", F.when(F.col("duplicated_keys") == 0, "PASS").otherwise("FAIL"))
 
 

@@ -2,6 +2,7 @@
 
 import pytest
 
+from gridpulse.operators import quality
 from gridpulse.plans import quality as q
 from tests.conftest import data_root
 from tests.oracle import assert_matches, connect
@@ -43,3 +44,15 @@ def test_kept_plus_rejected_equals_input(spark, odd):
     kept, rejected = quarantine(source)
     assert kept.count() + rejected.count() == source.count()
     assert rejected.count() == q.quarantined_rows(spark, odd).count()
+
+
+def test_grain_check_samples_smallest_duplicated_keys(spark):
+    rows = [(k % 9, 1) for k in range(40)] + [(100, 2), (100, 2), (101, 3)]
+    df = spark.createDataFrame(rows, "a int, b int")
+    out = quality.grain_check(df, ["a", "b"], samples=3).collect()[0]
+    assert out.rows == 43
+    assert out.duplicated_keys == 10
+    assert [tuple(k) for k in out.samples] == [(0, 1), (1, 1), (2, 1)]
+    assert out.status == "FAIL"
+    clean = quality.grain_check(spark.createDataFrame([(1, 1), (2, 1)], "a int, b int"), ["a", "b"]).collect()[0]
+    assert clean.duplicated_keys == 0 and list(clean.samples) == [] and clean.status == "PASS"
