@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators import alerts, anomaly
 from gridpulse.operators.rollup import cell_hours
-from gridpulse.plans.common import cell_hour_table, cell_hours_sql, raw, with_views
+from gridpulse.plans.common import cell_hour_table, cell_hours_sql, materialized_cell_hours, raw, with_views
 from gridpulse.session import new_work_dir
 from gridpulse.sources.store import export_csv, merge_table
 
@@ -102,8 +102,9 @@ def daily_median_rule(spark: SparkSession, root: str) -> DataFrame:
 def rule_alerts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Flag high, drop and spike hours of active cells and export them as one CSV file."""
     out = out or f"{new_work_dir(spark, 'rule-alerts')}/rule_alerts_csv"
-    h = cell_hour_table(spark, root)
-    found = alerts.rule_alerts(h)
+    # The floor and the alert rules both read the cell-hour table; the alerts are
+    # computed once, since the export counts and writes them and the caller reads them.
+    found = alerts.rule_alerts(materialized_cell_hours(spark, root)).checkpoint(eager=True)
     export_csv(found.orderBy("grid_id", "timestamp", "alert_type"), out)
     return found
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators.geo import grid_dimension
 from gridpulse.operators.rollup import cell_hours
+from gridpulse.session import shared_dir
 from gridpulse.sources.tables import read_table
 
 
@@ -29,6 +30,23 @@ def cell_hour_table(spark: SparkSession, root: str, until: dt.datetime | None =
     return cell_hours(source)
 
 
+def materialized_cell_hours(spark: SparkSession, root: str) -> DataFrame:
+    """The cell-hour table computed once and written to the shared checkpoint folder.
+
+    Reports that join several views of the table (scores, features, risk,
+    latest activity) read this copy instead of rolling raw activity up again
+    in each branch; the copy is about a sixth of the raw volume, and losing an
+    executor afterwards never sends a task back to the raw files.
+    """
+    return checkpointed(spark, cell_hour_table(spark, root))
+
+
+def checkpointed(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the shared checkpoint folder (lineage cut)."""
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
+
+
 def dimension(spark: SparkSession, root: str) -> DataFrame:
     return grid_dimension(read_table(spark, root, "grid_features"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import anomaly, evidence, features, quality, ranking, reports
 from gridpulse.plans.anomaly import _SCORES_CTE
-from gridpulse.plans.common import cell_hour_table, dimension, with_views
+from gridpulse.plans.common import cell_hour_table, dimension, materialized_cell_hours, with_views
 from gridpulse.plans.features import _SNAPSHOT_SQL
 from gridpulse.plans.risk import _BATCH_SQL, grid_only_requests, predict_risk_for, risk_scores
 from gridpulse.sources.tables import read_table
@@ -18,13 +18,13 @@ def _latest_scores(h: DataFrame) -> DataFrame:
 
 def grid_evidence(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Stored features with the latest anomaly score at or before the feature time."""
-    h = cell_hour_table(spark, root)
+    h = materialized_cell_hours(spark, root)
     return evidence.grid_evidence(features.feature_refresh(h), anomaly.score_anomalies(h), as_of=as_of)
 
 
 def attention_package(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The top-scored cells of the latest scored hour with activity, features and risk."""
-    h = cell_hour_table(spark, root)
+    h = materialized_cell_hours(spark, root)
     return evidence.attention_package(
         anomaly.score_anomalies(h), h, features.feature_refresh(h), risk_scores(spark, root, h), k=k
     )
@@ -41,14 +41,14 @@ def _cell_predictions(spark: SparkSession, root: str, h: DataFrame) -> DataFrame
 
 def review_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Rule alert, model risk and anomaly direction per cell, with disagreements named."""
-    h = cell_hour_table(spark, root)
+    h = materialized_cell_hours(spark, root)
     alerts = ranking.with_alert_columns(ranking.rows_at_hour(h))
     return evidence.review_anomalies(h, alerts, _cell_predictions(spark, root, h), _latest_scores(h))
 
 
 def explain_grids(spark: SparkSession, root: str) -> DataFrame:
     """One explanation row per active cell."""
-    h = cell_hour_table(spark, root)
+    h = materialized_cell_hours(spark, root)
     return evidence.explain_grids(
         h, dimension(spark, root), features.feature_refresh(h), _latest_scores(h), _cell_predictions(spark, root, h)
     )
@@ -56,7 +56,7 @@ def explain_grids(spark: SparkSession, root: str) -> DataFrame:
 
 def investigation_brief(spark: SparkSession, root: str) -> DataFrame:
     """Investigation verdict per known cell, naming missing evidence sources."""
-    h = cell_hour_table(spark, root)
+    h = materialized_cell_hours(spark, root)
     health = quality.load_health_status(h, read_table(spark, root, "ingestion_log"))
     return evidence.investigation_brief(
         dimension(spark, root), reports.history_summary(h), features.feature_refresh(h), _latest_scores(h), health

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.operators import alerts, anomaly, features, risk
-from gridpulse.plans.common import cell_hour_table, dimension, with_views
+from gridpulse.plans.common import cell_hour_table, checkpointed, dimension, with_views
 from gridpulse.plans.features import ROLLING6_SQL, _SNAPSHOT_SQL
 from gridpulse.session import new_work_dir
 from gridpulse.sources.store import merge_table
@@ -131,14 +131,15 @@ def _train(spark: SparkSession, rows: DataFrame, feats, q: float, version: str,
 def risk_model_training(spark: SparkSession, root: str, out: str | None = None, version: str = "lr_v2") -> DataFrame:
     """Train the 6-row rolling model on the first six dates, evaluate on the seventh and save it."""
     out = out or new_work_dir(spark, "train-v2")
-    rows = risk.training_rows(cell_hour_table(spark, root))
+    # The split, the threshold, the fit and the evaluation all read these rows.
+    rows = checkpointed(spark, risk.training_rows(cell_hour_table(spark, root)))
     return _train(spark, rows, features.ROLLING6_FEATURES, 0.95, version, "rolling_6", out)
 
 
 def risk_training_v1(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Train the first-generation model on 24-row features with a 90th-percentile label."""
     out = out or new_work_dir(spark, "train-v1")
-    rows = risk.training_rows_v1(cell_hour_table(spark, root))
+    rows = checkpointed(spark, risk.training_rows_v1(cell_hour_table(spark, root)))
     return _train(spark, rows, features.SNAPSHOT_FEATURES, 0.90, "lr_v1", "snapshot_24", out)
 
 
