@@ -168,15 +168,14 @@ def grain_check(df: DataFrame, keys: list[str], samples: int = 5) -> DataFrame:
     return out.withColumn("status", F.when(F.col("duplicated_keys") == 0, "PASS").otherwise("FAIL"))
 
 
-def rollup_invariants(raw_kept_rows: DataFrame, h: DataFrame) -> DataFrame:
-    """Rollup checks: fewer rows than its input, at most dates x 24 x cells, no country code."""
-    inp = raw_kept_rows.agg(F.count(F.lit(1)).alias("input_rows"))
+def rollup_invariants(input_rows: int, h: DataFrame) -> DataFrame:
+    """Rollup checks: fewer rows than its ``input_rows`` kept raw rows, at most dates x 24 x cells, no country code."""
     out = h.agg(
         F.count(F.lit(1)).alias("output_rows"),
         F.countDistinct("date").alias("dates"),
         F.countDistinct("grid_id").alias("cells"),
     )
-    both = inp.crossJoin(out)
+    both = out.select(F.lit(input_rows).cast("bigint").alias("input_rows"), "*")
     return both.select(
         "*",
         (F.col("output_rows") < F.col("input_rows")).alias("shrinks"),

@@ -1,7 +1,7 @@
 """Batch jobs that write tables: daily ETL, landing gate, incremental ingest, warehouse load.
 
-Every job validates before it writes: the cell-hour table is built and
-persisted once, checks run as actions on it, and only then do the writers run,
+Every job validates before it writes: the cell-hour table is built once
+into the shared checkpoint folder, checks run as actions on it, and only then do the writers run,
 so a failed check leaves no output behind.  Outputs go below a folder given by
 the caller (or a fresh folder under the session's shared checkpoint folder).
 """
@@ -11,14 +11,13 @@ from __future__ import annotations
 import datetime as dt
 import sys
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.functions.columns import MEASURES
 from gridpulse.operators import clean, geo, quality
 from gridpulse.operators.rollup import CELL_HOUR_COLUMNS, KPI_COLUMNS, cell_hours
-from gridpulse.plans.common import with_views
+from gridpulse.plans.common import checkpointed, with_views
 from gridpulse.session import new_work_dir
 from gridpulse.sources import landing
 from gridpulse.sources.store import merge_table, table_exists, write_partitioned
@@ -50,30 +49,54 @@ def _etl_summary(raw: DataFrame, h: DataFrame, status: str) -> DataFrame:
     )
 
 
+def _observed_summary(raw: DataFrame, seen: dict, h: DataFrame) -> DataFrame:
+    """The run summary from the counts observed while rolling up; only file names are read again."""
+    files = raw.agg(F.countDistinct("source_file").alias("files"))
+    h_part = h.agg(F.count(F.lit(1)).alias("cell_hours"), F.countDistinct("grid_id").alias("grids"))
+    return files.crossJoin(h_part).select(
+        F.lit("SUCCESS").alias("status"),
+        "files",
+        F.lit(seen["raw_rows"]).cast("bigint").alias("raw_rows"),
+        F.lit(seen["rejected_rows"]).cast("bigint").alias("rejected_rows"),
+        F.lit(seen["raw_rows"] - seen["rejected_rows"]).cast("bigint").alias("kept_rows"),
+        F.lit(seen["null_measures"]).cast("bigint").alias("null_measures"),
+        "cell_hours",
+        "grids",
+    )
+
+
 def run_daily_etl(spark: SparkSession, raw: DataFrame, geometry: DataFrame, out: str, strict: bool = False) -> dict:
     """Clean, roll up, check, enrich and write; returns output paths and reports.
 
     Writes ``rejected``, ``enriched`` (partitioned by date, replacing only the
     dates present) and ``analytics`` (no geometry) below ``out``.
     """
-    kept, rejected = clean.quarantine(raw)
-    h = cell_hours(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        grain = quality.grain_check(h, ["grid_id", "timestamp"]).collect()[0]
-        if grain["status"] != "PASS":
-            raise CheckFailed(f"(grid_id, timestamp) repeats in {grain['duplicated_keys']} keys")
-        inv = quality.rollup_invariants(kept, h).collect()[0]
-        if strict and not (inv["shrinks"] and inv["within_bound"] and inv["no_country_code"]):
-            raise CheckFailed(f"rollup invariants failed: {inv.asDict()}")
-        dim = geo.grid_dimension(geometry)
-        coverage = geo.enrichment_coverage(h, dim).collect()[0].asDict()
-        enriched = geo.enrich_geometry(h, geometry).select(*CELL_HOUR_COLUMNS, "geometry")
-        rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-        write_partitioned(enriched, f"{out}/enriched", "date", incremental=True)
-        write_partitioned(h.select(*CELL_HOUR_COLUMNS), f"{out}/analytics", "date", incremental=True)
-    finally:
-        h.unpersist()
-    return {"out": out, "invariants": inv.asDict(), "coverage": coverage, "status": "SUCCESS"}
+    _, rejected = clean.quarantine(raw)
+    # One pass over the raw files both rolls up and counts them: the observed
+    # metrics are gathered while the cell-hour table is written to the shared
+    # checkpoint folder, which the checks and writers then read.
+    counts = Observation("raw_counts")
+    observed = raw.observe(
+        counts,
+        F.count(F.lit(1)).alias("raw_rows"),
+        F.count_if(clean.rejected_condition()).alias("rejected_rows"),
+        F.sum(F.when(~clean.rejected_condition(), clean.null_measure_count()).otherwise(0)).alias("null_measures"),
+    )
+    h = checkpointed(spark, cell_hours(observed))
+    seen = {k: int(v or 0) for k, v in counts.get.items()}
+    grain = quality.grain_check(h, ["grid_id", "timestamp"]).collect()[0]
+    if grain["status"] != "PASS":
+        raise CheckFailed(f"(grid_id, timestamp) repeats in {grain['duplicated_keys']} keys")
+    inv = quality.rollup_invariants(seen["raw_rows"] - seen["rejected_rows"], h).collect()[0]
+    if strict and not (inv["shrinks"] and inv["within_bound"] and inv["no_country_code"]):
+        raise CheckFailed(f"rollup invariants failed: {inv.asDict()}")
+    dim = geo.grid_dimension(geometry)
+    coverage = geo.enrichment_coverage(h, dim).collect()[0].asDict()
+    enriched = geo.enrich_geometry(h, geometry).select(*CELL_HOUR_COLUMNS, "geometry")
+    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    write_partitioned(enriched, f"{out}/enriched", "date", incremental=True)
+    write_partitioned(h.select(*CELL_HOUR_COLUMNS), f"{out}/analytics", "date", incremental=True)
+    return {"out": out, "raw_counts": seen, "invariants": inv.asDict(), "coverage": coverage, "status": "SUCCESS"}
 
 
 def read_cell_table(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> DataFrame:
@@ -93,8 +116,8 @@ def etl_run_summary(spark: SparkSession, root: str, out: str | None = None) -> D
     out = out or new_work_dir(spark, "etl")
     raw = read_table(spark, root, "activity_raw")
     try:
-        run_daily_etl(spark, raw, read_table(spark, root, "grid_features"), out)
-        return _etl_summary(raw, read_cell_table(spark, f"{out}/analytics"), "SUCCESS")
+        report = run_daily_etl(spark, raw, read_table(spark, root, "grid_features"), out)
+        return _observed_summary(raw, report["raw_counts"], read_cell_table(spark, f"{out}/analytics"))
     except CheckFailed:
         return _etl_summary(raw, cell_hours(raw), "FAILED")
 
