@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators import alerts, anomaly
 from gridpulse.operators.rollup import cell_hours
-from gridpulse.plans.common import cell_hour_table, cell_hours_sql, materialized_cell_hours, raw, with_views
+from gridpulse.plans.common import CELL_HOURS_SQL, cell_hour_table, cell_hours_sql, materialized_cell_hours, raw, with_views
 from gridpulse.session import new_work_dir
 from gridpulse.sources.store import export_csv, merge_table
 
@@ -109,6 +109,14 @@ def rule_alerts_job(spark: SparkSession, root: str, out: str | None = None) -> D
     return found
 
 
+def alert_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rule alerts by type, with the alerted share of all cell-hours."""
+    h = materialized_cell_hours(spark, root)
+    parts = alerts.alert_summary(alerts.rule_alerts(h), h)
+    out = parts["by_type"].crossJoin(parts["alerted_share"])
+    return out.select("alert_type", "alerts", "alerted_cell_hours", "cell_hours", "alerted_share")
+
+
 _SCORES_CTE = """, based AS (
   SELECT grid_id, timestamp AS feature_timestamp, total_activity AS current_value,
          quantile_cont(total_activity, 0.5) OVER (PARTITION BY grid_id, hour) AS baseline_value FROM h
@@ -265,3 +273,13 @@ SELECT * FROM run1
 UNION ALL
 SELECT * FROM run2 WHERE (grid_id, feature_timestamp) NOT IN (SELECT (grid_id, feature_timestamp) FROM run1)
 """
+
+ALERT_SUMMARY_SQL = f"""
+WITH a AS ({RULE_ALERTS_SQL}),
+t AS (SELECT alert_type, count(*) AS alerts FROM a GROUP BY 1),
+s AS (SELECT (SELECT count(*) FROM (SELECT DISTINCT grid_id, timestamp FROM a)) AS alerted_cell_hours,
+             (SELECT count(*) FROM ({CELL_HOURS_SQL})) AS cell_hours)
+SELECT alert_type, alerts, alerted_cell_hours, cell_hours,
+       CASE WHEN cell_hours = 0 THEN NULL ELSE alerted_cell_hours / cell_hours END AS alerted_share
+FROM t, s
+"""

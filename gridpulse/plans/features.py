@@ -42,6 +42,11 @@ def rolling_features_24(spark: SparkSession, root: str) -> DataFrame:
     return features.rolling_features_24(cell_hour_table(spark, root))
 
 
+def rolling_features_6(spark: SparkSession, root: str) -> DataFrame:
+    """Second-generation rolling features (6-row windows) at every cell-hour, with the next row's total."""
+    return features.rolling_features_6(cell_hour_table(spark, root))
+
+
 def run_rolling_feature_table(spark: SparkSession, h: DataFrame, table: str) -> DataFrame:
     merge_table(spark, features.rolling_feature_table(h), table, ["grid_id", "feature_timestamp"], mode="replace")
     return spark.read.parquet(table)
@@ -153,6 +158,14 @@ ROLLING6_SQL = """, w6 AS (
   FROM v6
 )"""
 
+ROLLING_FEATURES_6_SQL = with_views(
+    ROLLING6_SQL
+    + """
+SELECT grid_id, timestamp, row_number, avg_activity, activity_growth, active_hours, peak_ratio, variability,
+       internet_share_avg, next_total_activity
+FROM rolling6"""
+)
+
 ROLLING_FEATURE_TABLE_SQL = with_views(
     ROLLING6_SQL
     + """

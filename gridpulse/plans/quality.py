@@ -44,6 +44,17 @@ def load_health_status(spark: SparkSession, root: str) -> DataFrame:
     return quality.load_health_status(cell_hour_table(spark, root), read_table(spark, root, "ingestion_log"))
 
 
+def grain_check(spark: SparkSession, root: str) -> DataFrame:
+    """Uniqueness of (grid_id, timestamp) in the cell-hour table: rows, repeated keys, examples, PASS or FAIL."""
+    return quality.grain_check(cell_hour_table(spark, root), ["grid_id", "timestamp"])
+
+
+def rollup_invariants(spark: SparkSession, root: str) -> DataFrame:
+    """Rollup checks: fewer cell-hours than kept raw rows, at most dates x 24 x cells, no country code."""
+    kept, _ = clean.quarantine(raw(spark, root))
+    return quality.rollup_invariants(kept.count(), cell_hour_table(spark, root))
+
+
 _RAW_DOUBLES = ("smsin", "smsout", "callin", "callout", "internet")
 _RAW_OTHERS = ("datetime", "CellID", "countrycode", "source_file")
 
@@ -112,3 +123,24 @@ SELECT latest_hour, fact_rows, valid_loads, invalid_loads, rejected_files,
        CASE WHEN fact_rows = 0 THEN 'UNHEALTHY' WHEN invalid_loads > 0 THEN 'DEGRADED' ELSE 'HEALTHY' END AS status
 FROM f, l"""
 )
+
+GRAIN_CHECK_SQL = with_views(
+    """, k AS (SELECT grid_id, timestamp, count(*) AS n FROM h GROUP BY 1, 2)
+SELECT sum(n) AS rows, count(*) FILTER (WHERE n > 1) AS duplicated_keys,
+       coalesce((list({'grid_id': grid_id, 'timestamp': timestamp} ORDER BY grid_id, timestamp)
+                 FILTER (WHERE n > 1))[1:5], []) AS samples,
+       CASE WHEN count(*) FILTER (WHERE n > 1) = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM k"""
+)
+
+ROLLUP_INVARIANTS_SQL = with_views(
+    """, i AS (
+  SELECT count(*) AS input_rows FROM activity_raw
+  WHERE CellID IS NOT NULL AND datetime IS NOT NULL
+    AND NOT (coalesce(smsin < 0, false) OR coalesce(smsout < 0, false) OR coalesce(callin < 0, false)
+             OR coalesce(callout < 0, false) OR coalesce(internet < 0, false))
+), o AS (SELECT count(*) AS output_rows, count(DISTINCT date) AS dates, count(DISTINCT grid_id) AS cells FROM h)
+SELECT input_rows, output_rows, dates, cells, output_rows < input_rows AS shrinks,
+       output_rows <= dates * 24 * cells AS within_bound, true AS no_country_code
+FROM i, o"""
+)

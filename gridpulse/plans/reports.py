@@ -39,6 +39,11 @@ def network_summary(spark: SparkSession, root: str, from_dt=None, to_dt=None, as
     return reports.network_summary(cell_hour_table(spark, root), from_dt=from_dt, to_dt=to_dt, as_of=as_of)
 
 
+def enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How much of the cell-hour table the geometry join covers: rows, matched and unmatched cells, coverage %."""
+    return geo.enrichment_coverage(cell_hour_table(spark, root), dimension(spark, root))
+
+
 def history_summary(spark: SparkSession, root: str, n: int = 24) -> DataFrame:
     """Summary of each cell's last 24 rows with a trend word."""
     return reports.history_summary(cell_hour_table(spark, root), n=n)
@@ -216,3 +221,16 @@ SELECT cur.grid_id, cur.timestamp, cur.total_activity, CAST(coalesce(cnt, 0) AS
        coalesce(m, 0) AS neighbor_mean, cur.total_activity - coalesce(m, 0) AS difference
 FROM cur LEFT JOIN agg USING (grid_id)"""
 )
+
+ENRICHMENT_COVERAGE_SQL = with_views(
+    """, c AS (
+  SELECT h.grid_id, count(*) AS rows,
+         bool_or(d.grid_id IS NOT NULL) AS matched
+  FROM h LEFT JOIN (SELECT grid_id FROM dim WHERE geometry IS NOT NULL) d USING (grid_id)
+  GROUP BY 1
+)
+SELECT sum(rows) AS rows_before, sum(rows) AS rows_after, count(*) AS distinct_grids,
+       count(*) FILTER (WHERE matched) AS matched_grids, count(*) FILTER (WHERE NOT matched) AS unmatched_grids,
+       coalesce(100.0 * count(*) FILTER (WHERE matched) / nullif(count(*), 0), 0.0) AS coverage_pct
+FROM c"""
+)

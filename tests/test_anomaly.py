@@ -16,6 +16,7 @@ CASES = [
     (a.threshold_sensitivity, a.THRESHOLD_SENSITIVITY_SQL, ["cutoff"], ()),
     (a.incremental_anomaly_scoring, a.INCREMENTAL_ANOMALY_SCORING_SQL, ["grid_id", "feature_timestamp"], ()),
     (a.rule_alerts_job, a.RULE_ALERTS_SQL, ["grid_id", "timestamp", "alert_type"], ()),
+    (a.alert_summary, a.ALERT_SUMMARY_SQL, ["alert_type"], ()),
 ]
 
 

@@ -8,6 +8,7 @@ from tests.conftest import data_root
 from tests.oracle import assert_matches, connect
 
 CASES = [
+    (fp.rolling_features_6, fp.ROLLING_FEATURES_6_SQL, ["grid_id", "timestamp"], ()),
     (fp.feature_refresh, fp.FEATURE_REFRESH_SQL, ["grid_id"], ("created_at",)),
     (fp.features_as_of, fp.FEATURES_AS_OF_SQL, ["grid_id"], ()),
     (fp.feature_freshness, fp.FEATURE_FRESHNESS_SQL, ["grid_id"], ()),

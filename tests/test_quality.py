@@ -14,6 +14,8 @@ CASES = [
     (q.fan_in_histogram, q.FAN_IN_HISTOGRAM_SQL, ["rows_per_cell_hour"]),
     (q.quarantined_rows, q.QUARANTINED_ROWS_SQL, None),
     (q.load_health_status, q.LOAD_HEALTH_STATUS_SQL, None),
+    (q.grain_check, q.GRAIN_CHECK_SQL, None),
+    (q.rollup_invariants, q.ROLLUP_INVARIANTS_SQL, None),
 ]
 
 

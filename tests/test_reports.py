@@ -22,6 +22,7 @@ CASES = [
     (r.unmatched_grids, r.UNMATCHED_GRIDS_SQL, ["grid_id"]),
     (r.idle_grids, r.IDLE_GRIDS_SQL, ["grid_id"]),
     (r.neighbor_comparison, r.NEIGHBOR_COMPARISON_SQL, ["grid_id"]),
+    (r.enrichment_coverage, r.ENRICHMENT_COVERAGE_SQL, None),
 ]
 
 
