@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import sys
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.functions.columns import MEASURES
@@ -50,7 +50,7 @@ def _etl_summary(raw: DataFrame, h: DataFrame, status: str) -> DataFrame:
 
 
 def _observed_summary(raw: DataFrame, seen: dict, h: DataFrame) -> DataFrame:
-    """The run summary from the counts observed while rolling up; only file names are read again."""
+    """The run summary from the counts taken during the run; only file names are read again."""
     files = raw.agg(F.countDistinct("source_file").alias("files"))
     h_part = h.agg(F.count(F.lit(1)).alias("cell_hours"), F.countDistinct("grid_id").alias("grids"))
     return files.crossJoin(h_part).select(
@@ -72,18 +72,17 @@ def run_daily_etl(spark: SparkSession, raw: DataFrame, geometry: DataFrame, out:
     dates present) and ``analytics`` (no geometry) below ``out``.
     """
     _, rejected = clean.quarantine(raw)
-    # One pass over the raw files both rolls up and counts them: the observed
-    # metrics are gathered while the cell-hour table is written to the shared
-    # checkpoint folder, which the checks and writers then read.
-    counts = Observation("raw_counts")
-    observed = raw.observe(
-        counts,
+    # Raw, rejected and missing-field counts in one aggregate pass (no shuffle:
+    # one partial row per task); the checks and the run summary use them.
+    counts = raw.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(clean.rejected_condition()).alias("rejected_rows"),
         F.sum(F.when(~clean.rejected_condition(), clean.null_measure_count()).otherwise(0)).alias("null_measures"),
     )
-    h = checkpointed(spark, cell_hours(observed))
-    seen = {k: int(v or 0) for k, v in counts.get.items()}
+    seen = {k: int(v or 0) for k, v in counts.collect()[0].asDict().items()}
+    # The cell-hour table is written once to the shared checkpoint folder; the
+    # checks and the writers read that copy.
+    h = checkpointed(spark, cell_hours(raw))
     grain = quality.grain_check(h, ["grid_id", "timestamp"]).collect()[0]
     if grain["status"] != "PASS":
         raise CheckFailed(f"(grid_id, timestamp) repeats in {grain['duplicated_keys']} keys")
