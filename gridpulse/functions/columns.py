@@ -35,7 +35,11 @@ def as_timestamp(value) -> Column | None:
         value = dt.datetime.fromisoformat(value)
     if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
         value = dt.datetime(value.year, value.month, value.day)
-    return F.lit(value).cast("timestamp_ntz")
+    if value.tzinfo is not None:
+        value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    # Built from text: a Python datetime literal would pass through the local
+    # time zone of the driver process and shift the zone-less value.
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def floor_literal_hour(value) -> dt.datetime | None:

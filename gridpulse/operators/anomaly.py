@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import floor_literal_hour, normalized_text, to_datetime
+from gridpulse.functions.columns import as_timestamp, floor_literal_hour, normalized_text, to_datetime
 
 SCORE_COLUMNS = (
     "grid_id",
@@ -140,7 +140,7 @@ def latest_per_grid(df: DataFrame, ts: str = "feature_timestamp", as_of=None) ->
     """
     rows = df
     if as_of is not None:
-        rows = rows.where(F.col(ts) <= F.lit(to_datetime(as_of)).cast("timestamp_ntz"))
+        rows = rows.where(F.col(ts) <= as_timestamp(to_datetime(as_of)))
     others = [c for c in df.columns if c != "grid_id"]
     picked = rows.groupBy("grid_id").agg(F.max_by(F.struct(*others), F.col(ts)).alias("_row"))
     return picked.select("grid_id", *[F.col(f"_row.{c}").alias(c) for c in others])
@@ -154,7 +154,7 @@ def rising_grids(scores: DataFrame, as_of=None, direction: str | None = "HIGH",
     rows = scores
     if as_of is not None:
         rows = rows.where(
-            F.col("feature_timestamp") <= F.lit(floor_literal_hour(to_datetime(as_of))).cast("timestamp_ntz")
+            F.col("feature_timestamp") <= as_timestamp(floor_literal_hour(to_datetime(as_of)))
         )
     if direction is None or not direction.strip():
         rows = rows.where(F.col("direction") != "LOW")

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import to_datetime
+from gridpulse.functions.columns import as_timestamp, to_datetime
 from gridpulse.operators.ranking import check_k, top_k
 
 
 def grid_evidence(feats: DataFrame, scores: DataFrame, as_of=None) -> DataFrame:
     """Each feature row with the cell's latest score at or before the feature time (inner)."""
     if as_of is not None:
-        at = F.lit(to_datetime(as_of)).cast("timestamp_ntz")
+        at = as_timestamp(to_datetime(as_of))
         feats = feats.where(F.col("feature_timestamp") <= at)
         scores = scores.where(F.col("feature_timestamp") <= at)
     stamps = feats.select("grid_id", F.col("feature_timestamp").alias("_ft"))

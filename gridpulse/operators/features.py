@@ -22,7 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import EPSILON, floor_literal_hour, to_datetime
+from gridpulse.functions.columns import EPSILON, as_timestamp, floor_literal_hour, to_datetime
 
 SNAPSHOT_FEATURES = ("avg_activity", "activity_growth", "active_hours", "peak_ratio", "variability", "internet_share")
 ROLLING6_FEATURES = (
@@ -80,7 +80,7 @@ def feature_refresh(h: DataFrame, created_at: dt.datetime | None = None, n: int
     """One snapshot row per cell, stamped with the latest hour of the whole table."""
     snap = snapshot(h, n)
     latest = h.agg(F.max("timestamp").alias("feature_timestamp"))
-    created = F.lit(created_at).cast("timestamp_ntz") if created_at else F.localtimestamp()
+    created = as_timestamp(created_at) if created_at else F.localtimestamp()
     out = snap.crossJoin(F.broadcast(latest))
     return out.select(
         "grid_id",
@@ -100,7 +100,7 @@ def features_as_of(h: DataFrame, as_of=DEFAULT_AS_OF, n: int = 24, fresh_rows: i
     Stamped with the cell's own latest kept hour; later rows never matter.
     """
     cut = floor_literal_hour(to_datetime(as_of))
-    snap = snapshot(h.where(F.col("timestamp") <= F.lit(cut).cast("timestamp_ntz")), n)
+    snap = snapshot(h.where(F.col("timestamp") <= as_timestamp(cut)), n)
     return snap.select(
         "grid_id",
         F.col("last_ts").alias("feature_timestamp"),
@@ -152,7 +152,7 @@ DEFAULT_NOW = dt.datetime(2026, 3, 11, 0, 0)
 
 def feature_freshness(features: DataFrame, now=DEFAULT_NOW) -> DataFrame:
     """Age of each stored feature row in hours (2 decimals); fresh means status VALID."""
-    at = F.lit(to_datetime(now)).cast("timestamp_ntz")
+    at = as_timestamp(to_datetime(now))
     age = F.timestamp_diff("SECOND", F.col("feature_timestamp"), at) / 3600.0
     return features.select(
         "grid_id",
@@ -293,7 +293,7 @@ def leakage_audit(
 
     Empty for features that use no future rows.
     """
-    at = F.lit(to_datetime(cutoff)).cast("timestamp_ntz")
+    at = as_timestamp(to_datetime(cutoff))
     full = features(h).where(F.col("timestamp") <= at)
     cut = features(h.where(F.col("timestamp") <= at))
     a = full.select("grid_id", "timestamp", *[F.col(n).cast("double").alias(f"f_{n}") for n in names])
@@ -317,7 +317,7 @@ def leakage_audit(
 
 def leakage_report(h: DataFrame, cutoff=DEFAULT_AS_OF) -> DataFrame:
     """Rows and cells checked by :func:`leakage_audit`."""
-    at = F.lit(to_datetime(cutoff)).cast("timestamp_ntz")
+    at = as_timestamp(to_datetime(cutoff))
     return h.where(F.col("timestamp") <= at).agg(
         F.count(F.lit(1)).alias("rows_checked"), F.countDistinct("grid_id").alias("cells_checked")
     )

@@ -16,6 +16,7 @@ from gridpulse.functions.columns import (
     ALERT_MIN_TOTAL,
     alert_ladder,
     alert_reason,
+    as_timestamp,
     floor_literal_hour,
     hotspot_reason,
     hotspot_severity,
@@ -40,7 +41,7 @@ def rows_at_hour(h: DataFrame, as_of=None) -> DataFrame:
     rollup aggregate, so only the rows of that one hour are shuffled.
     """
     if as_of is not None:
-        return h.where(F.col("timestamp") == F.lit(floor_literal_hour(as_of)).cast("timestamp_ntz"))
+        return h.where(F.col("timestamp") == as_timestamp(floor_literal_hour(as_of)))
     return h.where(F.col("timestamp") == h.agg(F.max("timestamp")).scalar())
 
 

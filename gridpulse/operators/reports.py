@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import MEASURES, floor_literal_hour, to_datetime
+from gridpulse.functions.columns import MEASURES, as_timestamp, floor_literal_hour, to_datetime
 from gridpulse.operators.quantiles import exact_percentiles
 from gridpulse.operators.rollup import KPI_COLUMNS
 
@@ -106,9 +106,9 @@ def network_summary(h: DataFrame, from_dt=None, to_dt=None, as_of=None) -> DataF
     lo, hi = to_datetime(from_dt), to_datetime(as_of if as_of is not None else to_dt)
     rows = h
     if lo is not None:
-        rows = rows.where(F.col("timestamp") >= F.lit(lo).cast("timestamp_ntz"))
+        rows = rows.where(F.col("timestamp") >= as_timestamp(lo))
     if hi is not None:
-        rows = rows.where(F.col("timestamp") <= F.lit(hi).cast("timestamp_ntz"))
+        rows = rows.where(F.col("timestamp") <= as_timestamp(hi))
     sums = rows.groupingSets([["hour"], ["grid_id"]], "hour", "grid_id").agg(
         F.sum("total_activity").alias("total"),
         F.min("timestamp").alias("first_ts"),
@@ -127,8 +127,8 @@ def network_summary(h: DataFrame, from_dt=None, to_dt=None, as_of=None) -> DataF
         F.max_by(F.col("grid_id"), F.when(by_cell, F.struct(F.col("total"), -F.col("grid_id")))).alias("top_grid_id"),
         F.max(F.when(by_cell, F.col("total"))).alias("top_grid_activity"),
     ).crossJoin(F.broadcast(bounds))
-    from_ts = F.lit(lo).cast("timestamp_ntz") if lo is not None else F.col("_min")
-    to_ts = F.lit(hi).cast("timestamp_ntz") if hi is not None else F.col("_max")
+    from_ts = as_timestamp(lo) if lo is not None else F.col("_min")
+    to_ts = as_timestamp(hi) if hi is not None else F.col("_max")
     out = out.withColumns({"from_ts": from_ts, "to_ts": to_ts})
     return out.where((F.col("active_grids") > 0) & (F.col("from_ts") <= F.col("to_ts"))).select(
         "from_ts",
@@ -265,9 +265,9 @@ def grid_activity(
     rows = h.join(cells, "grid_id", "left_semi")
     if from_dt is not None:
         lo, hi = floor_literal_hour(to_datetime(from_dt)), floor_literal_hour(to_datetime(to_dt))
-        rows = rows.where(F.col("timestamp").between(F.lit(lo).cast("timestamp_ntz"), F.lit(hi).cast("timestamp_ntz")))
+        rows = rows.where(F.col("timestamp").between(as_timestamp(lo), as_timestamp(hi)))
     elif as_of is not None:
-        rows = rows.where(F.col("timestamp") <= F.lit(floor_literal_hour(to_datetime(as_of))).cast("timestamp_ntz"))
+        rows = rows.where(F.col("timestamp") <= as_timestamp(floor_literal_hour(to_datetime(as_of))))
     else:
         rows = last_rows(rows, n).drop("_recent")
     if date is not None:
@@ -293,4 +293,4 @@ def series_gaps(h: DataFrame) -> DataFrame:
 
 def as_hour_literal(value) -> Column | None:
     hour = floor_literal_hour(to_datetime(value))
-    return None if hour is None else F.lit(hour).cast("timestamp_ntz")
+    return None if hour is None else as_timestamp(hour)

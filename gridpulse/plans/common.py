@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridpulse.functions.columns import as_timestamp
 from gridpulse.operators.geo import grid_dimension
 from gridpulse.operators.rollup import cell_hours
 from gridpulse.session import shared_dir
@@ -26,7 +27,7 @@ def cell_hour_table(spark: SparkSession, root: str, until: dt.datetime | None =
     """
     source = raw(spark, root)
     if until is not None:
-        source = source.where(F.col("datetime") < F.lit(until + dt.timedelta(hours=1)).cast("timestamp_ntz"))
+        source = source.where(F.col("datetime") < as_timestamp(until + dt.timedelta(hours=1)))
     return cell_hours(source)
 
 

@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import MEASURES
+from gridpulse.functions.columns import MEASURES, as_timestamp
 from gridpulse.operators.clean import RAW_SCHEMA_DDL, canonicalize, fill_measures, quarantine
 from gridpulse.operators.rollup import CELL_HOUR_COLUMNS, activity_kpis
 from gridpulse.sources.store import table_exists
@@ -32,14 +32,18 @@ LATENESS_HOURS = 3
 FINAL_BATCH = 2**62
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+def _write_batch(df: DataFrame, path: str, batch_id: int, by_date: bool = False) -> None:
+    """Replace what ``batch_id`` wrote below ``path`` (dynamic overwrite of its partitions).
+
+    ``by_date`` also partitions by the date of ``timestamp``, so readers that
+    need only some hours read only those dates' files.
+    """
+    out = df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    keys = ["batch_id"]
+    if by_date:
+        out = out.withColumn("date", F.to_date("timestamp"))
+        keys.append("date")
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
 def _finish(sums: DataFrame) -> DataFrame:
@@ -88,7 +92,7 @@ class StreamRollup:
             "_late", F.coalesce(F.col("timestamp") < F.col("_limit"), F.lit(False))
         ).cache()
         accepted = judged.where(~F.col("_late"))
-        _write_batch(_summed(accepted), self.partials, batch_id)
+        _write_batch(_summed(accepted), self.partials, batch_id, by_date=True)
         batch_stats = batch.agg(F.max("datetime").alias("_bmax")).crossJoin(
             judged.agg(F.count_if("_late").alias("late_rows"), F.count_if(~F.col("_late")).alias("accepted_rows"))
         )
@@ -101,17 +105,28 @@ class StreamRollup:
 
     def _emit_closed(self, batch_id: int, before: DataFrame) -> None:
         """Emit cell-hours that became final: earlier than the new limit, not earlier than the old one."""
-        lat = int(self.lateness.total_seconds())
-        bounds = (
-            self.spark.read.parquet(self.progress)
-            .where(F.col("batch_id") == batch_id)
-            .select((F.col("max_datetime") - F.expr(f"INTERVAL {lat} SECONDS")).alias("_new"))
-            .crossJoin(before.select((F.col("max_datetime") - F.expr(f"INTERVAL {lat} SECONDS")).alias("_old")))
+        # The two limits are one row of the progress table; as literals they
+        # prune the partials to the dates of the closing window, so a batch
+        # reads only the hours it closes, not every earlier batch's sums.
+        new_max = (
+            self.spark.read.parquet(self.progress).where(F.col("batch_id") == batch_id).first()["max_datetime"]
         )
+        old_max = before.first()["max_datetime"]
         parts = self.spark.read.parquet(self.partials).where(F.col("batch_id") <= batch_id)
-        window = parts.crossJoin(F.broadcast(bounds)).where(
-            (F.col("timestamp") < F.col("_new")) & (F.col("_old").isNull() | (F.col("timestamp") >= F.col("_old")))
-        )
+        if new_max is None:
+            window = parts.limit(0)
+        else:
+            new_limit = new_max - self.lateness
+            window = parts.where(
+                (F.col("timestamp") < as_timestamp(new_limit))
+                & (F.col("date") <= F.lit(new_limit.date()))
+            )
+            if old_max is not None:
+                old_limit = old_max - self.lateness
+                window = window.where(
+                    (F.col("timestamp") >= as_timestamp(old_limit))
+                    & (F.col("date") >= F.lit(old_limit.date()))
+                )
         _write_batch(_finish(_summed(window)), self.closed, batch_id)
 
     def close(self) -> None:
