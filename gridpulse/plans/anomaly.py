@@ -22,9 +22,14 @@ def scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_anomaly_scoring(spark: SparkSession, h: DataFrame, table: str) -> DataFrame:
-    """Score ``h`` and upsert the score table at ``table``; returns the stored table."""
-    merge_table(spark, anomaly.score_anomalies(h), table, SCORE_KEYS, mode="upsert")
-    return spark.read.parquet(table)
+    """Score ``h`` and upsert the score table at ``table``; returns the stored table.
+
+    The table is partitioned by the score's date, so a run that scores a few
+    new days reads and rewrites only those days.
+    """
+    scored = anomaly.score_anomalies(h).withColumn("score_date", F.to_date("feature_timestamp"))
+    merge_table(spark, scored, table, SCORE_KEYS, mode="upsert", partition_by="score_date")
+    return spark.read.parquet(table).select(*anomaly.SCORE_COLUMNS)
 
 
 def anomaly_scoring_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:

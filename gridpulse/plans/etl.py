@@ -254,7 +254,9 @@ def run_warehouse_load(spark: SparkSession, h: DataFrame, dim: DataFrame, wh: st
     facts = fact_activity(h)
     loadable = facts.join(grids, "grid_id", "left_semi")
     left_out = facts.join(grids, "grid_id", "left_anti").count()
-    merge_table(spark, loadable, f"{wh}/fact_network_activity", ["grid_id", "time_key"], mode="upsert")
+    # The fact is partitioned by date, so a load of new days rewrites only those days.
+    dated = loadable.withColumn("fact_date", F.to_date(F.substring("time_key", 1, 8), "yyyyMMdd"))
+    merge_table(spark, dated, f"{wh}/fact_network_activity", ["grid_id", "time_key"], mode="upsert", partition_by="fact_date")
     stored = spark.read.parquet(f"{wh}/fact_network_activity")
     recon = quality.reconcile_table(loadable.select(*FACT_COLUMNS), stored.select(*FACT_COLUMNS), ["grid_id", "time_key"])
     return {"left_out": left_out, "reconcile": recon.collect()[0].asDict()}

@@ -30,7 +30,9 @@ def risk_scores(spark: SparkSession, root: str, h: DataFrame | None = None) -> D
 def run_risk_batch_scoring(spark: SparkSession, h: DataFrame, reg: DataFrame, table: str) -> dict:
     """Score, upsert the risk table by (grid_id, feature_timestamp), report counts per level."""
     scored = risk.score_risk_batch(features.rolling_feature_table(h), reg)
-    merge_table(spark, scored, table, RISK_KEYS, mode="upsert")
+    # Partitioned by the scored hour's date: a run over new days rewrites only those days.
+    dated = scored.withColumn("risk_date", F.to_date(risk.risk_timestamp()))
+    merge_table(spark, dated, table, RISK_KEYS, mode="upsert", partition_by="risk_date")
     stored = spark.read.parquet(table)
     levels = {r["risk_level"]: r["rows"] for r in risk.risk_level_counts(stored).collect()}
     return {"table": table, "levels": levels}

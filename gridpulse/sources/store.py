@@ -74,8 +74,9 @@ def merge_table(
 
     ``upsert``: a new row replaces the stored row of its key.  ``ignore``: a
     stored row wins, only new keys are added.  ``replace``: full refresh.
-    ``once``: load only into an empty table.  With ``partition_by``, only the
-    partitions that ``new`` touches are rewritten.  Returns row counts.
+    ``once``: load only into an empty table.  With ``partition_by`` (a
+    low-cardinality column such as a date), only the partitions that ``new``
+    touches are read and rewritten.  Returns what was written.
     """
     if mode not in MERGE_MODES:
         raise ValueError(f"unknown merge mode {mode!r}; use one of {MERGE_MODES}")
@@ -98,8 +99,12 @@ def merge_table(
         return {"mode": mode, "written": "new keys"}
     # upsert: keep stored rows whose key is not in the new batch, add the batch.
     if partition_by:
-        touched = new.select(partition_by).distinct()
-        old = old.join(touched, partition_by, "left_semi")
+        if partition_by not in old.columns:
+            raise ValueError(f"the table at {path} is not partitioned by {partition_by}")
+        # The partition values a batch touches are few (the dates it covers);
+        # as literals they prune the stored table to those partitions.
+        touched = [r[0] for r in new.select(partition_by).distinct().collect()]
+        old = old.where(F.col(partition_by).isin(touched))
     kept = old.join(new.select(*keys), keys, "left_anti")
     merged = kept.unionByName(new.select(*old.columns))
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
