@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.operators import alerts, anomaly, features, risk
-from gridpulse.plans.common import cell_hour_table, checkpointed, dimension, with_views
+from gridpulse.plans.common import cell_hour_table, checkpointed, dimension, materialized_cell_hours, with_views
 from gridpulse.plans.features import ROLLING6_SQL, _SNAPSHOT_SQL
 from gridpulse.session import new_work_dir
 from gridpulse.sources.store import merge_table
@@ -75,7 +75,8 @@ def model_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def predict_risk_for(spark: SparkSession, root: str, requests: DataFrame, h: DataFrame | None = None) -> DataFrame:
     """Answer the given risk requests against the tables under ``root``."""
-    h = h if h is not None else cell_hour_table(spark, root)
+    # Snapshot, trailing features and anomaly scores all read the cell-hour table.
+    h = h if h is not None else materialized_cell_hours(spark, root)
     snap = features.feature_refresh(h)
     trailing = features.trailing_snapshot(h)
     latest = anomaly.latest_per_grid(anomaly.score_anomalies(h).drop("reason"))
