@@ -91,7 +91,8 @@ def latest_per_grid(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def threshold_sensitivity(spark: SparkSession, root: str) -> DataFrame:
     """Effect of lowering the high-anomaly cutoff from 50 to 40."""
-    return anomaly.threshold_sensitivity(scores(spark, root))
+    # Both cutoffs, their agreement and their top lists read the same scores.
+    return anomaly.threshold_sensitivity(anomaly.score_anomalies(materialized_cell_hours(spark, root)))
 
 
 def approx_anomaly_baseline(spark: SparkSession, root: str) -> DataFrame:

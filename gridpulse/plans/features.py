@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import features
-from gridpulse.plans.common import cell_hour_table, with_views
+from gridpulse.plans.common import cell_hour_table, materialized_cell_hours, with_views
 from gridpulse.session import new_work_dir
 from gridpulse.sources.store import merge_table
 
@@ -67,7 +67,8 @@ def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 def leakage_audit(spark: SparkSession, root: str, cutoff=features.DEFAULT_AS_OF) -> DataFrame:
     """Feature values that change when rows after the cutoff are removed (empty when sound)."""
-    return features.leakage_audit(cell_hour_table(spark, root), cutoff=cutoff)
+    # The full and the cut history are two views of one stored cell-hour table.
+    return features.leakage_audit(materialized_cell_hours(spark, root), cutoff=cutoff)
 
 
 _SNAPSHOT_SQL = """, recent AS (
