@@ -14,7 +14,7 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import MEASURES
+from gridpulse.functions.columns import MEASURES, as_timestamp
 from gridpulse.operators import clean, geo, quality
 from gridpulse.operators.rollup import CELL_HOUR_COLUMNS, KPI_COLUMNS, cell_hours
 from gridpulse.plans.common import checkpointed, with_views
@@ -205,11 +205,18 @@ def run_ingest(spark: SparkSession, root: str, state: str) -> dict:
     parsed = landing.parse_raw_rows(lines, new)
     parsed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(zone)
     landed = spark.read.parquet(zone).join(new.withColumnRenamed("file_name", "source_file"), "source_file", "left_semi")
-    touched = cell_hours(landed.select(*clean.RAW_COLUMNS)).select("date").distinct()
+    # The dates the new files touch are few (the days they cover); as literals,
+    # with a datetime range the Parquet scan can prune by, they select the raw
+    # rows of those dates without reading the rest of the history.
+    touched = sorted(r[0] for r in cell_hours(landed.select(*clean.RAW_COLUMNS)).select("date").distinct().collect())
     every = raw.unionByName(spark.read.parquet(zone).select(*clean.RAW_COLUMNS))
+    lo = dt.datetime.combine(touched[0], dt.time())
+    hi = dt.datetime.combine(touched[-1], dt.time()) + dt.timedelta(days=1)
     hour_date = F.to_date(F.date_trunc("hour", F.col("datetime")))
-    rows = every.withColumn("_d", hour_date).join(F.broadcast(touched.withColumnRenamed("date", "_d")), "_d", "left_semi")
-    merged = cell_hours(rows.drop("_d"))
+    rows = every.where(
+        (F.col("datetime") >= as_timestamp(lo)) & (F.col("datetime") < as_timestamp(hi)) & hour_date.isin(touched)
+    )
+    merged = cell_hours(rows)
     write_partitioned(merged, table, "date", incremental=True)
     new.withColumn("ingested_at", F.localtimestamp()).write.mode("append").parquet(done_path)
     return {"new_files": "some"}

@@ -98,3 +98,28 @@ def test_ingest_is_idempotent_and_rewrites_touched_dates(spark, sf001, scratch):
     etl.run_ingest(spark, sf001, scratch)
     after = sorted(map(tuple, etl.read_cell_table(spark, f"{scratch}/cell_hours").collect()))
     assert before == after
+
+
+def test_ingest_equals_full_rollup_of_raw_and_new_files(spark, sf001, scratch):
+    from gridpulse.operators import clean
+    from gridpulse.operators.rollup import CELL_HOUR_COLUMNS, cell_hours
+    from gridpulse.sources import landing
+    from gridpulse.sources.tables import read_table
+
+    out = etl.ingest_new_files(spark, sf001, scratch)
+    lines = read_table(spark, sf001, "landing_lines")
+    verdicts = landing.judge_files(
+        read_table(spark, sf001, "landing_files"), lines, read_table(spark, sf001, "ingestion_log")
+    )
+    new = verdicts.where((F.col("status") == "VALID") & F.col("newly_routed")).select("file_name")
+    parsed = landing.parse_raw_rows(lines, new).select(*clean.RAW_COLUMNS)
+    # Brute force: roll up all raw rows and all new rows at once, no date pruning.
+    expected = cell_hours(read_table(spark, sf001, "activity_raw").unionByName(parsed)).select(*CELL_HOUR_COLUMNS)
+
+    def rounded(df):
+        return df.select(*[F.round(c, 6).alias(c) if t == "double" else F.col(c) for c, t in df.dtypes])
+
+    got, expected = rounded(out.select(*CELL_HOUR_COLUMNS)), rounded(expected)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected).count() == 0
+    assert expected.exceptAll(got).count() == 0
