@@ -14,23 +14,28 @@ from gridpulse.operators.clean import RAW_COLUMNS
 def quality_profile(raw: DataFrame) -> DataFrame:
     """Null, NaN, infinite and negative counts per raw column, plus exact repeats.
 
-    One aggregate counts everything; repeated rows come from a group-by over
-    all columns (partially aggregated, so repeated copies collapse map-side).
+    One pass over the raw rows: a group-by over all columns (partially
+    aggregated, so repeated copies collapse map-side) gives each distinct row
+    with its multiplicity, and the per-column counts are weighted sums over
+    those distinct rows.
     """
     dtypes = dict(raw.dtypes)
     cols = [c for c in RAW_COLUMNS if c in dtypes]
+    grouped = raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+
+    def weighted(cond, name: str):
+        return F.coalesce(F.sum(F.when(cond, F.col("_copies")).otherwise(0)), F.lit(0)).cast("bigint").alias(name)
+
     exprs = []
     for c in cols:
-        exprs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__null"))
+        exprs.append(weighted(F.col(c).isNull(), f"{c}__null"))
         if dtypes[c] == "double":
             exprs += [
-                F.count_if(F.isnan(c)).alias(f"{c}__nan"),
-                F.count_if(F.col(c).isin(float("inf"), float("-inf"))).alias(f"{c}__inf"),
-                F.count_if((F.col(c) < 0) & ~F.isnan(c)).alias(f"{c}__neg"),
+                weighted(F.isnan(c), f"{c}__nan"),
+                weighted(F.col(c).isin(float("inf"), float("-inf")), f"{c}__inf"),
+                weighted((F.col(c) < 0) & ~F.isnan(c), f"{c}__neg"),
             ]
-    counts = raw.agg(*exprs)
-    dup = raw.groupBy(*cols).count().agg((F.sum("count") - F.count(F.lit(1))).alias("duplicate_rows"))
-    wide = counts.crossJoin(dup)
+    wide = grouped.agg(*exprs, (F.sum("_copies") - F.count(F.lit(1))).alias("duplicate_rows"))
 
     def pick(c: str, kind: str):
         name = f"{c}__{kind}"
