@@ -19,17 +19,9 @@ from gridpulse.operators.features import (
     rolling_features_6,
     rolling_features_24,
 )
+from gridpulse.operators.joins import bounded_broadcast
 from gridpulse.operators.quantiles import exact_percentiles
 
-#: Largest registry or lookup table joined by broadcast; larger ones are shuffled.
-BROADCAST_ROW_LIMIT = 100_000
-
-
-def bounded_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only after checking it has at most ``limit`` rows."""
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def training_rows(h: DataFrame, min_row: int = 12) -> DataFrame:
     """Rolling 6-row features with the next row's total as target; complete rows only."""
     feats = rolling_features_6(h)
