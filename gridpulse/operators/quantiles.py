@@ -25,7 +25,8 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
     """One row per group and probability: ``(*by, p, n, value)``.
 
     ``n`` is the number of non-null values of the group.  Groups with no
-    non-null value give no rows.
+    non-null value give no rows.  ``by`` should name few groups (dates,
+    columns); a group may hold any number of values.
     """
     if not probs or any(p < 0 or p > 1 for p in probs):
         raise ValueError("probabilities must lie in [0, 1]")
@@ -63,6 +64,9 @@ def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Seq
         ((F.col("_lo") >= F.col("_offset")) & (F.col("_lo") < F.col("_offset") + F.col("_c")))
         | ((F.col("_hi") >= F.col("_offset")) & (F.col("_hi") < F.col("_offset") + F.col("_c")))
     )
+    # ``wanted`` holds at most two pieces (the ranks below and above the
+    # position) per group and probability, whatever the partition count, so
+    # broadcasting it is safe for the few groups this operator is meant for.
     ranked = numbered.join(F.broadcast(wanted), [*by, "_part"]).withColumn(
         "_rank", F.col("_offset") + F.col("_local") - F.col("_first")
     )
