@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gridpulse.operators.clean import RAW_SCHEMA_DDL
-from gridpulse.sources.store import _fs_path
+from gridpulse.sources.store import filesystem_path
 
 #: Daily activity files of the raw zone.
 DAILY_FILE_GLOB = "sms-call-internet-*.csv"
@@ -45,7 +45,7 @@ COLLECTION_SCHEMA = T.StructType(
 
 
 def _matching_files(spark: SparkSession, path: str, glob: str) -> list[str]:
-    fs, p = _fs_path(spark, f"{path.rstrip('/')}/{glob}")
+    fs, p = filesystem_path(spark, f"{path.rstrip('/')}/{glob}")
     found = fs.globStatus(p)
     return [] if found is None else [st.getPath().toString() for st in found if st.isFile()]
 
@@ -64,7 +64,7 @@ def read_activity_csv(spark: SparkSession, path: str, files: list[str] | None =
         targets = _matching_files(spark, root, DAILY_FILE_GLOB)
     else:
         targets = [f if "/" in f else f"{root}/{f}" for f in files]
-        fs, _ = _fs_path(spark, root)
+        fs, _ = filesystem_path(spark, root)
         jvm = spark.sparkContext._jvm
         targets = [t for t in targets if fs.exists(jvm.org.apache.hadoop.fs.Path(t))]
     if not targets:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 MERGE_MODES = ("upsert", "ignore", "replace", "once")
 
 
-def _fs_path(spark: SparkSession, path: str):
+def filesystem_path(spark: SparkSession, path: str):
+    """The Hadoop file system serving ``path`` and the path as a Hadoop ``Path``."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -24,7 +25,7 @@ def _fs_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs_path(spark, path)
+    fs, p = filesystem_path(spark, path)
     return bool(fs.exists(p))
 
 
@@ -39,13 +40,13 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         return True
     if not path_exists(spark, root):
         return False
-    fs, p = _fs_path(spark, root)
+    fs, p = filesystem_path(spark, root)
     return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(p))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created (staging only)."""
-    fs, p = _fs_path(spark, path)
+    fs, p = filesystem_path(spark, path)
     fs.delete(p, True)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridpulse.sources.files import read_activity_csv, read_grid_geojson
-from gridpulse.sources.store import _fs_path
+from gridpulse.sources.store import filesystem_path
 from gridpulse.sources.tables import read_table
 
 
@@ -23,7 +23,7 @@ def _stage_daily_files(spark, raw, folder):
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
         .csv(staged)
     )
-    fs, root = _fs_path(spark, staged)
+    fs, root = filesystem_path(spark, staged)
     jvm = spark.sparkContext._jvm
     for part_dir in fs.listStatus(root):
         name = part_dir.getPath().getName()
