@@ -19,6 +19,23 @@ RECOMMENDED_CONF = {
 }
 
 
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict:
+    """Partition settings for an input of ``input_bytes``.
+
+    The initial shuffle partition count gives about ``partition_bytes`` of
+    input per task (adaptive execution then coalesces small partitions and
+    splits skewed ones toward the same size); scans cut files into splits of
+    the same size.
+    """
+    parts = max(1, min(max_partitions, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "gridpulse", conf: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with :data:`RECOMMENDED_CONF` plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)

@@ -5,6 +5,7 @@ import os
 import time
 
 from gridpulse.functions.columns import as_timestamp
+from gridpulse.session import sizing_conf
 
 
 def test_literal_ignores_driver_time_zone(spark):
@@ -30,3 +31,12 @@ def test_literal_ignores_driver_time_zone(spark):
     assert row.d == dt.datetime(2026, 3, 5, 11, 0)
     assert as_timestamp(None) is None
     assert spark.range(1).select(as_timestamp(dt.datetime(2026, 1, 1)).cast("string")).first()[0] == "2026-01-01 00:00:00"
+
+
+def test_sizing_conf_scales_partitions_with_input():
+    small = sizing_conf(10 << 20)
+    assert small["spark.sql.shuffle.partitions"] == "1"
+    big = sizing_conf(10 << 40)
+    assert big["spark.sql.shuffle.partitions"] == str((10 << 40) // (256 << 20))
+    assert sizing_conf(100 << 40)["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
