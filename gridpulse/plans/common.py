@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import as_timestamp
+from gridpulse.functions.columns import as_timestamp, floor_literal_hour, to_datetime
 from gridpulse.operators.geo import grid_dimension
 from gridpulse.operators.rollup import cell_hours
 from gridpulse.session import shared_dir
@@ -31,6 +31,33 @@ def cell_hour_table(spark: SparkSession, root: str, until: dt.datetime | None =
     return cell_hours(source)
 
 
+def latest_hour(spark: SparkSession, root: str) -> dt.datetime | None:
+    """The latest hour of the cell-hour table (None when it is empty).
+
+    ``max`` over the rollup's grouping key needs no shuffle: each task sends
+    one partial value, and only that one value reaches the driver.
+    """
+    return cell_hour_table(spark, root).agg(F.max("timestamp")).first()[0]
+
+
+def one_hour(spark: SparkSession, root: str, as_of=None) -> tuple[DataFrame, dt.datetime | None]:
+    """The cell-hour rows of one hour and that hour: ``as_of`` floored, or the latest hour.
+
+    The hour is applied to the raw scan as a literal ``datetime`` range, which
+    Parquet uses to skip row groups and files of other hours, so only that
+    hour's raw rows are read beyond the scan for the latest hour.  The hour is
+    None (and the rows empty) when the table has no rows.
+    """
+    hour = floor_literal_hour(to_datetime(as_of)) if as_of is not None else latest_hour(spark, root)
+    source = raw(spark, root)
+    if hour is None:
+        return cell_hours(source.limit(0)), None
+    in_hour = (F.col("datetime") >= as_timestamp(hour)) & (
+        F.col("datetime") < as_timestamp(hour + dt.timedelta(hours=1))
+    )
+    return cell_hours(source.where(in_hour)), hour
+
+
 def materialized_cell_hours(spark: SparkSession, root: str) -> DataFrame:
     """The cell-hour table computed once and written to the shared checkpoint folder.
 

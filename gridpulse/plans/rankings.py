@@ -5,32 +5,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import ranking
-from gridpulse.plans.common import cell_hour_table, dimension, with_views
+from gridpulse.plans.common import cell_hour_table, dimension, one_hour, with_views
 
 
 def hotspots(spark: SparkSession, root: str, as_of=None, severity=None, k: int = 10) -> DataFrame:
     """Cells at the latest (or a given) hour ranked by total activity with severity bands."""
-    return ranking.hotspots(cell_hour_table(spark, root), as_of=as_of, severity=severity, k=k)
+    h, hour = one_hour(spark, root, as_of)
+    return ranking.hotspots(h, as_of=hour, severity=severity, k=k)
 
 
 def threshold_alerts(spark: SparkSession, root: str, as_of=None, severity=None, k: int = 20) -> DataFrame:
     """Threshold alerts (total activity >= 300) at the latest (or a given) hour."""
-    return ranking.threshold_alerts(cell_hour_table(spark, root), as_of=as_of, severity=severity, k=k)
+    h, hour = one_hour(spark, root, as_of)
+    return ranking.threshold_alerts(h, as_of=hour, severity=severity, k=k)
 
 
 def top_per_severity(spark: SparkSession, root: str, cap: int = 150) -> DataFrame:
     """Dashboard lists: top cells per severity band of hotspots and alerts at the latest hour."""
-    return ranking.top_per_severity(cell_hour_table(spark, root), cap=cap)
+    h, hour = one_hour(spark, root)
+    return ranking.top_per_severity(h, cap=cap, as_of=hour)
 
 
 def attention_list(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     """Alerts plus hotspots of unalerted cells at the latest hour, busiest first."""
-    return ranking.attention_list(cell_hour_table(spark, root), k=k)
+    h, hour = one_hour(spark, root)
+    return ranking.attention_list(h, k=k, as_of=hour)
 
 
 def map_severity(spark: SparkSession, root: str) -> DataFrame:
     """Severity colour of every cell polygon at the latest hour."""
-    return ranking.map_severity(dimension(spark, root), cell_hour_table(spark, root))
+    h, hour = one_hour(spark, root)
+    return ranking.map_severity(dimension(spark, root), h, as_of=hour)
 
 
 def top_grids(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

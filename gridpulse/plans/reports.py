@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import geo, reports
-from gridpulse.plans.common import cell_hour_table, dimension, with_views
+from gridpulse.plans.common import cell_hour_table, dimension, one_hour, with_views
 from gridpulse.sources.tables import read_table
 
 
@@ -95,9 +95,7 @@ def idle_grids(spark: SparkSession, root: str) -> DataFrame:
 
 def neighbor_comparison(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Each cell against the mean of its lattice neighbours at the latest hour."""
-    from gridpulse.operators.ranking import rows_at_hour
-
-    return geo.neighbor_comparison(rows_at_hour(cell_hour_table(spark, root), as_of))
+    return geo.neighbor_comparison(one_hour(spark, root, as_of)[0])
 
 
 DAILY_GRID_ACTIVITY_SQL = with_views(
