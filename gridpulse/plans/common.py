@@ -58,6 +58,26 @@ def one_hour(spark: SparkSession, root: str, as_of=None) -> tuple[DataFrame, dt.
     return cell_hours(source.where(in_hour)), hour
 
 
+def one_day(spark: SparkSession, root: str, date=None) -> tuple[DataFrame, dt.date | None]:
+    """The cell-hour rows of one date and that date: ``date``, or the latest date.
+
+    As :func:`one_hour`, the date reaches the raw scan as a literal range.
+    """
+    if date is not None:
+        day = dt.date.fromisoformat(date) if isinstance(date, str) else date
+    else:
+        latest = latest_hour(spark, root)
+        day = None if latest is None else latest.date()
+    source = raw(spark, root)
+    if day is None:
+        return cell_hours(source.limit(0)), None
+    start = dt.datetime(day.year, day.month, day.day)
+    in_day = (F.col("datetime") >= as_timestamp(start)) & (
+        F.col("datetime") < as_timestamp(start + dt.timedelta(days=1))
+    )
+    return cell_hours(source.where(in_day)), day
+
+
 def materialized_cell_hours(spark: SparkSession, root: str) -> DataFrame:
     """The cell-hour table computed once and written to the shared checkpoint folder.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import ranking
-from gridpulse.plans.common import cell_hour_table, dimension, one_hour, with_views
+from gridpulse.plans.common import cell_hour_table, dimension, one_day, one_hour, with_views
 
 
 def hotspots(spark: SparkSession, root: str, as_of=None, severity=None, k: int = 10) -> DataFrame:
@@ -45,7 +45,8 @@ def top_grids(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
 
 def top_grids_on_date(spark: SparkSession, root: str, date=None, k: int = 10) -> DataFrame:
     """The busiest cells of one date (default: the latest), with geometry."""
-    return ranking.top_grids_on_date(cell_hour_table(spark, root), dimension(spark, root), date=date, k=k)
+    h, day = one_day(spark, root, date)
+    return ranking.top_grids_on_date(h, dimension(spark, root), date=day, k=k)
 
 
 def internet_heavy_windows(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
