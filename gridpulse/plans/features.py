@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridpulse.functions.columns import floor_literal_hour, to_datetime
 from gridpulse.operators import features
 from gridpulse.plans.common import cell_hour_table, materialized_cell_hours, with_views
 from gridpulse.session import new_work_dir
@@ -29,7 +30,9 @@ def feature_refresh(spark: SparkSession, root: str, table: str | None = None) ->
 
 def features_as_of(spark: SparkSession, root: str, as_of=features.DEFAULT_AS_OF) -> DataFrame:
     """Each cell's snapshot from its rows up to a point in time."""
-    return features.features_as_of(cell_hour_table(spark, root), as_of=as_of)
+    # Rows after the cutoff never matter, so the cutoff also bounds the raw scan.
+    until = floor_literal_hour(to_datetime(as_of))
+    return features.features_as_of(cell_hour_table(spark, root, until=until), as_of=as_of)
 
 
 def feature_freshness(spark: SparkSession, root: str, now=features.DEFAULT_NOW) -> DataFrame:
