@@ -9,6 +9,7 @@ overwrite, and the staging folder is removed.
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -63,6 +64,13 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str | None = "date
     writer.option("partitionOverwriteMode", mode).parquet(path)
 
 
+def without_keys_of(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` whose key is not in ``other``; NULL key parts match each other (``<=>``)."""
+    right = other.select(*[F.col(k).alias(f"_key_{k}") for k in keys]).distinct()
+    cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(right[f"_key_{k}"]) for k in keys])
+    return rows.join(right, cond, "left_anti")
+
+
 def merge_table(
     spark: SparkSession,
     new: DataFrame,
@@ -92,7 +100,7 @@ def merge_table(
         write_partitioned(new, path, partition_by, incremental=False)
         return {"mode": mode, "written": "all"}
     if mode == "ignore":
-        fresh = new.join(old.select(*keys), keys, "left_anti")
+        fresh = without_keys_of(new, old, keys)
         writer = fresh.select(*old.columns).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(partition_by)
@@ -105,8 +113,11 @@ def merge_table(
         # The partition values a batch touches are few (the dates it covers);
         # as literals they prune the stored table to those partitions.
         touched = [r[0] for r in new.select(partition_by).distinct().collect()]
-        old = old.where(F.col(partition_by).isin(touched))
-    kept = old.join(new.select(*keys), keys, "left_anti")
+        keep = F.col(partition_by).isin([v for v in touched if v is not None])
+        if any(v is None for v in touched):
+            keep = keep | F.col(partition_by).isNull()
+        old = old.where(keep)
+    kept = without_keys_of(old, new, keys)
     merged = kept.unionByName(new.select(*old.columns))
     staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").parquet(staging)

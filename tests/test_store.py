@@ -38,3 +38,15 @@ def test_partitioned_upsert_refuses_an_unpartitioned_table(spark, scratch):
     merge_table(spark, df, table, ["k"], mode="upsert")
     with pytest.raises(ValueError, match="not partitioned"):
         merge_table(spark, df.withColumnRenamed("d2", "d"), table, ["k"], mode="upsert", partition_by="d")
+
+
+def test_partitioned_upsert_keeps_stored_rows_of_a_null_partition(spark, scratch):
+    table = f"{scratch}/n"
+    first = spark.createDataFrame([(1, None, 1.0), (2, None, 2.0), (3, "2026-03-02", 3.0)], "k int, d string, v double")
+    merge_table(spark, first, table, ["k", "d"], mode="upsert", partition_by="d")
+    batch = spark.createDataFrame([(2, None, 20.0)], "k int, d string, v double")
+    merge_table(spark, batch, table, ["k", "d"], mode="upsert", partition_by="d")
+    stored = spark.read.parquet(table).collect()
+    rows = {(r.k, None if r.d is None else str(r.d)): r.v for r in stored}
+    assert len(stored) == 3
+    assert rows == {(1, None): 1.0, (2, None): 20.0, (3, "2026-03-02"): 3.0}
