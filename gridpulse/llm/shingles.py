@@ -42,11 +42,15 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.concatenate([one, np.full(size, base)])) for base in (_MULTIPLIER, inverse))
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """Split a text column into blocks: the first row's position and the lower-cased UTF-8 texts (NULL: empty)."""
+def text_blocks(column: pa.Array, lower: bool = True) -> Iterator[tuple[int, list[bytes]]]:
+    """Split a text column into blocks: the first row's position and the UTF-8 texts (NULL: empty).
+
+    With ``lower``, the letters A to Z are lower-cased.
+    """
     start, size, block = 0, 0, []
     for row, value in enumerate(column.cast(pa.large_binary())):
-        text = (value.as_py() or b"").lower()
+        text = value.as_py() or b""
+        text = text.lower() if lower else text
         if block and size + len(text) > BLOCK_BYTES:
             yield start, block
             start, size, block = row, 0, []
@@ -79,6 +83,20 @@ def window_hashes(hashes: np.ndarray, words: int) -> np.ndarray:
     return out
 
 
+def repeated_words(hashes: np.ndarray, words: int) -> int:
+    """Words that lie in a window of ``words`` words found twice or more, its first place included."""
+    windows = window_hashes(hashes, words)
+    order = np.argsort(windows)
+    same = windows[order[1:]] == windows[order[:-1]]
+    if not same.any():
+        return 0
+    covered = np.zeros(len(hashes), bool)
+    again = np.concatenate([order[1:][same], order[:-1][same]])
+    for step in range(words):
+        covered[again + step] = True
+    return int(covered.sum())
+
+
 def shingle_sets(texts: list[bytes], words: int) -> list[np.ndarray]:
     """The sorted distinct word windows of each text.
 
