@@ -37,11 +37,11 @@ SECOND_PERSON = frozenset(
     "you your yours yourself du dich dir dein deine ihr euch tu te toi ton ta tes vous votre vos tú ti usted ustedes vosotros".split()
 )
 #: Digits and signs that stand for letters in disguised spellings.
-DISGUISES = str.maketrans("013457@$!", "oleastasi")
+SIGNS = "013457@$!"
+DISGUISES = str.maketrans(SIGNS, "oleastasi")
 
 _WORD = re.compile(r"[^\W\d_]+")
-_DISGUISED = re.compile(r"(?<![^\s])[^\W\d_]+[013457@$!*][^\W_]*[^\W\d_](?![^\s.,;:!?])")
-_CAPITALS = re.compile(r"\b[A-Z]{2,}\b")
+_DISGUISED = re.compile(r"(?<![^\s])[^\W\d_]+[013457@$!][^\W_]*[^\W\d_](?![^\s.,;:!?])")
 _SHOUTED = re.compile(r"[!?]{2,}")
 
 FEATURES = ("hits", "weight", "heaviest", "distinct_hits", "addressed", "capitals", "exclaimed", "disguised", "disguised_hits", "log_words")
@@ -88,25 +88,38 @@ def learn_lexicon(sample: DataFrame, target: str = "toxic") -> dict[str, float]:
     return {row.stem: row.odds for row in found}
 
 
-def _describe(text: str, lexicon: dict[str, float]) -> tuple[float, ...]:
+class _Odds(dict):
+    """The heaviest lexicon entry that a word begins with, looked up once per distinct word."""
+
+    def __init__(self, lexicon: dict[str, float]):
+        super().__init__()
+        self.lexicon = lexicon
+
+    def __missing__(self, word: str) -> float:
+        odds = max(self.lexicon.get(word[:size], 0.0) for size in STEMS) if len(word) > 3 else 0.0
+        self[word] = odds
+        return odds
+
+
+def _describe(text: str, odds: _Odds) -> tuple[float, ...]:
     """The values of :data:`FEATURES` for one whole text."""
     words = _WORD.findall(text.lower())
     size = max(1, len(words))
-    known = {w: max(lexicon.get(w[:n], 0.0) for n in STEMS) for w in set(words) if len(w) > 3}
-    known = {w: odds for w, odds in known.items() if odds}
-    at = [i for i, w in enumerate(words) if w in known] if known else []
-    disguised = [w.lower() for w in _DISGUISED.findall(text)]
-    plain = [w.translate(DISGUISES) for w in disguised]
+    found = list(map(odds.__getitem__, words))
+    at = [i for i, value in enumerate(found) if value] if any(found) else []
+    letters = np.frombuffer(text.encode(), np.uint8) - np.uint8(65)
+    disguised = _DISGUISED.findall(text) if any(map(text.__contains__, SIGNS)) else []
+    plain = [word.lower().translate(DISGUISES) for word in disguised]
     return (
         len(at) / size * 100,
-        sum(known[words[i]] for i in at) / size * 100,
-        max(known.values(), default=0.0),
-        float(len(known)),
+        sum(found) / size * 100,
+        max(found, default=0.0),
+        float(len({words[i] for i in at})),
         sum(not SECOND_PERSON.isdisjoint(words[max(0, i - 5) : i + 6]) for i in at) / size * 100,
-        len(_CAPITALS.findall(text)) / size,
-        len(_SHOUTED.findall(text)) / size * 100,
+        np.count_nonzero(letters < 26) / max(1, len(text)),
+        len(_SHOUTED.findall(text)) / size * 100 if "!" in text or "?" in text else 0.0,
         len(disguised) / size * 100,
-        float(sum(any(w[:n] in lexicon for n in STEMS) for w in plain)),
+        float(sum(odds[word] > 0 for word in plain)),
         float(np.log1p(len(words))),
     )
 
@@ -119,7 +132,8 @@ def toxicity_features(docs: DataFrame, lexicon: dict[str, float], text: str = "t
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = np.array([_describe(value.as_py() or "", shared.value) for value in batch.column(place)], float)
+            odds = _Odds(shared.value)
+            found = np.array([_describe(value.as_py() or "", odds) for value in batch.column(place)], float)
             rest = [batch.column(i) for i in range(batch.num_columns) if i != place]
             columns = [pa.array(column) for column in found.reshape(-1, len(FEATURES)).T]
             yield pa.RecordBatch.from_arrays(rest + columns, schema.names)
