@@ -239,3 +239,15 @@ def similar_documents(
             F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
         )
     )
+
+
+def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near duplicates: the smallest ``doc_id`` of each group stays.
+
+    Rows that repeat both id and text stay once.  Rows without an id all stay.
+    """
+    found = similar_documents(docs, words=words, percent=percent).where("doc_id is not null")
+    ids = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min(F.col("component_id") == F.col("doc_id")).alias("first"))
+    ids = ids.where("rows > 1 or not first").checkpoint()
+    repeated = docs.join(ids.where("first"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return docs.join(ids, "doc_id", "left_anti").unionByName(repeated)

@@ -16,11 +16,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from gridpulse.llm.labelled import labelled_sample
 from gridpulse.session import shared_dir
@@ -45,6 +45,7 @@ _DISGUISED = re.compile(r"(?<![^\s])[^\W\d_]+[013457@$!][^\W_]*[^\W\d_](?![^\s.,
 _SHOUTED = re.compile(r"[!?]{2,}")
 
 FEATURES = ("hits", "weight", "heaviest", "distinct_hits", "addressed", "capitals", "exclaimed", "disguised", "disguised_hits", "log_words")
+_FEATURES = "toxicity_features"
 
 
 def _stems(word: str) -> set[str]:
@@ -124,22 +125,19 @@ def _describe(text: str, odds: _Odds) -> tuple[float, ...]:
     )
 
 
-def toxicity_features(docs: DataFrame, lexicon: dict[str, float], text: str = "text") -> DataFrame:
-    """Replace ``text`` by the columns of :data:`FEATURES` (NULL: an empty text)."""
+def toxicity_features(docs: DataFrame, lexicon: dict[str, float], name: str, text: str = "text") -> DataFrame:
+    """Add the column ``name``: the values of :data:`FEATURES` as a vector (NULL: those of an empty text)."""
     shared = docs.sparkSession.sparkContext.broadcast(lexicon)
-    kept = docs.drop(*FEATURES)
-    place = kept.columns.index(text)
+    place = docs.columns.index(text)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             odds = _Odds(shared.value)
-            found = np.array([_describe(value.as_py() or "", odds) for value in batch.column(place)], float)
-            rest = [batch.column(i) for i in range(batch.num_columns) if i != place]
-            columns = [pa.array(column) for column in found.reshape(-1, len(FEATURES)).T]
-            yield pa.RecordBatch.from_arrays(rest + columns, schema.names)
+            found = [_describe(value.as_py() or "", odds) for value in batch.column(place)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.list_(pa.float64()))], schema.names)
 
-    schema = kept.drop(text).select("*", *(F.lit(0.0).alias(name) for name in FEATURES)).schema
-    return kept.mapInArrow(describe, schema)
+    schema = StructType(docs.schema.fields + [StructField(name, ArrayType(DoubleType()))])
+    return docs.mapInArrow(describe, schema).withColumn(name, array_to_vector(name))
 
 
 class ToxicityModel:
@@ -150,8 +148,7 @@ class ToxicityModel:
         shared_dir(docs.sparkSession)
         sample = labelled_sample(docs, labels, "toxic", training_rows).checkpoint()
         self.lexicon = learn_lexicon(sample)
-        self._assemble = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-        rows = self._assemble.transform(toxicity_features(sample, self.lexicon)).withColumn("label", F.col("toxic").cast("double"))
+        rows = toxicity_features(sample, self.lexicon, "features").withColumn("label", F.col("toxic").cast("double"))
         aside = F.pmod(F.xxhash64("doc_id", F.lit("calibration")), F.lit(4)) == 0
         rows = rows.select("doc_id", "label", "features", aside.alias("aside")).checkpoint()
         self.rate = rows.agg(F.avg("label")).first()[0] or 0.0
@@ -167,13 +164,19 @@ class ToxicityModel:
         return scored.withColumn("raw", vector_to_array("probability")[1]).drop("rawPrediction", "probability", "prediction")
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and ``score`` (0 to 1, higher: likelier toxic) of every document."""
-        rows = toxicity_features(docs.select("doc_id", "text"), self.lexicon)
+        """Every row of ``docs`` as the struct ``document``, with its ``score`` (0 to 1, higher: likelier toxic)."""
+        rows = toxicity_features(docs, self.lexicon, _FEATURES)
+        rows = rows.select(F.struct(*docs.columns).alias("document"), F.col(_FEATURES).alias("features"))
         if self._trees is None:
-            return rows.select("doc_id", F.lit(float(self.rate)).alias("score"))
-        rows = self._raw(self._assemble.transform(rows).select("doc_id", "features"))
+            return rows.select("document", F.lit(float(self.rate)).alias("score"))
+        rows = self._raw(rows)
         if self._curve is None:
-            return rows.select("doc_id", F.col("raw").alias("score"))
+            return rows.select("document", F.col("raw").alias("score"))
         # The curve is flat between steps; a small part of the raw output keeps the order within one.
         rows = self._curve.transform(rows)
-        return rows.select("doc_id", (0.99 * F.col("prediction") + 0.01 * F.col("raw")).alias("score"))
+        return rows.select("document", (0.99 * F.col("prediction") + 0.01 * F.col("raw")).alias("score"))
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold`` under a model fitted on ``labels``."""
+    return ToxicityModel(docs, labels).score(docs).where(F.col("score") < threshold).select("document.*")
