@@ -23,8 +23,13 @@ EPSILON = 1e-5
 
 
 def floor_hour(col: Column | str) -> Column:
-    """Truncate a timestamp to the start of its hour."""
-    return F.date_trunc("hour", F.col(col) if isinstance(col, str) else col)
+    """The zone-less start of a timestamp's hour.
+
+    It is built from the date and the hour, because ``date_trunc`` would pass
+    through the session's time zone and lose the hour that summer time skips.
+    """
+    value = F.col(col) if isinstance(col, str) else col
+    return F.to_date(value).cast("timestamp_ntz") + F.make_dt_interval(F.lit(0), F.hour(value))
 
 
 def as_timestamp(value) -> Column | None:

@@ -26,9 +26,9 @@ from gridpulse.functions.columns import (
 )
 
 
-def check_k(k: int, upper: int = 100_000) -> int:
-    if not isinstance(k, int) or k < 1 or k > upper:
-        raise ValueError(f"k must be an integer between 1 and {upper}, got {k!r}")
+def check_k(k: int) -> int:
+    if not isinstance(k, int) or k < 1:
+        raise ValueError(f"k must be a positive integer, got {k!r}")
     return k
 
 

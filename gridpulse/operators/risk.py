@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import logistic, risk_band_probability, risk_band_score
+from gridpulse.functions.columns import floor_hour, logistic, risk_band_probability, risk_band_score
 from gridpulse.operators.features import (
     ROLLING6_FEATURES,
     SNAPSHOT_FEATURES,
@@ -345,7 +345,7 @@ def predict_risk(
     ``snapshot`` holds one stored feature row per cell; ``trailing`` holds
     snapshot features as of every cell-hour (for requests with ``as_of``).
     """
-    r = requests.withColumn("_at", F.date_trunc("hour", F.col("as_of")))
+    r = requests.withColumn("_at", floor_hour("as_of"))
     invalid = (
         F.coalesce(F.col("avg_activity") < 0, F.lit(False))
         | F.coalesce(F.col("peak_ratio") < 0, F.lit(False))

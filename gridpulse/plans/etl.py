@@ -209,10 +209,13 @@ def run_ingest(spark: SparkSession, root: str, state: str) -> dict:
     # with a datetime range the Parquet scan can prune by, they select the raw
     # rows of those dates without reading the rest of the history.
     touched = sorted(r[0] for r in cell_hours(landed.select(*clean.RAW_COLUMNS)).select("date").distinct().collect())
+    if not touched:  # every row of the new files was quarantined
+        new.withColumn("ingested_at", F.localtimestamp()).write.mode("append").parquet(done_path)
+        return {"new_files": "without usable rows"}
     every = raw.unionByName(spark.read.parquet(zone).select(*clean.RAW_COLUMNS))
     lo = dt.datetime.combine(touched[0], dt.time())
     hi = dt.datetime.combine(touched[-1], dt.time()) + dt.timedelta(days=1)
-    hour_date = F.to_date(F.date_trunc("hour", F.col("datetime")))
+    hour_date = F.to_date("datetime")
     rows = every.where(
         (F.col("datetime") >= as_timestamp(lo)) & (F.col("datetime") < as_timestamp(hi)) & hour_date.isin(touched)
     )
@@ -335,7 +338,7 @@ def nightly_refresh(spark: SparkSession, root: str, work: str | None = None) ->
             results.append((name, "SUCCESS", str(step())))
         except Exception as exc:  # a failed step stops the chain and is reported
             failed = True
-            results.append((name, "FAILED", f"{type(exc).__name__}: {exc}"[:500]))
+            results.append((name, "FAILED", f"{type(exc).__name__}: {exc}"))
     return spark.createDataFrame(
         [(i + 1, n, s, d) for i, (n, s, d) in enumerate(results)], "step int, name string, status string, detail string"
     )

@@ -19,7 +19,7 @@ RECOMMENDED_CONF = {
 }
 
 
-def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitions: int = 100_000) -> dict:
+def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20) -> dict:
     """Partition settings for an input of ``input_bytes``.
 
     The initial shuffle partition count gives about ``partition_bytes`` of
@@ -27,7 +27,7 @@ def sizing_conf(input_bytes: int, partition_bytes: int = 256 << 20, max_partitio
     splits skewed ones toward the same size); scans cut files into splits of
     the same size.
     """
-    parts = max(1, min(max_partitions, -(-input_bytes // partition_bytes)))
+    parts = max(1, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.shuffle.partitions": str(parts),
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),

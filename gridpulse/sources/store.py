@@ -59,7 +59,8 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str | None = "date
     """
     writer = df.write.mode("overwrite")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        # Rows of one partition value meet before the write; adaptive execution splits large values and merges small ones.
+        writer = df.hint("rebalance", partition_by).write.mode("overwrite").partitionBy(partition_by)
     mode = "dynamic" if incremental and partition_by else "static"
     writer.option("partitionOverwriteMode", mode).parquet(path)
 
@@ -127,24 +128,29 @@ def merge_table(
     return {"mode": mode, "written": "touched partitions" if partition_by else "all"}
 
 
-#: Row count up to which :func:`export_csv` writes a single file.
-SINGLE_FILE_LIMIT = 5_000_000
+def export_csv(df: DataFrame, path: str) -> str:
+    """Write ``df`` as one CSV file with a header below ``path``; returns the file's path.
 
-
-def export_csv(df: DataFrame, path: str, single_file: bool = True, limit: int = SINGLE_FILE_LIMIT) -> dict:
-    """CSV with header.  One file when the output has at most ``limit`` rows.
-
-    A single file needs a single writer task, so larger outputs are written
-    as parallel part files in the same folder instead.
+    Tasks write sorted or unsorted parts in parallel.  Their bytes are then
+    joined in order, in small buffers, so the size of the output does not
+    matter.  An existing file of this name is replaced.
     """
-    out = df
-    rows = None
-    if single_file:
-        rows = df.count()
-        if rows <= limit:
-            out = df.coalesce(1)
-    out.write.mode("overwrite").option("header", True).csv(path)
-    return {"rows": rows, "single_file": single_file and rows is not None and rows <= limit}
+    spark = df.sparkSession
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    df.write.csv(f"{staging}/rows")
+    spark.createDataFrame([tuple(df.columns)], ", ".join(f"c{i} string" for i in range(len(df.columns)))).coalesce(1).write.csv(f"{staging}/header")
+    fs, target = filesystem_path(spark, f"{path.rstrip('/')}/part-00000.csv")
+    copy, conf = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes, spark.sparkContext._jsc.hadoopConfiguration()
+    out = fs.create(target, True)
+    for part in ("header", "rows"):
+        listed = fs.listStatus(filesystem_path(spark, f"{staging}/{part}")[1])
+        for file in sorted((f.getPath() for f in listed if f.getPath().getName().startswith("part-")), key=lambda f: f.getName()):
+            source = fs.open(file)
+            copy(source, out, conf, False)
+            source.close()
+    out.close()
+    remove_own_folder(spark, staging)
+    return target.toString()
 
 
 def read_exported_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:

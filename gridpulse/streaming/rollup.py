@@ -23,7 +23,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import MEASURES, as_timestamp
+from gridpulse.functions.columns import MEASURES, as_timestamp, floor_hour
 from gridpulse.operators.clean import RAW_SCHEMA_DDL, canonicalize, fill_measures, quarantine
 from gridpulse.operators.rollup import CELL_HOUR_COLUMNS, activity_kpis
 from gridpulse.sources.store import table_exists
@@ -87,7 +87,7 @@ class StreamRollup:
         before = self._limit_before(batch_id)
         limit = F.col("max_datetime") - F.expr(f"INTERVAL {int(self.lateness.total_seconds())} SECONDS")
         kept, _ = quarantine(batch)
-        rows = fill_measures(canonicalize(kept)).withColumn("timestamp", F.date_trunc("hour", "timestamp"))
+        rows = fill_measures(canonicalize(kept)).withColumn("timestamp", floor_hour("timestamp"))
         judged = rows.crossJoin(F.broadcast(before.select(limit.alias("_limit")))).withColumn(
             "_late", F.coalesce(F.col("timestamp") < F.col("_limit"), F.lit(False))
         ).cache()

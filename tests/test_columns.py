@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import time
 
-from gridpulse.functions.columns import as_timestamp
+from gridpulse.functions.columns import as_timestamp, floor_hour
 from gridpulse.session import sizing_conf
 
 
@@ -38,5 +38,17 @@ def test_sizing_conf_scales_partitions_with_input():
     assert small["spark.sql.shuffle.partitions"] == "1"
     big = sizing_conf(10 << 40)
     assert big["spark.sql.shuffle.partitions"] == str((10 << 40) // (256 << 20))
-    assert sizing_conf(100 << 40)["spark.sql.shuffle.partitions"] == "100000"
+    assert sizing_conf(100 << 40)["spark.sql.shuffle.partitions"] == str((100 << 40) // (256 << 20))
     assert big["spark.sql.files.maxPartitionBytes"] == str(256 << 20)
+
+
+def test_floor_hour_is_zone_less_and_keeps_the_hour_that_summer_time_skips(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Rome")
+    try:
+        rows = spark.sql("SELECT timestamp_ntz '2026-03-29 02:40:10.5' AS t UNION ALL SELECT timestamp_ntz '2026-03-29 03:10:00'")
+        found = rows.select(floor_hour("t").alias("hour"))
+        assert found.dtypes == [("hour", "timestamp_ntz")]
+        assert {r.hour for r in found.collect()} == {dt.datetime(2026, 3, 29, 2), dt.datetime(2026, 3, 29, 3)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

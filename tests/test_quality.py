@@ -2,6 +2,7 @@
 
 import pytest
 
+from gridpulse.sources import landing
 from gridpulse.operators import quality
 from gridpulse.plans import quality as q
 from tests.conftest import data_root
@@ -58,3 +59,15 @@ def test_grain_check_samples_smallest_duplicated_keys(spark):
     assert out.status == "FAIL"
     clean = quality.grain_check(spark.createDataFrame([(1, 1), (2, 1)], "a int, b int"), ["a", "b"]).collect()[0]
     assert clean.duplicated_keys == 0 and list(clean.samples) == [] and clean.status == "PASS"
+
+
+def test_numbers_with_a_type_letter_are_not_numbers(spark):
+    # Made-up file: Java's parser would read 1.5d and 2f as numbers.
+    header = "datetime,CellID,countrycode,smsin,smsout,callin,callout,internet"
+    name = "sms-call-internet-north-2026-03-09.csv"
+    rows = [header, "2026-03-09 00:00:00,1,39,1.5d,1,1,1,2f"]
+    files = spark.createDataFrame([(name, 100)], "file_name string, size_bytes long")
+    lines = spark.createDataFrame([(name, i + 1, row) for i, row in enumerate(rows)], "file_name string, line_no int, line string")
+    verdict = landing.judge_files(files, lines).first()
+    assert verdict.status == "INVALID"
+    assert "non_numeric:smsin" in str(verdict)

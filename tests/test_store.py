@@ -1,10 +1,11 @@
 """Keyed merges: partitioned upserts rewrite only the partitions a batch touches."""
 
+import csv
 import os
 
 import pytest
 
-from gridpulse.sources.store import merge_table
+from gridpulse.sources.store import export_csv, merge_table
 
 
 def _files(folder):
@@ -50,3 +51,12 @@ def test_partitioned_upsert_keeps_stored_rows_of_a_null_partition(spark, scratch
     rows = {(r.k, None if r.d is None else str(r.d)): r.v for r in stored}
     assert len(stored) == 3
     assert rows == {(1, None): 1.0, (2, None): 20.0, (3, "2026-03-02"): 3.0}
+
+
+def test_export_csv_joins_all_parts_into_one_file(spark, scratch):
+    rows = spark.range(0, 5000, 1, 7).selectExpr("id", "concat('a,', id) AS name").orderBy("id")
+    path = export_csv(rows, f"{scratch}/out")
+    assert [f for f in os.listdir(f"{scratch}/out") if f.endswith(".csv")] == ["part-00000.csv"]
+    with open(path.removeprefix("file:"), newline="") as file:
+        found = list(csv.reader(file))
+    assert found == [["id", "name"], *([str(i), f"a,{i}"] for i in range(5000))]
