@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators.anomaly import fixed
 from gridpulse.operators.quantiles import exact_percentiles
+from gridpulse.session import shared_dir
 
 
 def daily_median_rule(h: DataFrame, ratio: float = 1.5) -> DataFrame:
@@ -25,7 +26,9 @@ def daily_median_rule(h: DataFrame, ratio: float = 1.5) -> DataFrame:
 
 def activity_floor(h: DataFrame, q: float = 0.25) -> DataFrame:
     """Per date, the interpolated ``q`` quantile of per-cell daily totals, and each cell's eligibility."""
-    daily = h.groupBy("date", "grid_id").agg(F.sum("total_activity").alias("daily_total"))
+    shared_dir(h.sparkSession)
+    # Stored once: a second summation could add in another order and move a total across its own floor.
+    daily = h.groupBy("date", "grid_id").agg(F.sum("total_activity").alias("daily_total")).checkpoint()
     floor = exact_percentiles(daily, "daily_total", [q], by=["date"]).select("date", F.col("value").alias("floor"))
     return daily.join(floor, "date").withColumn("eligible", F.col("daily_total") >= F.col("floor"))
 

@@ -2,10 +2,10 @@
 
 Spark's ``percentile`` aggregate keeps every distinct value of a group in one
 buffer, which is fine for small groups (a cell's hours) but not for a whole
-column or all cells of a date.  Here values are range-partitioned and sorted
-across all tasks; each task numbers its rows, a small table of per-task counts
-turns local numbers into ranks within the group, and only the rows at the
-wanted ranks survive.  No task ever holds more than its own partition.
+column or all cells of a date.  Here equal values are counted first, so a very
+common value is one row.  The counted values are sorted across all tasks and
+stored once; a small table of per-task totals tells which tasks hold the wanted
+ranks, and only those tasks' values are numbered.
 
 The result follows the linear interpolation of ``percentile`` (and of DuckDB's
 ``quantile_cont``): position ``p * (n - 1)`` between the two nearest ranks.
@@ -18,65 +18,61 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = (1 << 33) - 1
+from gridpulse.session import shared_dir
 
 
 def exact_percentiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """One row per group and probability: ``(*by, p, n, value)``.
 
     ``n`` is the number of non-null values of the group.  Groups with no
-    non-null value give no rows.  ``by`` should name few groups (dates,
+    non-null value, and rows with a NULL in ``by``, give no rows.  ``by`` should name few groups (dates,
     columns); a group may hold any number of values.
     """
     if not probs or any(p < 0 or p > 1 for p in probs):
         raise ValueError("probabilities must lie in [0, 1]")
     by = list(by)
-    values = df.select(*by, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    # An explicit partition count keeps adaptive execution from coalescing this
-    # exchange differently for its two readers below, so task ids stay stable.
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = values.repartitionByRange(parts, *[F.col(c) for c in by], F.col("_v")).sortWithinPartitions(*by, "_v")
-    numbered = ordered.select(
-        *by,
-        "_v",
-        F.spark_partition_id().alias("_part"),
-        (F.monotonically_increasing_id().bitwiseAND(F.lit(_LOCAL_BITS))).alias("_local"),
+    shared_dir(df.sparkSession)
+    counted = (
+        df.select(*by, F.col(value).cast("double").alias("_v"))
+        .where(F.col("_v").isNotNull())
+        .groupBy(*by, "_v")
+        .agg(F.count(F.lit(1)).alias("_c"))
     )
-    # Per (group, task): how many values and where the group starts in that task.
-    pieces = numbered.groupBy(*by, "_part").agg(F.count(F.lit(1)).alias("_c"), F.min("_local").alias("_first"))
-    group_w = Window.partitionBy(*by) if by else Window.partitionBy(F.lit(0))
-    pieces = pieces.withColumns(
-        {
-            "_offset": F.coalesce(
-                F.sum("_c").over(group_w.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-            ),
-            "_n": F.sum("_c").over(group_w),
-        }
-    )
-    prob_rows = F.explode(F.array(*[F.lit(float(p)) for p in probs])).alias("p")
-    targets = pieces.select(*by, "_part", "_c", "_first", "_offset", "_n", prob_rows).withColumns(
-        {
-            "_pos": F.col("p") * (F.col("_n") - 1),
-        }
-    ).withColumns({"_lo": F.floor("_pos"), "_hi": F.ceil("_pos")})
-    # Keep only the (group, task) pieces that hold a wanted rank.
-    wanted = targets.where(
-        ((F.col("_lo") >= F.col("_offset")) & (F.col("_lo") < F.col("_offset") + F.col("_c")))
-        | ((F.col("_hi") >= F.col("_offset")) & (F.col("_hi") < F.col("_offset") + F.col("_c")))
+    # The task number is stored beside each value, so both readers below agree on it.
+    stored = counted.repartitionByRange(*by, "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
+
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = (
+        stored.groupBy(*by, "_part")
+        .agg(F.sum("_c").alias("_held"))
+        .withColumns({"_offset": F.coalesce(F.sum("_held").over(before), F.lit(0)), "_n": F.sum("_held").over(group)})
     )
-    # ``wanted`` holds at most two pieces (the ranks below and above the
-    # position) per group and probability, whatever the partition count, so
-    # broadcasting it is safe for the few groups this operator is meant for.
-    ranked = numbered.join(F.broadcast(wanted), [*by, "_part"]).withColumn(
-        "_rank", F.col("_offset") + F.col("_local") - F.col("_first")
+    position = F.col("p") * (F.col("_n") - 1)
+    ranks = (
+        pieces.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
+        .withColumn("_rank", F.explode(F.array_distinct(F.array(F.floor(position), F.ceil(position)))))
+        .where((F.col("_rank") >= F.col("_offset")) & (F.col("_rank") < F.col("_offset") + F.col("_held")))
+        .select(*by, "_part", "_offset", "_n", "p", "_rank")
     )
-    hits = ranked.where((F.col("_rank") == F.col("_lo")) | (F.col("_rank") == F.col("_hi")))
-    picked = hits.groupBy(*by, "p", "_n", "_pos", "_lo", "_hi").agg(
-        F.max(F.when(F.col("_rank") == F.col("_lo"), F.col("_v"))).alias("_vlo"),
-        F.max(F.when(F.col("_rank") == F.col("_hi"), F.col("_v"))).alias("_vhi"),
+    piece = [*by, "_part"]
+    inside = Window.partitionBy(*piece).orderBy("_v")
+    numbered = stored.join(ranks, piece, "left_semi").withColumn("_last", F.sum("_c").over(inside))
+    hits = numbered.join(ranks, piece).where(
+        (F.col("_rank") < F.col("_offset") + F.col("_last"))
+        & (F.col("_rank") >= F.col("_offset") + F.col("_last") - F.col("_c"))
     )
-    frac = F.col("_pos") - F.col("_lo")
-    interp = F.when(F.col("_lo") == F.col("_hi"), F.col("_vlo")).otherwise(
-        F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))
+    # One or two ranks per group and probability remain: the values around the position.
+    share = position - F.floor(position)
+    return (
+        hits.groupBy(*by, "p", "_n")
+        .agg(F.min("_v").alias("_low"), F.max("_v").alias("_high"))
+        .select(
+            *by,
+            "p",
+            F.col("_n").alias("n"),
+            F.when(F.col("_low") == F.col("_high"), F.col("_low"))
+            .otherwise(F.col("_low") + share * (F.col("_high") - F.col("_low")))
+            .alias("value"),
+        )
     )
-    return picked.select(*by, "p", F.col("_n").alias("n"), interp.alias("value"))
