@@ -11,12 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators.ranking import with_alert_columns
+from gridpulse.streaming.rollup import CLOSED_SCHEMA
 
-CLOSED_SCHEMA = (
-    "grid_id int, timestamp timestamp_ntz, date date, hour int, sms_in double, sms_out double, call_in double, "
-    "call_out double, internet_activity double, total_sms double, total_calls double, total_activity double, "
-    "internet_share double, batch_id bigint"
-)
 ALERT_COLUMNS = ("grid_id", "timestamp", "alert_type", "severity", "total_activity", "internet_activity", "internet_share")
 
 

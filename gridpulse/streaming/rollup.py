@@ -1,15 +1,17 @@
 """Streaming cell-hour rollup of daily files, with a lateness limit and restartable progress.
 
-Each daily file is one micro-batch of a Structured Streaming file source
-(``maxFilesPerTrigger=1``, files taken in arrival order).  The stream keeps its
-offsets in a checkpoint; each batch writes only folders keyed by its batch id,
-so a batch replayed after a restart overwrites exactly what it wrote before.
+Deliveries arrive as small text files that name source files of the raw table.
+Each delivery is one micro-batch (``maxFilesPerTrigger=1``, in arrival order),
+and the batch reads the named rows from the raw table in parallel.  The stream
+keeps its offsets in a checkpoint; each batch writes only folders keyed by its
+batch id, and a replayed batch whose closed hours are stored is skipped.
 
 Lateness: a row is too late when its hour is earlier than the largest raw
 timestamp of all earlier batches minus the limit.  Too-late rows are dropped
 and counted.  After each batch, every cell-hour earlier than the new limit can
 no longer change; those rows are emitted once to ``closed``.  When the input
-ends, :func:`close_stream` emits the remaining hours.
+ends, :func:`close_stream` emits the remaining hours.  Files may still arrive
+afterwards; rows of hours up to the last emitted one are then too late.
 
 State folders below ``state``: ``checkpoint`` (stream offsets), ``partials``
 (accepted sums per batch), ``progress`` (per batch: largest timestamp, late
@@ -24,12 +26,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridpulse.functions.columns import MEASURES, as_timestamp, floor_hour
-from gridpulse.operators.clean import RAW_SCHEMA_DDL, canonicalize, fill_measures, quarantine
+from gridpulse.operators.clean import canonicalize, fill_measures, quarantine
 from gridpulse.operators.rollup import CELL_HOUR_COLUMNS, activity_kpis
-from gridpulse.sources.store import table_exists
+from gridpulse.sources.store import path_exists, table_exists
 
 LATENESS_HOURS = 3
-FINAL_BATCH = 2**62
+#: Closings are stored under this number plus the id of the last batch before them.
+FIRST_CLOSING = 2**62
+
+PROGRESS_SCHEMA = "max_datetime timestamp_ntz, late_rows bigint, accepted_rows bigint, batch_id bigint"
+CLOSED_SCHEMA = (
+    "grid_id int, timestamp timestamp_ntz, date date, hour int, sms_in double, sms_out double, call_in double, "
+    "call_out double, internet_activity double, total_sms double, total_calls double, total_activity double, "
+    "internet_share double, batch_id bigint"
+)
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, by_date: bool = False) -> None:
@@ -75,82 +85,97 @@ class StreamRollup:
     def closed(self) -> str:
         return f"{self.state}/closed"
 
-    def _limit_before(self, batch_id: int) -> DataFrame:
-        """One row: the largest raw timestamp of batches before ``batch_id`` (NULL for none)."""
-        schema = "max_datetime timestamp_ntz"
-        if not table_exists(self.spark, self.progress):
-            return self.spark.createDataFrame([(None,)], schema)
-        prog = self.spark.read.parquet(self.progress).where(F.col("batch_id") < batch_id)
-        return prog.agg(F.max("max_datetime").alias("max_datetime"))
+    def _stored(self, path: str, schema: str) -> DataFrame:
+        """What earlier batches wrote below ``path``; empty before the first one."""
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def _limit(self, batches: int, closings: int) -> dt.datetime | None:
+        """Hours before this moment are final after the first ``batches`` batches.
+
+        Of the closings, those count that followed one of the first ``closings`` batches.
+        """
+        seen = self._stored(self.progress, PROGRESS_SCHEMA).where(F.col("batch_id") < batches)
+        closed = self._stored(self.closed, CLOSED_SCHEMA).where(
+            (F.col("batch_id") >= FIRST_CLOSING) & (F.col("batch_id") < FIRST_CLOSING + closings)
+        )
+        newest, last = seen.agg(F.max("max_datetime")).first()[0], closed.agg(F.max("timestamp")).first()[0]
+        limits = [newest and newest - self.lateness, last and last + dt.timedelta(hours=1)]
+        return max((limit for limit in limits if limit is not None), default=None)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        before = self._limit_before(batch_id)
-        limit = F.col("max_datetime") - F.expr(f"INTERVAL {int(self.lateness.total_seconds())} SECONDS")
+        """Add the raw rows of one batch and emit the hours that it makes final."""
+        if path_exists(self.spark, f"{self.closed}/batch_id={batch_id}"):
+            return  # a replay: stored hours may already have been read by others
+        limit = self._limit(batch_id, batch_id)
+        late = F.lit(False) if limit is None else F.col("timestamp") < as_timestamp(limit)
         kept, _ = quarantine(batch)
         rows = fill_measures(canonicalize(kept)).withColumn("timestamp", floor_hour("timestamp"))
-        judged = rows.crossJoin(F.broadcast(before.select(limit.alias("_limit")))).withColumn(
-            "_late", F.coalesce(F.col("timestamp") < F.col("_limit"), F.lit(False))
-        ).cache()
-        accepted = judged.where(~F.col("_late"))
-        _write_batch(_summed(accepted), self.partials, batch_id, by_date=True)
-        batch_stats = batch.agg(F.max("datetime").alias("_bmax")).crossJoin(
+        judged = rows.withColumn("_late", F.coalesce(late, F.lit(False))).cache()
+        _write_batch(_summed(judged.where(~F.col("_late"))), self.partials, batch_id, by_date=True)
+        stats = batch.agg(F.max("datetime").alias("max_datetime")).crossJoin(
             judged.agg(F.count_if("_late").alias("late_rows"), F.count_if(~F.col("_late")).alias("accepted_rows"))
         )
-        prog = batch_stats.crossJoin(before).select(
-            F.greatest(F.col("_bmax"), F.col("max_datetime")).alias("max_datetime"), "late_rows", "accepted_rows"
-        )
-        _write_batch(prog, self.progress, batch_id)
+        _write_batch(stats, self.progress, batch_id)
         judged.unpersist()
-        self._emit_closed(batch_id, before)
+        self._emit_closed(batch_id, limit)
 
-    def _emit_closed(self, batch_id: int, before: DataFrame) -> None:
+    def _emit_closed(self, batch_id: int, old_limit: dt.datetime | None) -> None:
         """Emit cell-hours that became final: earlier than the new limit, not earlier than the old one."""
-        # The two limits are one row of the progress table; as literals they
-        # prune the partials to the dates of the closing window, so a batch
-        # reads only the hours it closes, not every earlier batch's sums.
-        new_max = (
-            self.spark.read.parquet(self.progress).where(F.col("batch_id") == batch_id).first()["max_datetime"]
+        new_limit = self._limit(batch_id + 1, batch_id)
+        if new_limit is None or new_limit == old_limit:
+            return
+        # As literals the limits prune the partials to the dates of the closing
+        # window, so a batch reads only the hours it closes.
+        window = self.spark.read.parquet(self.partials).where(
+            (F.col("batch_id") <= batch_id)
+            & (F.col("timestamp") < as_timestamp(new_limit))
+            & (F.col("date") <= F.lit(new_limit.date()))
         )
-        old_max = before.first()["max_datetime"]
-        parts = self.spark.read.parquet(self.partials).where(F.col("batch_id") <= batch_id)
-        if new_max is None:
-            window = parts.limit(0)
-        else:
-            new_limit = new_max - self.lateness
-            window = parts.where(
-                (F.col("timestamp") < as_timestamp(new_limit))
-                & (F.col("date") <= F.lit(new_limit.date()))
+        if old_limit is not None:
+            window = window.where(
+                (F.col("timestamp") >= as_timestamp(old_limit)) & (F.col("date") >= F.lit(old_limit.date()))
             )
-            if old_max is not None:
-                old_limit = old_max - self.lateness
-                window = window.where(
-                    (F.col("timestamp") >= as_timestamp(old_limit))
-                    & (F.col("date") >= F.lit(old_limit.date()))
-                )
         _write_batch(_finish(_summed(window)), self.closed, batch_id)
 
     def close(self) -> None:
-        """End of input: emit every cell-hour not yet emitted."""
-        emitted = self.spark.read.parquet(self.closed).where(F.col("batch_id") < FINAL_BATCH).select("grid_id", "timestamp")
-        rest = _summed(self.spark.read.parquet(self.partials)).join(emitted, ["grid_id", "timestamp"], "left_anti")
-        _write_batch(_finish(rest), self.closed, FINAL_BATCH)
+        """End of input: emit every cell-hour not yet emitted.  Closing again without new input changes nothing."""
+        last = self._stored(self.progress, PROGRESS_SCHEMA).agg(F.max("batch_id")).first()[0]
+        if last is None or path_exists(self.spark, f"{self.closed}/batch_id={FIRST_CLOSING + last}"):
+            return
+        if not table_exists(self.spark, self.partials):
+            return
+        rest = self.spark.read.parquet(self.partials)
+        limit = self._limit(last + 1, last)
+        if limit is not None:
+            rest = rest.where((F.col("timestamp") >= as_timestamp(limit)) & (F.col("date") >= F.lit(limit.date())))
+        _write_batch(_finish(_summed(rest)), self.closed, FIRST_CLOSING + last)
+
+
+def start_rollup_stream(
+    spark: SparkSession, raw: DataFrame, deliveries: str, state: str, lateness_hours: int = LATENESS_HOURS
+):
+    """Start the rollup over the source files of ``raw`` that text files in ``deliveries`` name, line by line."""
+    logic = StreamRollup(spark, state, lateness_hours)
 
+    def add(names: DataFrame, batch_id: int) -> None:
+        logic.process(raw.join(F.broadcast(names.distinct()), raw["source_file"] == names["value"], "left_semi"), batch_id)
 
-def start_rollup_stream(spark: SparkSession, source: str, state: str, lateness_hours: int = LATENESS_HOURS):
-    """Start the rollup over Parquet daily files arriving in ``source`` (one file per batch)."""
-    logic = StreamRollup(spark, state, lateness_hours)
-    stream = spark.readStream.schema(RAW_SCHEMA_DDL).option("maxFilesPerTrigger", 1).parquet(source)
+    stream = spark.readStream.option("maxFilesPerTrigger", 1).text(deliveries)
     return (
-        stream.writeStream.foreachBatch(logic.process)
+        stream.writeStream.foreachBatch(add)
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
 
 
-def run_rollup(spark: SparkSession, source: str, state: str, lateness_hours: int = LATENESS_HOURS) -> None:
-    """Process every file available now, then wait for the stream to finish."""
-    start_rollup_stream(spark, source, state, lateness_hours).awaitTermination()
+def run_rollup(
+    spark: SparkSession, raw: DataFrame, deliveries: str, state: str, lateness_hours: int = LATENESS_HOURS
+) -> None:
+    """Process every delivery available now, then wait for the stream to finish."""
+    start_rollup_stream(spark, raw, deliveries, state, lateness_hours).awaitTermination()
 
 
 def close_stream(spark: SparkSession, state: str, lateness_hours: int = LATENESS_HOURS) -> None:
@@ -159,7 +184,7 @@ def close_stream(spark: SparkSession, state: str, lateness_hours: int = LATENESS
 
 def final_cell_hours(spark: SparkSession, state: str) -> DataFrame:
     """All emitted cell-hours (after :func:`close_stream`, the whole result)."""
-    return spark.read.parquet(f"{state}/closed").select(*CELL_HOUR_COLUMNS)
+    return spark.read.schema(CLOSED_SCHEMA).parquet(f"{state}/closed").select(*CELL_HOUR_COLUMNS)
 
 
 def late_rows(spark: SparkSession, state: str) -> DataFrame:
