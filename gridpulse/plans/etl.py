@@ -117,7 +117,7 @@ def etl_run_summary(spark: SparkSession, root: str, out: str | None = None) -> D
     try:
         report = run_daily_etl(spark, raw, read_table(spark, root, "grid_features"), out)
         return _observed_summary(raw, report["raw_counts"], read_cell_table(spark, f"{out}/analytics"))
-    except CheckFailed:
+    except Exception:  # whatever stopped the run, its summary says so
         return _etl_summary(raw, cell_hours(raw), "FAILED")
 
 
@@ -267,17 +267,21 @@ def run_warehouse_load(spark: SparkSession, h: DataFrame, dim: DataFrame, wh: st
     # The fact is partitioned by date, so a load of new days rewrites only those days.
     dated = loadable.withColumn("fact_date", F.to_date(F.substring("time_key", 1, 8), "yyyyMMdd"))
     merge_table(spark, dated, f"{wh}/fact_network_activity", ["grid_id", "time_key"], mode="upsert", partition_by="fact_date")
-    stored = spark.read.parquet(f"{wh}/fact_network_activity")
-    recon = quality.reconcile_table(loadable.select(*FACT_COLUMNS), stored.select(*FACT_COLUMNS), ["grid_id", "time_key"])
-    return {"left_out": left_out, "reconcile": recon.collect()[0].asDict()}
+    # Earlier loads may have stored other keys; this load answers for its own.
+    keys = ["grid_id", "time_key"]
+    stored = spark.read.parquet(f"{wh}/fact_network_activity").join(loadable.select(*keys), keys, "left_semi")
+    recon = quality.reconcile_table(loadable.select(*FACT_COLUMNS), stored.select(*FACT_COLUMNS), keys).collect()[0]
+    if not recon["counts_match"]:
+        raise CheckFailed(f"the stored fact differs from the loaded rows: {recon.asDict()}")
+    return {"left_out": left_out, "reconcile": recon.asDict()}
 
 
 def warehouse_load(spark: SparkSession, root: str, wh: str | None = None) -> DataFrame:
     """Load the star schema twice from the cell-hour table (the second load changes nothing)."""
-    from gridpulse.plans.common import cell_hour_table, dimension
+    from gridpulse.plans.common import dimension, materialized_cell_hours
 
     wh = wh or new_work_dir(spark, "warehouse")
-    h, dim = cell_hour_table(spark, root), dimension(spark, root)
+    h, dim = materialized_cell_hours(spark, root), dimension(spark, root)
     run_warehouse_load(spark, h, dim, wh)
     run_warehouse_load(spark, h, dim, wh)
     return spark.read.parquet(f"{wh}/fact_network_activity").select(*FACT_COLUMNS)
@@ -307,6 +311,8 @@ def star_view(spark: SparkSession, root: str, wh: str | None = None) -> DataFram
 def nightly_refresh(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Gate, ETL, warehouse load, anomaly scoring, feature refresh and risk scoring, in order.
 
+    The ETL reads the accepted history and every file that the gate has
+    routed to the raw zone, so tonight's deliveries are in tonight's tables.
     A failing step stops the chain; later steps are reported as SKIPPED.
     """
     from gridpulse.plans.anomaly import run_anomaly_scoring
@@ -318,12 +324,16 @@ def nightly_refresh(spark: SparkSession, root: str, work: str | None = None) ->
     raw = read_table(spark, root, "activity_raw")
     results: list[tuple[str, str, str]] = []
 
+    def every_raw() -> DataFrame:
+        landed = spark.read.schema(clean.RAW_SCHEMA_DDL).parquet(f"{work}/landing/zones/raw")
+        return raw.select(*clean.RAW_COLUMNS).unionByName(landed.select(*clean.RAW_COLUMNS))
+
     def h_table() -> DataFrame:
         return read_cell_table(spark, f"{work}/etl/analytics")
 
     steps = [
         ("landing_gate", lambda: landing_gate(spark, root, f"{work}/landing").count()),
-        ("daily_etl", lambda: run_daily_etl(spark, raw, read_table(spark, root, "grid_features"), f"{work}/etl")["status"]),
+        ("daily_etl", lambda: run_daily_etl(spark, every_raw(), read_table(spark, root, "grid_features"), f"{work}/etl")["status"]),
         ("warehouse_load", lambda: run_warehouse_load(spark, h_table(), dimension(spark, root), f"{work}/warehouse")["left_out"]),
         ("anomaly_scoring", lambda: run_anomaly_scoring(spark, h_table(), f"{work}/scores").count()),
         ("feature_refresh", lambda: run_feature_refresh(spark, h_table(), f"{work}/features").count()),
