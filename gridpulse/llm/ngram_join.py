@@ -8,8 +8,11 @@ hashed bitmap of each set then bounds the overlap from above, and only pairs
 that pass it are compared by their sorted window arrays.
 
 Groups of copies never expand into all their pairs.  Equal sets are one node.
-At every shared window the documents are first compared with one hub; only
-those that remain in different components meet each other afterwards.
+At every shared window the documents are first compared with one hub, the
+document with the fewest windows of its own: in a group of edited copies that
+is the text nearest to the original, which links to copies that do not link to
+each other.  After a few such rounds, only documents that remain in different
+components meet each other.
 """
 
 from __future__ import annotations
@@ -29,6 +32,8 @@ from gridpulse.session import shared_dir
 FREQUENT_WINDOWS = 1 << 20
 #: Documents that hold a window before it counts as frequent.
 FREQUENT_DOCUMENTS = 20
+#: Rounds in which the documents at a window are compared with one hub only.  It affects speed only.
+HUB_ROUNDS = 2
 
 
 def frequent_windows(docs: DataFrame, text: str, words: int) -> np.ndarray:
@@ -60,14 +65,17 @@ def frequent_windows(docs: DataFrame, text: str, words: int) -> np.ndarray:
     return np.sort(found.column("w").to_numpy().view(np.uint64))
 
 
-def _prefix(windows: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """The windows at which a set meets others: rare ones first, then by hash."""
+def _prefix(windows: np.ndarray, frequent: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """The windows at which a set meets others (rare ones first, then by hash), and how many rare ones it has."""
     size = len(windows)
     size -= -(-percent * size // 100) - 1
+    rare = len(windows)
     if len(frequent):
         place = np.minimum(np.searchsorted(frequent, windows), len(frequent) - 1)
-        windows = windows[np.argsort(frequent[place] == windows, kind="stable")]
-    return windows[:size]
+        common = frequent[place] == windows
+        windows = windows[np.argsort(common, kind="stable")]
+        rare -= int(common.sum())
+    return windows[:size], rare
 
 
 def _bitmap(windows: np.ndarray) -> np.ndarray:
@@ -83,26 +91,28 @@ def _set_hash(windows: np.ndarray) -> int:
 
 
 def _signatures(docs: DataFrame, doc_id: str, text: str, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per document: set size, set hash, meeting windows and bitmap."""
+    """Per document: set size, set hash, meeting windows, number of rare windows and bitmap."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_blocks(batch.column(1)):
                 sets = shingle_sets(texts, words)
+                prefixes = [_prefix(s, shared.value, percent) for s in sets]
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(start, len(texts)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_set_hash(s) if len(s) else None for s in sets], pa.int64()),
-                        pa.array([_prefix(s, shared.value, percent).view(np.int64) for s in sets], pa.list_(pa.int64())),
+                        pa.array([windows.view(np.int64) for windows, _ in prefixes], pa.list_(pa.int64())),
+                        pa.array([rare for _, rare in prefixes], pa.int64()),
                         pa.array([_bitmap(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["id", "n", "node", "windows", "bits"],
+                    ["id", "n", "node", "windows", "rare", "bits"],
                 )
 
     return docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        sign, "id long, n long, node long, windows array<long>, bits array<long>"
+        sign, "id long, n long, node long, windows array<long>, rare long, bits array<long>"
     )
 
 
@@ -190,34 +200,30 @@ def similar_documents(
     nodes = (
         signed.where("id is not null and node is not null")
         .groupBy("node")
-        .agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "windows", "bits")))
+        .agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "windows", "rare", "bits")))
         .checkpoint()
     )
-    met = nodes.select("node", "n", F.posexplode("windows").alias("p", "w"))
-    hubs = (
-        met.groupBy("w")
-        .agg(F.count("*").alias("held"), F.min(F.struct("node", "n", "p")).alias("hub"))
-        .where("held > 1")
-        .select("w", "hub")
-    )
-    met = met.join(hubs, "w").checkpoint()
-    pairs = (
-        met.where(F.col("node") != F.col("hub.node"))
-        .where(_may_link(F.col("n"), F.col("p"), F.col("hub.n"), F.col("hub.p"), percent))
-        .select(F.col("hub.node").alias("a"), F.col("node").alias("b"))
-        .distinct()
-    )
-    links = _verified(pairs, nodes, docs, words, percent).checkpoint()
-    parts = connected_components(links)
-
-    # What the hubs left apart: documents of different components that share a window.
-    rest = (
-        met.where(F.col("node") != F.col("hub.node"))
-        .join(parts, "node", "left")
-        .select("w", "node", "n", "p", F.coalesce("component", "node").alias("component"))
-    )
-    apart = rest.groupBy("w").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = rest.join(apart.select("w"), "w", "left_semi").checkpoint()
+    met = nodes.select("node", "n", "rare", F.posexplode("windows").alias("p", "w"))
+    several = met.groupBy("w").agg(F.count("*").alias("held")).where("held > 1")
+    rest = met.join(several.select("w"), "w", "left_semi").withColumn("component", F.col("node")).checkpoint()
+    links = None
+    for _ in range(HUB_ROUNDS):
+        hubs = rest.groupBy("w").agg(F.min(F.struct("rare", "node", "n", "p", "component")).alias("hub"))
+        others = rest.join(hubs, "w").where(F.col("node") != F.col("hub.node")).checkpoint()
+        pairs = (
+            others.where(F.col("component") != F.col("hub.component"))
+            .where(_may_link(F.col("n"), F.col("p"), F.col("hub.n"), F.col("hub.p"), percent))
+            .select(F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b"))
+            .distinct()
+        )
+        found = _verified(pairs, nodes, docs, words, percent)
+        links = (found if links is None else links.unionAll(found)).checkpoint()
+        parts = connected_components(links)
+        # The hubs are done.  Documents of different components that share a window remain.
+        rest = others.drop("hub", "component").join(parts, "node", "left")
+        rest = rest.withColumn("component", F.coalesce("component", "node"))
+        apart = rest.groupBy("w").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+        rest = rest.join(apart.select("w"), "w", "left_semi").checkpoint()
     other = rest.select("w", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "p", "component")))
     pairs = (
         rest.join(other, "w")
