@@ -123,3 +123,10 @@ def test_ingest_equals_full_rollup_of_raw_and_new_files(spark, sf001, scratch):
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
     assert expected.exceptAll(got).count() == 0
+
+
+def test_nightly_tables_hold_the_files_accepted_tonight(spark, sf001, scratch):
+    steps = etl.nightly_refresh(spark, sf001, scratch).collect()
+    assert {row["status"] for row in steps} == {"SUCCESS"}
+    dates = {str(row["date"]) for row in etl.read_cell_table(spark, f"{scratch}/etl/analytics").select("date").distinct().collect()}
+    assert {"2026-03-08", "2026-03-09", "2026-03-10"} <= dates
