@@ -78,7 +78,9 @@ def predict_risk_for(spark: SparkSession, root: str, requests: DataFrame, h: Dat
     # Snapshot, trailing features and anomaly scores all read the cell-hour table.
     h = h if h is not None else materialized_cell_hours(spark, root)
     snap = features.feature_refresh(h)
-    trailing = features.trailing_snapshot(h)
+    # Past features are built only for cells that a request asks about at a past time.
+    past = requests.where(F.col("as_of").isNotNull()).select("grid_id").distinct()
+    trailing = features.trailing_snapshot(h.join(past, "grid_id", "left_semi"))
     latest = anomaly.latest_per_grid(anomaly.score_anomalies(h).drop("reason"))
     return risk.predict_risk(requests, dimension(spark, root), registry(spark, root), snap, trailing, latest)
 
