@@ -332,7 +332,7 @@ def nightly_refresh(spark: SparkSession, root: str, work: str | None = None) ->
         return read_cell_table(spark, f"{work}/etl/analytics")
 
     steps = [
-        ("landing_gate", lambda: landing_gate(spark, root, f"{work}/landing").count()),
+        ("landing_gate", lambda: landing.audit_totals(landing_gate(spark, root, f"{work}/landing")).first().asDict()),
         ("daily_etl", lambda: run_daily_etl(spark, every_raw(), read_table(spark, root, "grid_features"), f"{work}/etl")["status"]),
         ("warehouse_load", lambda: run_warehouse_load(spark, h_table(), dimension(spark, root), f"{work}/warehouse")["left_out"]),
         ("anomaly_scoring", lambda: run_anomaly_scoring(spark, h_table(), f"{work}/scores").count()),
