@@ -17,19 +17,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from gridpulse.llm.shingles import text_blocks, word_hashes
+from gridpulse.session import new_work_dir
+from gridpulse.sources.store import remove_own_folder
 
 #: Documents that the topic centres are fitted on, at most.
 TOPIC_SAMPLE = 4_096
 TOPICS = 8
-#: Values of one column with a share of their own, the largest first; all others share one.
-CATEGORIES = 200
+#: Cells that are raked in the memory of one process; more are raked as a table.  It affects speed only.
+CELLS_IN_MEMORY = 200_000
 #: Share of all tokens that the sample should hold.
 BUDGET = 0.5
 #: Target shares are the held shares to this power: 1 keeps them, 0 makes all equal.
 TEMPERATURE = 0.5
 
 _BINS = 512
-_OTHER = "(other)"
+_AXES = ("source", "lang", "topic")
 
 
 def _word_profile(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -105,9 +107,59 @@ def rake(held: np.ndarray, axes: list[np.ndarray], targets: list[np.ndarray], bu
     return weight
 
 
-def _category(column: str, known: list[str]) -> Column:
-    value = F.coalesce(F.col(column).cast("string"), F.lit(""))
-    return F.when(value.isin(known), value).otherwise(_OTHER)
+def _value(column: str) -> Column:
+    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+
+
+def _with_goals(cells: DataFrame, budget: float, temperature: float, targets: dict[str, dict[str, float]]) -> DataFrame:
+    """Add to every cell the tokens that its source, its language and its topic should get in all."""
+    spark, whole = cells.sparkSession, cells.agg(F.sum("held")).first()[0] or 0.0
+    for axis in _AXES:
+        totals = cells.groupBy(f"{axis}_share").agg(F.sum("held").alias("total"))
+        if targets.get(axis):
+            named = spark.createDataFrame([(name, float(share)) for name, share in targets[axis].items()], f"{axis}_share string, share double")
+            totals = totals.join(named, f"{axis}_share", "left").fillna(0.0, ["share"])
+        else:
+            share = F.pow(F.col("total") / max(whole, 1.0), F.lit(temperature))
+            totals = totals.withColumn("share", F.when(F.col("total") > 0, share).otherwise(0.0))
+        everything = max(totals.agg(F.sum("share")).first()[0] or 0.0, 1e-12)
+        goal = (F.col("share") / everything * budget * whole).alias(f"{axis}_goal")
+        cells = cells.join(totals.select(f"{axis}_share", goal), f"{axis}_share")
+    return cells
+
+
+def _rake_in_memory(cells: DataFrame, budget: float) -> DataFrame:
+    table = cells.toArrow().sort_by([(f"{axis}_share", "ascending") for axis in _AXES])
+    held, axes, shares = table.column("held").to_numpy(), [], []
+    tokens = budget * held.sum()
+    for axis in _AXES:
+        _, first, place = np.unique(table.column(f"{axis}_share").to_numpy().astype(str), return_index=True, return_inverse=True)
+        axes.append(place)
+        shares.append(table.column(f"{axis}_goal").to_numpy()[first] / max(tokens, 1e-12))
+    weight = pa.array(rake(held, axes, shares, tokens), pa.float64())
+    return cells.sparkSession.createDataFrame(table.select([*(f"{axis}_share" for axis in _AXES), "held"]).append_column("weight", weight))
+
+
+def _rake_as_table(cells: DataFrame, budget: float, rounds: int = 200) -> DataFrame:
+    """The steps of :func:`rake` on a table of any size; each replaces the files of the step before."""
+    spark, folder = cells.sparkSession, new_work_dir(cells.sparkSession, "rake")
+    tokens = budget * (cells.agg(F.sum("held")).first()[0] or 0.0)
+    cells = cells.withColumns({"weight": F.col("held") * min(1.0, budget), "before": F.lit(0.0)})
+    step = 0
+    for _ in range(rounds):
+        cells = cells.withColumn("before", F.col("weight"))
+        for axis in _AXES:
+            totals = cells.groupBy(f"{axis}_share").agg(F.sum("weight").alias("total"))
+            scaled = F.col("weight") * F.col(f"{axis}_goal") / F.greatest("total", F.lit(1e-12))
+            cells = cells.join(totals, f"{axis}_share").withColumn("weight", F.least(scaled, "held")).drop("total")
+            cells.write.parquet(f"{folder}/{step}")
+            cells = spark.read.parquet(f"{folder}/{step}")
+            if step:
+                remove_own_folder(spark, f"{folder}/{step - 1}")
+            step += 1
+        if (cells.agg(F.max(F.abs(F.col("weight") - F.col("before")))).first()[0] or 0.0) <= 1e-9 * tokens:
+            break
+    return cells.select(*(f"{axis}_share" for axis in _AXES), "held", "weight")
 
 
 def mix_documents(
@@ -128,33 +180,18 @@ def mix_documents(
     words carry no tokens and get the probability of the budget.
     """
     marked = with_topics(docs, topic_centres(docs))
-    sizes = marked.groupBy("source", "lang", "topic").agg(F.sum("n_tokens").alias("held")).checkpoint()
-    names = {}
-    for column in ("source", "lang", "topic"):
-        value = F.coalesce(F.col(column).cast("string"), F.lit("")).alias("value")
-        largest = sizes.groupBy(value).agg(F.sum("held").alias("held")).orderBy(F.desc("held"), "value").limit(CATEGORIES)
-        names[column] = [row.value for row in largest.collect()]
-    cells = sizes.groupBy(*(_category(column, known).alias(f"{column}_share") for column, known in names.items()))
-    cells = cells.agg(F.sum("held").cast("double").alias("held")).toPandas()
-    axes, shares = [], []
-    for column in names:
-        values, axis = np.unique(cells[f"{column}_share"].to_numpy(str), return_inverse=True)
-        total = np.bincount(axis, weights=cells["held"], minlength=len(values))
-        named = (targets or {}).get(column)
-        share = np.array([named.get(v, 0.0) for v in values]) if named else (total / max(total.sum(), 1)) ** temperature * (total > 0)
-        axes.append(axis)
-        shares.append(share / max(share.sum(), 1e-12))
-    held = cells["held"].to_numpy(float)
-    cells["probability"] = np.where(held > 0, rake(held, axes, shares, budget * held.sum()) / np.maximum(held, 1), budget)
-    keys = [f"{column}_share" for column in names]
-    cells = docs.sparkSession.createDataFrame(
-        cells[[*keys, "probability"]].values.tolist(), ", ".join(f"{key} string" for key in keys) + ", probability double"
-    )
+    keys = [f"{axis}_share" for axis in _AXES]
+    cells = marked.groupBy(*(_value(axis).alias(key) for axis, key in zip(_AXES, keys)))
+    cells = cells.agg(F.sum("n_tokens").cast("double").alias("held")).checkpoint()
+    few = cells.count() <= CELLS_IN_MEMORY
+    goals = _with_goals(cells, budget, temperature, targets or {})
+    raked = _rake_in_memory(goals, budget) if few else _rake_as_table(goals, budget)
+    raked = raked.select(*keys, F.when(F.col("held") > 0, F.col("weight") / F.col("held")).otherwise(budget).alias("probability"))
     draw = F.pmod(F.xxhash64("doc_id", "source", "n_tokens", F.lit(seed)), F.lit(1 << 40)) / (1 << 40)
     return (
         marked.drop("probability")
-        .withColumns({f"{column}_share": _category(column, known) for column, known in names.items()})
-        .join(F.broadcast(cells), keys)
+        .withColumns({f"{axis}_share": _value(axis) for axis in _AXES})
+        .join(F.broadcast(raked) if few else raked, keys)
         .where(draw < F.col("probability"))
         .drop(*keys)
     )

@@ -106,6 +106,16 @@ def test_mixture_keeps_whole_rows_within_the_budget(spark, texts):
     assert 0 < kept.count() < docs.count()
 
 
+@pytest.mark.parametrize("in_memory", [mixing.CELLS_IN_MEMORY, 0])
+def test_every_source_gets_its_own_share(spark, monkeypatch, in_memory):
+    monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", in_memory)
+    rows = [(i, "same words in every text", "en", f"s{i % 300:03}", 24) for i in range(3000)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    assert {round(row.probability, 6) for row in mixing.mix_documents(docs).collect()} == {0.5}
+    named = mixing.mix_documents(docs, budget=1 / 300, targets={"source": {"s299": 1.0}})
+    assert {(row.source, round(row.probability, 6)) for row in named.collect()} == {("s299", 1.0)}
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
