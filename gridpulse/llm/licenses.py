@@ -1,12 +1,13 @@
 """License notices in whole texts, found with DataFrame functions only.
 
 Fixed phrases give exact places.  Rewritten or longer notices are found by an
-exact set-similarity join between the lines of every text and notice
-templates: a line matches when it contains at least a given share of a
-template's distinct words.  Words are ordered from rare to frequent over the
-whole collection, so a matching line must hold one of the first few words of
-the template; length and position bounds remove most other pairs before the
-sets are compared.
+exact set-similarity join between blocks of every text and notice templates: a
+block matches when it contains at least a given share of a template's distinct
+words.  Notices are wrapped at any width, so the block of a line is the line
+and as many of the words after it as the template has.  Words are ordered from
+rare to frequent over the whole collection, so a matching block must hold one
+of the first few words of the template; length and position bounds remove most
+other pairs before the sets are compared.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ TEMPLATES = (
     ("cc-by", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("cc-by-nc", "Licensed under CC BY-NC 4.0"),
 )
-#: Share of a template's distinct words that a line must contain.
+#: Share of a template's distinct words that a block must contain.
 CONTAINMENT = 0.9
 
 # Words are runs of ASCII letters and digits and of non-ASCII characters.
@@ -44,9 +45,14 @@ def _count_words(text: Column) -> Column:
     return F.regexp_count(text, F.lit(f"{_LETTER}++"))
 
 
+def _all_words(text: Column) -> Column:
+    """Lower-case words in order."""
+    return F.array_remove(F.split(F.lower(text), f"{_GAP}++"), "")
+
+
 def _words(text: Column) -> Column:
     """Distinct lower-case words."""
-    return F.array_remove(F.array_distinct(F.split(F.lower(text), f"{_GAP}++")), "")
+    return F.array_distinct(_all_words(text))
 
 
 def _split_at(text: Column, phrase: str) -> Column:
@@ -67,9 +73,10 @@ def word_order(docs: DataFrame, vocabulary: list[str], text: str = "text") -> di
 def matching_lines(
     docs: DataFrame, text: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES, containment: float = CONTAINMENT
 ) -> DataFrame:
-    """``(text_hash, line, label, share)`` of every line that contains a template to the given share.
+    """``(text_hash, line, label, share)`` of every line whose block contains a template to the given share.
 
-    ``text_hash`` is the 64-bit hash of the whole text and ``line`` counts from 0.
+    ``text_hash`` is the 64-bit hash of the whole text and ``line``, where the
+    block begins, counts from 0.
     """
     vocabulary = sorted({word for _, template in templates for word in _template_words(template)})
     held = word_order(docs, vocabulary, text)
@@ -77,18 +84,26 @@ def matching_lines(
     for label, template in templates:
         words = sorted(_template_words(template), key=lambda word: (held.get(word, 0), word))
         least = math.ceil(containment * len(words) - 1e-9)
-        # A line that misses all of these words misses too many.
-        rows += [(word, at, words, least, label) for at, word in enumerate(words[: len(words) - least + 1])]
-    starts = docs.sparkSession.createDataFrame(rows, "word string, at int, template array<string>, least int, label string")
-    first = F.array(*map(F.lit, sorted({row[0] for row in rows})))
+        length = len(re.findall(f"{_LETTER}+", template))
+        # A block that misses all of these words misses too many.
+        rows += [(word, at, words, least, length, label) for at, word in enumerate(words[: len(words) - least + 1])]
+    starts = docs.sparkSession.createDataFrame(rows, "word string, at int, template array<string>, least int, length int, label string")
+    names = sorted({row[0] for row in rows})
+    first = F.array(*map(F.lit, names))
+    # Each line is followed by the words after it, which the next lines hold again.
+    after = max(row[4] for row in rows)
+    block = rf"(?md)^(?=([^\n]*+(?:{_GAP}++{_LETTER}++){{0,{after}}}+))"
     lines = (
-        docs.select(F.xxhash64(text).alias("text_hash"), F.posexplode(F.split(F.col(text), "\n")).alias("line", "part"))
-        .select("text_hash", "line", _words(F.col("part")).alias("words"))
-        .withColumn("word", F.explode(F.array_intersect("words", first)))
+        docs.where(F.lower(text).rlike(f"(?<!{_LETTER})(?:{'|'.join(names)})(?!{_LETTER})"))
+        .select(F.xxhash64(text).alias("text_hash"), F.posexplode(F.regexp_extract_all(text, F.lit(block), F.lit(1))).alias("line", "part"))
+        .where(F.lower("part").rlike(f"(?<!{_LETTER})(?:{'|'.join(names)})(?!{_LETTER})"))
+        .select("text_hash", "line", _all_words(F.col("part")).alias("block"), _count_words(F.substring_index("part", "\n", 1)).alias("own"))
+        .withColumn("word", F.explode(F.array_intersect("block", first)))
     )
     overlap = F.size(F.array_intersect("words", "template"))
     return (
         lines.join(F.broadcast(starts), "word")
+        .withColumn("words", F.array_distinct(F.slice("block", F.lit(1), F.col("own") + F.col("length"))))
         .where((F.size("words") >= F.col("least")) & (F.size("template") - F.col("at") >= F.col("least")))
         .withColumn("overlap", overlap)
         .where("overlap >= least")
@@ -103,8 +118,8 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     Returns the id, ``n_words``, ``n_base`` (places of the fixed phrases),
     ``first_word`` and ``last_word`` (the first and last such place, in words
     from 0; NULL without one), ``base_labels``, ``labels`` (also those of
-    matching lines) and ``score``: 1 with a fixed phrase, else the largest
-    share of a template that a line contains, else 0.  NULL and empty texts
+    matching blocks) and ``score``: 1 with a fixed phrase, else the largest
+    share of a template that a block contains, else 0.  NULL and empty texts
     have no words and no labels.  Other columns are ignored.
     """
     whole = F.coalesce(F.col(text), F.lit(""))

@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import textwrap
 from itertools import combinations
 
 import pytest
@@ -89,6 +90,14 @@ def test_license_places_and_similar_lines(spark):
     assert found[2].n_words == 0 and found[3].labels == ""
 
 
+@pytest.mark.parametrize("width", [30, 72, 500])
+def test_wrapped_license_notices(spark, width):
+    notices = [f"{template}, as the copyright holders state below." for _, template in licenses.TEMPLATES]
+    texts = ["import os\n\n# " + "\n# ".join(textwrap.wrap(f"Copyright holders. {notice}", width)) + "\n\nx = 1\n" for notice in notices]
+    found = {row.doc_id: row.labels.split(",") for row in licenses.scan_licenses(_docs(spark, texts)).collect()}
+    assert all(label in found[i] for i, (label, _) in enumerate(licenses.TEMPLATES))
+
+
 def test_learned_models_on_tables_with_labels(spark, sf001):
     docs, labels = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("documents", "labels"))
     judged = quality_rules.judge_documents(docs, labels).join(labels, "doc_id").where("quality = 1 and not base_failed")
