@@ -20,7 +20,7 @@ from gridpulse.llm.shingles import text_blocks, word_hashes
 from gridpulse.session import new_work_dir
 from gridpulse.sources.store import remove_own_folder
 
-#: Documents that the topic centres are fitted on, at most.
+#: Documents among which the topic centres start, at most.
 TOPIC_SAMPLE = 4_096
 TOPICS = 8
 #: Cells that are raked in the memory of one process; more are raked as a table.  It affects speed only.
@@ -42,20 +42,50 @@ def _word_profile(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.sqrt(counts.reshape(-1, _BINS) / np.maximum(sizes, 1)[:, None])
 
 
+def _profile_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.float32).reshape(-1, _BINS).astype(float)
+
+
+def _moved(centres: np.ndarray, profiles: DataFrame) -> np.ndarray:
+    """The mean of all profiles nearest to each centre; a centre without any stays."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((len(centres), _BINS + 1))
+        for batch in batches:
+            points = _profile_rows(batch.column(0))
+            nearest = np.argmin((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1)
+            chosen = (nearest == np.arange(len(centres))[:, None]).astype(float)
+            total[:, :_BINS] += chosen @ points
+            total[:, _BINS] += chosen.sum(axis=1)
+        yield pa.record_batch([pa.array(np.arange(total.size)), pa.array(total.ravel())], ["place", "total"])
+
+    table = profiles.mapInArrow(add, "place long, total double").groupBy("place").agg(F.sum("total").alias("total")).toArrow()
+    total = np.zeros((len(centres), _BINS + 1))
+    total.ravel()[table.column("place").to_numpy()] = table.column("total").to_numpy()
+    return np.where(total[:, _BINS:] > 0, total[:, :_BINS] / np.maximum(total[:, _BINS:], 1), centres)
+
+
 def topic_centres(docs: DataFrame, topics: int = TOPICS, rounds: int = 20) -> np.ndarray:
-    """Centres of ``topics`` groups of documents by their words, from a bounded sample chosen by id."""
-    chosen = docs.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOPIC_SAMPLE)
+    """Centres of ``topics`` groups of documents by their words.
+
+    They start at documents of a bounded sample chosen by id and then move to
+    the mean of all documents nearest to them.
+    """
+    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "topics")
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_blocks(batch.column(1)):
-                rows = pa.array(list(_word_profile(*word_hashes(texts))), pa.list_(pa.float64()))
+                rows = _word_profile(*word_hashes(texts)).astype(np.float32)
+                rows = pa.array([row.tobytes() for row in rows], pa.binary())
                 yield pa.record_batch([batch.column(0).slice(start, len(texts)), rows], ["doc_id", "words"])
 
-    sample = docs.select(F.col("doc_id").cast("long"), "text").join(F.broadcast(chosen), "doc_id")
-    table = sample.mapInArrow(profile, "doc_id long, words array<double>").toArrow().sort_by("doc_id")
-    points = np.array(table.column("words").to_pylist(), float).reshape(-1, _BINS)
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, "doc_id long, words binary").write.parquet(folder)
+    profiles = spark.read.parquet(folder)
+    chosen = profiles.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOPIC_SAMPLE)
+    points = _profile_rows(profiles.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id").column("words"))
     if not len(points):
+        remove_own_folder(spark, folder)
         return np.zeros((1, _BINS))
     centres = points[:1]
     while len(centres) < topics:
@@ -65,8 +95,10 @@ def topic_centres(docs: DataFrame, topics: int = TOPICS, rounds: int = 20) -> np
             break
         centres = np.vstack([centres, points[distance.argmax()]])
     for _ in range(rounds):
-        nearest = np.argmin((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1)
-        centres = np.array([points[nearest == k].mean(axis=0) if (nearest == k).any() else centres[k] for k in range(len(centres))])
+        before, centres = centres, _moved(centres, profiles.select("words"))
+        if np.abs(centres - before).max() <= 1e-9:
+            break
+    remove_own_folder(spark, folder)
     return centres
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.llm import licenses, mixing, ngram_join, pieces, pii, quality_rules
 from gridpulse.llm.quality_votes import QualityVotes
+from gridpulse.llm.shingles import word_hashes
 from gridpulse.llm.toxicity import drop_toxic
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -115,6 +116,15 @@ def test_mixture_keeps_whole_rows_within_the_budget(spark, texts):
     assert 0 < kept.count() < docs.count()
 
 
+def test_topic_centres_are_means_of_all_documents(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "TOPIC_SAMPLE", 40)
+    texts = [f"{'sun rain wind' if i % 2 else 'goal match team'} n{i}" for i in range(400)]
+    centres = mixing.topic_centres(_docs(spark, texts), topics=2)
+    profiles = mixing._word_profile(*word_hashes([text.encode() for text in texts]))
+    means = [profiles[side::2].mean(axis=0) for side in (0, 1)]
+    assert min(max(abs(centres[k] - means[k ^ swap]).max() for k in (0, 1)) for swap in (0, 1)) < 1e-6
+
+
 @pytest.mark.parametrize("in_memory", [mixing.CELLS_IN_MEMORY, 0])
 def test_every_source_gets_its_own_share(spark, monkeypatch, in_memory):
     monkeypatch.setattr(mixing, "CELLS_IN_MEMORY", in_memory)
