@@ -91,7 +91,7 @@ def _set_hash(windows: np.ndarray) -> int:
 
 
 def _signatures(docs: DataFrame, doc_id: str, text: str, words: int, percent: int, frequent: np.ndarray) -> DataFrame:
-    """Per document: set size, set hash, meeting windows, number of rare windows and bitmap."""
+    """Per document: text hash, set size, set hash, meeting windows, number of rare windows and bitmap."""
     shared = docs.sparkSession.sparkContext.broadcast(frequent)
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,17 +102,18 @@ def _signatures(docs: DataFrame, doc_id: str, text: str, words: int, percent: in
                 yield pa.record_batch(
                     [
                         batch.column(0).slice(start, len(texts)),
+                        batch.column(2).slice(start, len(texts)),
                         pa.array([len(s) for s in sets], pa.int64()),
                         pa.array([_set_hash(s) if len(s) else None for s in sets], pa.int64()),
                         pa.array([windows.view(np.int64) for windows, _ in prefixes], pa.list_(pa.int64())),
                         pa.array([rare for _, rare in prefixes], pa.int64()),
                         pa.array([_bitmap(s) if len(s) else None for s in sets], pa.list_(pa.int64())),
                     ],
-                    ["id", "n", "node", "windows", "rare", "bits"],
+                    ["id", "text_hash", "n", "node", "windows", "rare", "bits"],
                 )
 
-    return docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text")).mapInArrow(
-        sign, "id long, n long, node long, windows array<long>, rare long, bits array<long>"
+    return docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.xxhash64(text).alias("text_hash")).mapInArrow(
+        sign, "id long, text_hash long, n long, node long, windows array<long>, rare long, bits array<long>"
     )
 
 
@@ -193,10 +194,15 @@ def similar_documents(
     id are kept; a row without an id links with nothing and has no component.
     Other columns of ``docs`` are ignored.
     """
+    return _grouped(docs, doc_id, text, words, percent).drop("text_hash")
+
+
+def _grouped(docs: DataFrame, doc_id: str, text: str, words: int, percent: int) -> DataFrame:
+    """The rows of :func:`similar_documents` with ``text_hash``, the 64-bit hash of each row's text."""
     shared_dir(docs.sparkSession)
     docs = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = _signatures(docs, "id", "text", words, percent, frequent_windows(docs, "text", words)).checkpoint()
-    rows = signed.select("id", "n", "node")
+    rows = signed.select("id", "text_hash", "n", "node")
     nodes = (
         signed.where("id is not null and node is not null")
         .groupBy("node")
@@ -241,6 +247,7 @@ def similar_documents(
         rows.join(named, "node", "left")
         .select(
             F.col("id").alias(doc_id),
+            "text_hash",
             F.col("n").alias("n_shingles"),
             F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id")).alias("component_id"),
         )
@@ -250,10 +257,13 @@ def similar_documents(
 def keep_one_per_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: the smallest ``doc_id`` of each group stays.
 
-    Rows that repeat both id and text stay once.  Rows without an id all stay.
+    Rows that repeat both id and text stay once.  Rows that repeat an id with
+    another text are judged by their own text.  Rows without an id all stay.
     """
-    found = similar_documents(docs, words=words, percent=percent).where("doc_id is not null")
-    ids = found.groupBy("doc_id").agg(F.count("*").alias("rows"), F.min(F.col("component_id") == F.col("doc_id")).alias("first"))
-    ids = ids.where("rows > 1 or not first").checkpoint()
-    repeated = docs.join(ids.where("first"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return docs.join(ids, "doc_id", "left_anti").unionByName(repeated)
+    keys = ["doc_id", "text_hash"]
+    found = _grouped(docs, "doc_id", "text", words, percent).where("doc_id is not null")
+    rows = found.groupBy(*keys).agg(F.count("*").alias("rows"), F.min(F.col("component_id") == F.col("doc_id")).alias("first"))
+    rows = rows.where("rows > 1 or not first").checkpoint()
+    hashed = docs.withColumn("text_hash", F.xxhash64("text"))
+    repeated = hashed.join(rows.where("first"), keys, "left_semi").dropDuplicates(["doc_id", "text"])
+    return hashed.join(rows, keys, "left_anti").unionByName(repeated).drop("text_hash")

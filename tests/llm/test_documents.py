@@ -57,6 +57,12 @@ def test_one_document_of_each_group_stays(spark, texts):
     assert sorted(kept) == sorted({component for _, _, component in _components(texts, 5, 80)})
 
 
+def test_a_repeated_id_does_not_take_a_unique_text_along(spark, texts):
+    docs = _docs(spark, texts[:3]).unionByName(_docs(spark, [texts[0], "a text of its own"], first=2).withColumn("doc_id", F.lit(2).cast("long")))
+    kept = [(row.doc_id, row.text) for row in ngram_join.keep_one_per_group(docs).collect()]
+    assert sorted(kept) == sorted([*enumerate(texts[:3]), (2, "a text of its own")])
+
+
 def test_pieces_equal_the_library_and_decode_again(spark, texts):
     parts = ["a", " ", "  ", "▁", "\n", "\t", "é", "😀", "the", "\x00", "<s>", "<0x41>"]
     pick = random.Random(1)
