@@ -3,8 +3,8 @@
 The join is exact.  Two sets of sizes ``m`` and ``n`` that reach the threshold
 share at least ``t / (1 + t) * (m + n)`` windows, so they share one among the
 first ``n - ceil(t * n) + 1`` windows of each, under any common order of all
-windows.  Documents meet at those windows, in tiles of compatible sizes.  A
-hashed bitmap of each set then bounds the overlap from above, and only pairs
+windows.  Documents meet at those windows, and pairs of incompatible sizes are
+dropped there.  A hashed bitmap of each set then bounds the overlap from above, and only pairs
 that pass it are compared by their sorted window arrays.
 
 Groups of copies never expand into all their pairs.  Equal sets are one node.
