@@ -70,15 +70,13 @@ def nan_to_null(col: Column | str) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
-def safe_ratio(num: Column, den: Column, default=None) -> Column:
-    """num / den, or ``default`` when den is zero or NULL."""
-    fallback = F.lit(default).cast("double") if default is not None else F.lit(None).cast("double")
-    return F.coalesce(F.try_divide(num, den), fallback)
-
-
 def time_key(ts: Column | str) -> Column:
-    """The ``yyyyMMddHH`` text key of an hour."""
-    return F.date_format(F.col(ts) if isinstance(ts, str) else ts, "yyyyMMddHH")
+    """The ``yyyyMMddHH`` text key of an hour.
+
+    Formatting the timestamp itself would pass through the session's time zone
+    and give the hour that summer time skips the key of the next one.
+    """
+    return F.concat(F.date_format(F.to_date(ts), "yyyyMMdd"), F.lpad(F.hour(ts).cast("string"), 2, "0"))
 
 
 def hotspot_severity(total: Column) -> Column:

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import RAW_MEASURES, normalized_text
-from gridpulse.operators.clean import RAW_COLUMNS
+from gridpulse.functions.columns import MEASURES, RAW_MEASURES, floor_hour, normalized_text
+from gridpulse.operators.clean import RAW_COLUMNS, quarantine_reason
 
 
 def quality_profile(raw: DataFrame) -> DataFrame:
@@ -106,14 +106,19 @@ def approx_dataset_profile(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
 def cadence_check(raw: DataFrame) -> DataFrame:
     """Histogram of steps between consecutive distinct timestamps, with the mode marked.
 
-    The ordered step computation runs over distinct timestamps only, whose
-    number is bounded by the time span covered, not by the data volume.
+    Steps inside a day are found day by day in parallel.  The step from a day's
+    last timestamp to the first one of the next day with data needs one row
+    per day only.
     """
-    stamps = raw.where(F.col("datetime").isNotNull()).select("datetime").distinct()
-    w = Window.orderBy("datetime")
-    steps = stamps.select(
-        F.timestamp_diff("SECOND", F.col("datetime"), F.lead("datetime").over(w)).alias("step_seconds")
-    ).where(F.col("step_seconds").isNotNull())
+    stamps = raw.where(F.col("datetime").isNotNull()).select("datetime").distinct().withColumn("_day", F.to_date("datetime"))
+
+    def step(start: Column, end: Column) -> Column:
+        return F.timestamp_diff("SECOND", start, end).alias("step_seconds")
+
+    inside = stamps.select(step(F.col("datetime"), F.lead("datetime").over(Window.partitionBy("_day").orderBy("datetime"))))
+    days = stamps.groupBy("_day").agg(F.min("datetime").alias("_first"), F.max("datetime").alias("_last"))
+    between = days.select(step(F.col("_last"), F.lead("_first").over(Window.orderBy("_day"))))
+    steps = inside.unionAll(between).where(F.col("step_seconds").isNotNull())
     hist = steps.groupBy("step_seconds").agg(F.count(F.lit(1)).alias("occurrences"))
     mode_w = Window.orderBy(F.col("occurrences").desc(), F.col("step_seconds").asc())
     all_w = Window.partitionBy(F.lit(0))
@@ -173,6 +178,43 @@ def grain_check(df: DataFrame, keys: list[str], samples: int = 5) -> DataFrame:
     return out.withColumn("status", F.when(F.col("duplicated_keys") == 0, "PASS").otherwise("FAIL"))
 
 
+def date_verdicts(h: DataFrame, features: DataFrame, tolerance_pct: int = 20) -> DataFrame:
+    """One row per date of the cell-hour table: its volume and the first reason against publishing it.
+
+    ``reason`` is NULL for a good date, else ``NULL_KEY`` (no cell or hour),
+    ``REPEATED_KEY``, ``NEGATIVE_MEASURE`` or ``VOLUME``: the rows differ by more than
+    ``tolerance_pct`` percent from 24 hours of every cell of the whole table.
+    Cells without a feature are counted as a warning and block nothing.
+    """
+    lowest = F.least(*[F.col(m) for m in MEASURES])
+    per_cell = h.groupBy("date", "grid_id").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_distinct("timestamp").alias("_hours"),
+        F.count_if(F.col("timestamp").isNull() | F.col("grid_id").isNull()).alias("_null_keys"),
+        F.count_if(lowest < 0).alias("_negative"),
+    )
+    placed = features.select(F.col("properties.cellId").alias("grid_id"), F.lit(True).alias("_placed")).distinct()
+    per_date = per_cell.join(placed, "grid_id", "left").groupBy("date").agg(
+        F.sum("_rows").alias("cell_hours"),
+        F.sum(F.col("_rows") - F.col("_hours") - F.col("_null_keys")).alias("_repeated"),
+        F.sum("_null_keys").alias("_null_keys"),
+        F.sum("_negative").alias("_negative"),
+        F.count_if(F.col("grid_id").isNotNull() & F.col("_placed").isNull()).alias("unmatched_cells"),
+    )
+    cells = h.agg(F.count_distinct("grid_id").alias("_cells"))
+    expected = F.col("expected_cell_hours")
+    off = F.abs(F.col("cell_hours") - expected) * 100
+    reason = (
+        F.when(F.col("_null_keys") > 0, "NULL_KEY")
+        .when(F.col("_repeated") > 0, "REPEATED_KEY")
+        .when(F.col("_negative") > 0, "NEGATIVE_MEASURE")
+        .when(off > expected * tolerance_pct, "VOLUME")
+    )
+    return per_date.crossJoin(cells).withColumn("expected_cell_hours", F.col("_cells") * 24).select(
+        "date", "cell_hours", "expected_cell_hours", "unmatched_cells", reason.alias("reason")
+    )
+
+
 def rollup_invariants(input_rows: int, h: DataFrame) -> DataFrame:
     """Rollup checks: fewer rows than its ``input_rows`` kept raw rows, at most dates x 24 x cells, no country code."""
     out = h.agg(
@@ -189,6 +231,43 @@ def rollup_invariants(input_rows: int, h: DataFrame) -> DataFrame:
     )
 
 
+def run_rows(raw: DataFrame, polygons: DataFrame, run_id: int) -> DataFrame:
+    """One row per date of ``raw``: what a run read, kept and quarantined, and how far the geometry covers it.
+
+    ``polygons`` holds one row per cell with its ``geometry`` or NULL.  Rows
+    without a time form a row with a NULL date.  Rows are counted per cell-hour
+    first, so a busy cell reaches the later steps as one row per hour.
+    """
+    reason = quarantine_reason()
+    per_hour = raw.groupBy(
+        F.to_date("datetime").alias("date"),
+        reason.alias("_reason"),
+        F.when(reason.isNull(), F.col("CellID")).alias("grid_id"),
+        F.when(reason.isNull(), floor_hour("datetime")).alias("_hour"),
+    ).agg(F.count(F.lit(1)).alias("_n"))
+
+    def rows_with(name: str | None) -> Column:
+        same = F.col("_reason").isNull() if name is None else F.col("_reason") == name
+        return F.coalesce(F.sum(F.when(same, F.col("_n"))), F.lit(0))
+
+    counts = {"kept_rows": None, "null_cell_rows": "NULL_CELL", "null_time_rows": "NULL_TIME", "negative_rows": "NEGATIVE_MEASURE"}
+    per_cell = per_hour.groupBy("date", "grid_id").agg(
+        F.sum("_n").alias("input_rows"),
+        *[rows_with(name).alias(column) for column, name in counts.items()],
+        F.count("_hour").alias("cell_hours"),
+    )
+    covered = polygons.where(F.col("geometry").isNotNull()).select("grid_id", F.lit(True).alias("_covered"))
+    per_date = per_cell.join(covered, "grid_id", "left").groupBy("date").agg(
+        *[F.sum(c).alias(c) for c in ("input_rows", *counts, "cell_hours")],
+        F.count("grid_id").alias("cells"),
+        F.count("_covered").alias("_with_geometry"),
+    )
+    coverage = F.coalesce(F.try_divide(F.col("_with_geometry") * 100.0, F.col("cells")), F.lit(0.0))
+    return per_date.select(
+        F.lit(run_id).cast("int").alias("run_id"), "date", "input_rows", *counts, "cells", "cell_hours", coverage.alias("coverage_pct")
+    )
+
+
 def reconcile_table(expected: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:
     """Row and distinct-key counts of the expected and the stored table, and whether they agree."""
 
@@ -206,12 +285,3 @@ def reconcile_table(expected: DataFrame, stored: DataFrame, keys: list[str]) ->
             & (F.col("expected_keys") == F.col("stored_keys")),
         }
     )
-
-
-def measure_null_counts(raw: DataFrame) -> DataFrame:
-    """NULL (or NaN) fields per raw measure, long form."""
-    agg = raw.agg(*[F.count_if(F.col(c).isNull() | F.isnan(c)).alias(c) for c in RAW_MEASURES])
-    return agg.select(
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("nulls")) for c in RAW_MEASURES]))
-        .alias("r")
-    ).select("r.*")

@@ -14,16 +14,23 @@ import sys
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import MEASURES, as_timestamp
+from gridpulse.functions.columns import MEASURES, as_timestamp, time_key
 from gridpulse.operators import clean, geo, quality
 from gridpulse.operators.rollup import CELL_HOUR_COLUMNS, KPI_COLUMNS, cell_hours
 from gridpulse.plans.common import checkpointed, with_views
 from gridpulse.session import new_work_dir
 from gridpulse.sources import landing
+from gridpulse.sources.files import file_date
 from gridpulse.sources.store import merge_table, table_exists, write_partitioned
 from gridpulse.sources.tables import read_table
 
 
+#: Columns of the run table, in order.
+RUN_COLUMNS = (
+    "run_id", "date", "input_rows", "kept_rows", "null_cell_rows", "null_time_rows", "negative_rows", "cells", "cell_hours", "coverage_pct",
+)
+
+
 class CheckFailed(RuntimeError):
     """A validation stage failed; nothing was written."""
 
@@ -71,6 +78,8 @@ def run_daily_etl(spark: SparkSession, raw: DataFrame, geometry: DataFrame, out:
     Writes ``rejected``, ``enriched`` (partitioned by date, replacing only the
     dates present) and ``analytics`` (no geometry) below ``out``.
     """
+    if strict:
+        clean.require_columns(raw)
     _, rejected = clean.quarantine(raw)
     # Raw, rejected and missing-field counts in one aggregate pass (no shuffle:
     # one partial row per task); the checks and the run summary use them.
@@ -89,8 +98,7 @@ def run_daily_etl(spark: SparkSession, raw: DataFrame, geometry: DataFrame, out:
     inv = quality.rollup_invariants(seen["raw_rows"] - seen["rejected_rows"], h).collect()[0]
     if strict and not (inv["shrinks"] and inv["within_bound"] and inv["no_country_code"]):
         raise CheckFailed(f"rollup invariants failed: {inv.asDict()}")
-    dim = geo.grid_dimension(geometry)
-    coverage = geo.enrichment_coverage(h, dim).collect()[0].asDict()
+    coverage = geo.enrichment_coverage(h, geo.polygon_geometry(geometry)).collect()[0].asDict()
     enriched = geo.enrich_geometry(h, geometry).select(*CELL_HOUR_COLUMNS, "geometry")
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     write_partitioned(enriched, f"{out}/enriched", "date", incremental=True)
@@ -98,6 +106,30 @@ def run_daily_etl(spark: SparkSession, raw: DataFrame, geometry: DataFrame, out:
     return {"out": out, "raw_counts": seen, "invariants": inv.asDict(), "coverage": coverage, "status": "SUCCESS"}
 
 
+def append_run(spark: SparkSession, raw: DataFrame, geometry: DataFrame, table: str, run_id: int) -> None:
+    """Add one ETL run to the run table: its row counts and geometry coverage by date.
+
+    A run is a folder of its own, written once: a later run, or the same one
+    again, cannot change an earlier row.
+    """
+    rows = quality.run_rows(raw, geo.polygon_geometry(geometry), run_id)
+    rows.drop("run_id").coalesce(1).write.mode("errorifexists").parquet(f"{table}/run_id={run_id}")
+
+
+def daily_run_table(spark: SparkSession, root: str, work: str | None = None, date="2026-03-05") -> DataFrame:
+    """Run the ETL on the files dated up to ``date``, then on all others, and return the run table.
+
+    ``work`` keeps each run's outputs and the run table ``etl_runs``.
+    """
+    work = work or new_work_dir(spark, "runs")
+    raw, geometry = read_table(spark, root, "activity_raw"), read_table(spark, root, "grid_features")
+    early = F.coalesce(file_date() <= F.lit(date).cast("date"), F.lit(False))
+    for run_id, delivered in enumerate((raw.where(early), raw.where(~early)), start=1):
+        run_daily_etl(spark, delivered, geometry, f"{work}/run-{run_id}")
+        append_run(spark, delivered, geometry, f"{work}/etl_runs", run_id)
+    return spark.read.parquet(f"{work}/etl_runs").select(*RUN_COLUMNS)
+
+
 def read_cell_table(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> DataFrame:
     """A date-partitioned cell-hour table, columns in table order."""
     return spark.read.parquet(path).select(*CELL_HOUR_COLUMNS, *extra)
@@ -148,15 +180,20 @@ def run_landing_gate(spark: SparkSession, files: DataFrame, lines: DataFrame, lo
     verdicts = landing.judge_files(files, lines, log).checkpoint(eager=True)
     fresh = verdicts.where("newly_routed")
     valid = fresh.where(F.col("status") == "VALID").select("file_name")
-    invalid = fresh.where(F.col("status") == "INVALID").select("file_name")
+    invalid = fresh.where(F.col("status") == "INVALID")
     rows = landing.parse_raw_rows(lines, valid)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(f"{zones}/raw")
-    bad = lines.join(invalid, "file_name", "left_semi")
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(f"{zones}/rejected")
+    _reject(lines, invalid, f"{zones}/rejected")
     landing.log_rows(verdicts, run_ts or dt.datetime.now()).write.mode("append").parquet(log_path)
     return verdicts
 
 
+def _reject(lines: DataFrame, names: DataFrame, zone: str) -> None:
+    """Write whole files to the rejected zone, one partition a file; an empty file leaves a row as well."""
+    files = landing.whole_files(lines, names)
+    files.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_name").parquet(zone)
+
+
 def _work_log(spark: SparkSession, root: str, work: str) -> str:
     path = f"{work}/ingestion_log"
     if not table_exists(spark, path):
@@ -173,6 +210,38 @@ def landing_gate(spark: SparkSession, root: str, work: str | None = None) -> Dat
     )
 
 
+def landing_totals(spark: SparkSession, root: str) -> DataFrame:
+    """How many daily files the gate detects, accepts and rejects, and how many the ETL still has to load."""
+    lines, log = read_table(spark, root, "landing_lines"), read_table(spark, root, "ingestion_log")
+    return landing.audit_totals(landing.judge_files(read_table(spark, root, "landing_files"), lines, log))
+
+
+def landing_volume_gate(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Judge the landing folder's files by volume, time and cell; ``work`` keeps rejected files and the log."""
+    work = work or new_work_dir(spark, "volume-gate")
+    lines = read_table(spark, root, "landing_lines")
+    largest = read_table(spark, root, "grid_features").agg(F.max("properties.cellId")).first()[0] or 0
+    last_cell = -(-largest // geo.LATTICE_WIDTH) * geo.LATTICE_WIDTH  # the end of the largest cell's lattice row
+    verdicts = checkpointed(spark, landing.judge_volumes(
+        read_table(spark, root, "landing_files"), lines, read_table(spark, root, "ingestion_log"), last_cell
+    ))
+    _reject(lines, verdicts.where(~F.col("accepted")), f"{work}/rejected")
+    logged = verdicts.withColumn("status", F.when(F.col("accepted"), "VALID").otherwise("INVALID"))
+    landing.log_rows(logged, dt.datetime.now()).write.mode("append").parquet(f"{work}/volume_log")
+    return verdicts
+
+
+def redelivery_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Record by record, how files delivered again differ from their accepted version."""
+    lines = read_table(spark, root, "landing_lines")
+    verdicts = landing.judge_files(read_table(spark, root, "landing_files"), lines, read_table(spark, root, "ingestion_log"))
+    again = checkpointed(spark, verdicts.where((F.col("status") == "VALID") & ~F.col("newly_routed")).select("file_name"))
+    # One row per file in the landing folder; as literals the names reach the scan of the raw table.
+    names = [r["file_name"] for r in again.collect()]
+    accepted = read_table(spark, root, "activity_raw").where(F.col("source_file").isin(names))
+    return landing.redelivery_diff(landing.parse_raw_rows(lines, again), accepted)
+
+
 def infer_csv_schema(spark: SparkSession, root: str) -> DataFrame:
     """Inferred against declared column types of every landing CSV file."""
     return landing.infer_csv_schema(read_table(spark, root, "landing_files"), read_table(spark, root, "landing_lines"))
@@ -242,7 +311,7 @@ def dim_time(h: DataFrame) -> DataFrame:
     """One row per observed hour: yyyyMMddHH key and calendar parts."""
     ts = h.select("timestamp").distinct()
     return ts.select(
-        F.date_format("timestamp", "yyyyMMddHH").alias("time_key"),
+        time_key("timestamp").alias("time_key"),
         "timestamp",
         F.to_date("timestamp").alias("date"),
         F.hour("timestamp").alias("hour"),
@@ -253,20 +322,24 @@ def dim_time(h: DataFrame) -> DataFrame:
 
 
 def fact_activity(h: DataFrame) -> DataFrame:
-    return h.select("grid_id", F.date_format("timestamp", "yyyyMMddHH").alias("time_key"), *MEASURES, *KPI_COLUMNS)
+    """Fact rows with the date that partitions the stored fact, so a load of new days rewrites only those."""
+    return h.select("grid_id", time_key("timestamp").alias("time_key"), *MEASURES, *KPI_COLUMNS, F.col("date").alias("fact_date"))
 
 
-def run_warehouse_load(spark: SparkSession, h: DataFrame, dim: DataFrame, wh: str) -> dict:
-    """Load dim_grid (only when empty), dim_time (new keys only) and the fact (upsert by key)."""
+def load_dimensions(spark: SparkSession, h: DataFrame, dim: DataFrame, wh: str) -> DataFrame:
+    """Load dim_grid (only when empty) and dim_time (new keys only); returns the cells that facts may name."""
     merge_table(spark, dim, f"{wh}/dim_grid", ["grid_id"], mode="once")
     merge_table(spark, dim_time(h), f"{wh}/dim_time", ["time_key"], mode="ignore")
-    grids = spark.read.parquet(f"{wh}/dim_grid").select("grid_id")
+    return spark.read.parquet(f"{wh}/dim_grid").select("grid_id")
+
+
+def run_warehouse_load(spark: SparkSession, h: DataFrame, dim: DataFrame, wh: str) -> dict:
+    """Load the dimensions, then the fact (upsert by key); facts without a cell are counted and left out."""
+    grids = load_dimensions(spark, h, dim, wh)
     facts = fact_activity(h)
     loadable = facts.join(grids, "grid_id", "left_semi")
     left_out = facts.join(grids, "grid_id", "left_anti").count()
-    # The fact is partitioned by date, so a load of new days rewrites only those days.
-    dated = loadable.withColumn("fact_date", F.to_date(F.substring("time_key", 1, 8), "yyyyMMdd"))
-    merge_table(spark, dated, f"{wh}/fact_network_activity", ["grid_id", "time_key"], mode="upsert", partition_by="fact_date")
+    merge_table(spark, loadable, f"{wh}/fact_network_activity", ["grid_id", "time_key"], mode="upsert", partition_by="fact_date")
     # Earlier loads may have stored other keys; this load answers for its own.
     keys = ["grid_id", "time_key"]
     stored = spark.read.parquet(f"{wh}/fact_network_activity").join(loadable.select(*keys), keys, "left_semi")
@@ -394,6 +467,27 @@ STAR_VIEW_SQL = with_views(
 FROM h JOIN dim d USING (grid_id)"""
 )
 
+_NEGATIVE = "(coalesce(smsin < 0, false) OR coalesce(smsout < 0, false) OR coalesce(callin < 0, false) OR coalesce(callout < 0, false) OR coalesce(internet < 0, false))"
+
+DAILY_RUN_TABLE_SQL = with_views(
+    rf""", g AS (
+  SELECT properties.cellId AS cell, arg_min(geometry, id) AS geometry FROM grid_features WHERE properties.cellId IS NOT NULL GROUP BY 1
+), r AS (
+  SELECT CASE WHEN coalesce(try_cast(regexp_extract(source_file, '(\d{{4}}-\d{{2}}-\d{{2}})\.csv$', 1) AS DATE) <= DATE '2026-03-05', false)
+              THEN 1 ELSE 2 END AS run_id, CAST(datetime AS DATE) AS date,
+         CASE WHEN CellID IS NULL THEN 'C' WHEN datetime IS NULL THEN 'T' WHEN {_NEGATIVE} THEN 'N' ELSE 'K' END AS kind,
+         CellID, date_trunc('hour', datetime) AS hr
+  FROM activity_raw
+)
+SELECT run_id, date, count(*) AS input_rows, count(*) FILTER (WHERE kind = 'K') AS kept_rows,
+       count(*) FILTER (WHERE kind = 'C') AS null_cell_rows, count(*) FILTER (WHERE kind = 'T') AS null_time_rows,
+       count(*) FILTER (WHERE kind = 'N') AS negative_rows, count(DISTINCT CellID) FILTER (WHERE kind = 'K') AS cells,
+       count(DISTINCT (CellID, hr)) FILTER (WHERE kind = 'K') AS cell_hours,
+       coalesce(100.0 * count(DISTINCT CellID) FILTER (WHERE kind = 'K' AND CellID IN (SELECT cell FROM g WHERE geometry.type = 'Polygon'))
+         / nullif(count(DISTINCT CellID) FILTER (WHERE kind = 'K'), 0), 0.0) AS coverage_pct
+FROM r GROUP BY 1, 2"""
+)
+
 
 if __name__ == "__main__":
     sys.exit(main())

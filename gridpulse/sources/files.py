@@ -7,7 +7,7 @@ start from either.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +44,11 @@ COLLECTION_SCHEMA = T.StructType(
 )
 
 
+def file_date() -> Column:
+    """Date in a daily file name (``...-yyyy-MM-dd.csv``), NULL for any other name."""
+    return F.regexp_extract("source_file", r"(\d{4}-\d{2}-\d{2})\.csv$", 1).try_cast("date")
+
+
 def _matching_files(spark: SparkSession, path: str, glob: str) -> list[str]:
     fs, p = filesystem_path(spark, f"{path.rstrip('/')}/{glob}")
     found = fs.globStatus(p)

@@ -65,6 +65,59 @@ def write_partitioned(df: DataFrame, path: str, partition_by: str | None = "date
     writer.option("partitionOverwriteMode", mode).parquet(path)
 
 
+def replace_partitions(spark: SparkSession, rows: DataFrame, path: str, partition_by: str, values: list) -> None:
+    """Make ``rows`` the whole content of the named partitions of the table at ``path``.
+
+    Unlike a keyed merge this also removes: a stored row that ``rows`` no longer
+    has disappears, and a value without rows leaves an empty partition.  Rows
+    of other values are ignored, and the other partitions stay as they are.
+    ``values`` are few (dates).  Running the same replacement again changes
+    nothing, so a stopped run is mended by a rerun.
+    """
+    wanted = sorted(set(values))
+    if not wanted:
+        return
+    mine = rows.where(F.col(partition_by).isin(wanted))
+    present = {r[0] for r in mine.select(partition_by).distinct().collect()}
+    if present:
+        write_partitioned(mine, path, partition_by, incremental=True)
+    for value in wanted:
+        if value not in present and path_exists(spark, f"{path}/{partition_by}={value}"):
+            # Dynamic overwrite leaves partitions without new rows alone, so these are overwritten by name.
+            rows.drop(partition_by).limit(0).write.mode("overwrite").parquet(f"{path}/{partition_by}={value}")
+
+
+def write_release(df: DataFrame, path: str) -> int:
+    """Store a small table as the next release below ``path``; returns its number.
+
+    Earlier releases stay.  Spark puts the ``_SUCCESS`` marker last, and
+    :func:`read_release` takes the newest release that has one, so readers move
+    from the old table to the new one in a single step.  Two writers cannot
+    make the same release: the second one fails because its folder exists.
+    """
+    number = (latest_release(df.sparkSession, path) or 0) + 1
+    df.coalesce(1).write.mode("errorifexists").parquet(f"{path}/release-{number:06d}")
+    return number
+
+
+def latest_release(spark: SparkSession, path: str) -> int | None:
+    """Number of the newest complete release below ``path``, or None."""
+    if not path_exists(spark, path):
+        return None
+    fs, p = filesystem_path(spark, path)
+    found = [s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().startswith("release-")]
+    done = [int(name.removeprefix("release-")) for name in found if path_exists(spark, f"{path}/{name}/_SUCCESS")]
+    return max(done, default=None)
+
+
+def read_release(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete release below ``path``."""
+    number = latest_release(spark, path)
+    if number is None:
+        raise FileNotFoundError(f"no release below {path}")
+    return spark.read.parquet(f"{path}/release-{number:06d}")
+
+
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` whose key is not in ``other``; NULL key parts match each other (``<=>``)."""
     right = other.select(*[F.col(k).alias(f"_key_{k}") for k in keys]).distinct()
@@ -86,7 +139,8 @@ def merge_table(
     stored row wins, only new keys are added.  ``replace``: full refresh.
     ``once``: load only into an empty table.  With ``partition_by`` (a
     low-cardinality column such as a date), only the partitions that ``new``
-    touches are read and rewritten.  Returns what was written.
+    touches are read and rewritten.  ``new`` is computed once: where its
+    dates, keys and rows are all needed, it is staged first.  Returns what was written.
     """
     if mode not in MERGE_MODES:
         raise ValueError(f"unknown merge mode {mode!r}; use one of {MERGE_MODES}")
@@ -108,9 +162,12 @@ def merge_table(
         writer.parquet(path)
         return {"mode": mode, "written": "new keys"}
     # upsert: keep stored rows whose key is not in the new batch, add the batch.
+    if partition_by and partition_by not in old.columns:
+        raise ValueError(f"the table at {path} is not partitioned by {partition_by}")
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    new.write.parquet(f"{staging}/new")
+    new = spark.read.schema(new.schema).parquet(f"{staging}/new")
     if partition_by:
-        if partition_by not in old.columns:
-            raise ValueError(f"the table at {path} is not partitioned by {partition_by}")
         # The partition values a batch touches are few (the dates it covers);
         # as literals they prune the stored table to those partitions.
         touched = [r[0] for r in new.select(partition_by).distinct().collect()]
@@ -120,9 +177,8 @@ def merge_table(
         old = old.where(keep)
     kept = without_keys_of(old, new, keys)
     merged = kept.unionByName(new.select(*old.columns))
-    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+    merged.write.parquet(f"{staging}/merged")
+    staged = spark.read.parquet(f"{staging}/merged")
     write_partitioned(staged.select(*old.columns), path, partition_by, incremental=bool(partition_by))
     remove_own_folder(spark, staging)
     return {"mode": mode, "written": "touched partitions" if partition_by else "all"}
@@ -140,8 +196,9 @@ def export_csv(df: DataFrame, path: str) -> str:
     df.write.csv(f"{staging}/rows")
     spark.createDataFrame([tuple(df.columns)], ", ".join(f"c{i} string" for i in range(len(df.columns)))).coalesce(1).write.csv(f"{staging}/header")
     fs, target = filesystem_path(spark, f"{path.rstrip('/')}/part-00000.csv")
+    joined = filesystem_path(spark, f"{staging}/joined.csv")[1]
     copy, conf = spark.sparkContext._jvm.org.apache.hadoop.io.IOUtils.copyBytes, spark.sparkContext._jsc.hadoopConfiguration()
-    out = fs.create(target, True)
+    out = fs.create(joined, True)
     for part in ("header", "rows"):
         listed = fs.listStatus(filesystem_path(spark, f"{staging}/{part}")[1])
         for file in sorted((f.getPath() for f in listed if f.getPath().getName().startswith("part-")), key=lambda f: f.getName()):
@@ -149,14 +206,11 @@ def export_csv(df: DataFrame, path: str) -> str:
             copy(source, out, conf, False)
             source.close()
     out.close()
+    # The file takes its name only when it is complete, so a stopped export leaves no half of it.
+    fs.mkdirs(target.getParent())
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    overwrite[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileContext.getFileContext(target.toUri(), conf).rename(joined, target, overwrite)
     remove_own_folder(spark, staging)
     return target.toString()
-
-
-def read_exported_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    return spark.read.option("header", True).schema(schema).csv(path)
-
-
-def keyed_unique(df: DataFrame, keys: list[str]) -> bool:
-    """True when no key repeats (an action)."""
-    return df.groupBy(*keys).count().where(F.col("count") > 1).limit(1).count() == 0

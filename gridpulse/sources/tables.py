@@ -19,11 +19,3 @@ TABLES = (
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read ``<root>/<name>.parquet``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
-
-
-def raw_activity(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "activity_raw")
-
-
-def grid_features(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "grid_features")

@@ -12,6 +12,7 @@ CASES = [
     (etl.daily_etl, etl.DAILY_ETL_SQL, ["grid_id", "timestamp"]),
     (etl.warehouse_load, etl.WAREHOUSE_LOAD_SQL, ["grid_id", "time_key"]),
     (etl.star_view, etl.STAR_VIEW_SQL, ["grid_id", "time_key"]),
+    (etl.daily_run_table, etl.DAILY_RUN_TABLE_SQL, ["run_id", "date"]),
 ]
 
 
@@ -43,6 +44,16 @@ def test_etl_writes_nothing_when_grain_check_fails(spark, sf0001, scratch):
     assert not path_exists(spark, f"{scratch}/out")
 
 
+def test_a_recorded_run_cannot_be_changed(spark, sf0001, scratch):
+    raw = spark.read.parquet(f"{sf0001}/activity_raw.parquet")
+    geometry = spark.read.parquet(f"{sf0001}/grid_features.parquet")
+    etl.append_run(spark, raw, geometry, f"{scratch}/runs", 1)
+    recorded = spark.read.parquet(f"{scratch}/runs").agg({"input_rows": "sum"}).first()[0]
+    assert recorded == raw.count()
+    with pytest.raises(Exception, match="(?i)exist"):
+        etl.append_run(spark, raw.limit(1), geometry, f"{scratch}/runs", 1)
+
+
 def test_etl_main_exit_codes(spark, sf0001, scratch):
     assert etl.main([sf0001, f"{scratch}/cli"]) == 0
     assert etl.main([f"{scratch}/no-such-folder", f"{scratch}/cli2"]) == 1
