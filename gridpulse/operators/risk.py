@@ -12,16 +12,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import floor_hour, logistic, risk_band_probability, risk_band_score
+from gridpulse.functions.columns import floor_hour, logistic, risk_band_probability, risk_band_score, time_key
 from gridpulse.operators.features import (
     ROLLING6_FEATURES,
     SNAPSHOT_FEATURES,
     rolling_features_6,
     rolling_features_24,
+    trailing_snapshot,
 )
 from gridpulse.operators.joins import bounded_broadcast
 from gridpulse.operators.quantiles import exact_percentiles
 
+
 def training_rows(h: DataFrame, min_row: int = 12) -> DataFrame:
     """Rolling 6-row features with the next row's total as target; complete rows only."""
     feats = rolling_features_6(h)
@@ -32,13 +34,16 @@ def training_rows(h: DataFrame, min_row: int = 12) -> DataFrame:
     )
 
 
-def training_rows_v1(h: DataFrame) -> DataFrame:
-    """Rolling 24-row features of rows that have a next row; complete rows only."""
-    feats = rolling_features_24(h, with_next=True)
-    complete = feats.where(F.col("next_total_activity").isNotNull()).dropna(subset=list(SNAPSHOT_FEATURES))
-    return complete.select(
-        "grid_id", "timestamp", F.to_date("timestamp").alias("date"), *SNAPSHOT_FEATURES, "next_total_activity"
-    )
+def split_rows_v1(h: DataFrame) -> DataFrame:
+    """Complete rolling 24-row features with the next row's total as target, split by date.
+
+    The dates are counted over all cell-hours before incomplete rows go: growth
+    needs 48 rows, so the first dates may lose all their rows, and counting
+    afterwards would push the training days into the test day.
+    """
+    feats = rolling_features_24(h, with_next=True).withColumn("date", F.to_date("timestamp"))
+    complete = chronological_split(feats).dropna(subset=[*SNAPSHOT_FEATURES, "next_total_activity"])
+    return complete.select("grid_id", "timestamp", "date", "split", *SNAPSHOT_FEATURES, "next_total_activity")
 
 
 def chronological_split(rows: DataFrame, train_days: int = 6, test_days: int = 1) -> DataFrame:
@@ -195,6 +200,35 @@ def require_version(registry: DataFrame, version: str) -> DataFrame:
     return row
 
 
+def with_new_model(registry: DataFrame, model: DataFrame) -> DataFrame:
+    """The registry with ``model`` (one row) added as its only active version.
+
+    The version that was active becomes retired; nothing else changes.
+    """
+    version = model.first()["model_version"]
+    check_new_version(registry, version)
+    retired = F.when(F.col("status") == "active", "retired").otherwise(F.col("status"))
+    return registry.withColumn("status", retired).unionByName(
+        model.select(*[F.col(f.name).cast(f.dataType) for f in registry.schema.fields])
+    )
+
+
+def check_new_version(registry: DataFrame, version: str) -> None:
+    """Raise when the registry already has ``version``, usable or not (exact match)."""
+    if registry.where(F.col("model_version") == version).limit(1).count() > 0:
+        raise ValueError(f"model version {version!r} is already in the registry")
+
+
+def model_terms(registry: DataFrame) -> DataFrame:
+    """One row per usable version and term: each feature's coefficient, then the intercept."""
+    paired = F.arrays_zip(F.col("features").alias("term"), F.col("coefficients").alias("coefficient"))
+    last = F.struct(F.lit("intercept").alias("term"), F.col("intercept").alias("coefficient"))
+    terms = usable_models(registry).withColumn("_t", F.explode(F.concat(paired, F.array(last))))
+    return terms.select(
+        "model_version", "_t.term", "_t.coefficient", "feature_family", "label_threshold", "threshold_percentile", "status"
+    )
+
+
 def active_model(registry: DataFrame) -> DataFrame:
     """The single active, usable model (checked: exactly one row)."""
     active = usable_models(registry).where(F.col("status") == "active")
@@ -211,30 +245,76 @@ def linear_by_name(features_col: Column, coefs_col: Column, intercept: Column, v
     return intercept + F.aggregate(pairs, F.lit(0.0), lambda acc, p: acc + p["c"] * F.element_at(lookup, p["f"]))
 
 
-def linear_by_position(coefs_col: Column, intercept: Column, values: list[Column]) -> Column:
-    """intercept + sum of the i-th coefficient x the i-th value."""
-    arr = F.array(*[v.cast("double") for v in values])
-    terms = F.zip_with(coefs_col, arr, lambda c, v: c * v)
-    return intercept + F.aggregate(terms, F.lit(0.0), lambda acc, x: acc + x)
+def score_with_model(rows: DataFrame, model: DataFrame, time: str = "timestamp") -> DataFrame:
+    """0-100 next-hour risk and its level for rolling feature rows; ``model`` is one registry row."""
+    model = model.select(
+        F.col("model_version"), F.col("features").alias("_feats"), F.col("coefficients").alias("_coefs"),
+        F.col("intercept").alias("_b"),
+    )
+    joined = rows.crossJoin(F.broadcast(model))
+    z = linear_by_name(F.col("_feats"), F.col("_coefs"), F.col("_b"), {c: F.col(c) for c in ROLLING6_FEATURES})
+    scored = joined.withColumn("risk_score", F.lit(100.0) * logistic(z))
+    return scored.select("grid_id", time, "risk_score", risk_band_score(F.col("risk_score")).alias("risk_level"), "model_version")
 
 
 def score_risk_batch(rows: DataFrame, registry: DataFrame) -> DataFrame:
     """0-100 next-hour risk of complete rolling feature rows with the active model."""
-    model = active_model(registry).select(
-        F.col("model_version"), F.col("features").alias("_feats"), F.col("coefficients").alias("_coefs"),
-        F.col("intercept").alias("_b"),
-    )
     complete = rows.dropna(subset=list(ROLLING6_FEATURES))
-    joined = complete.crossJoin(F.broadcast(model))
-    z = linear_by_name(F.col("_feats"), F.col("_coefs"), F.col("_b"), {c: F.col(c) for c in ROLLING6_FEATURES})
-    score = F.lit(100.0) * logistic(z)
-    out = joined.select(
-        "grid_id",
-        F.date_format("feature_timestamp", "yyyyMMddHH").cast("bigint").alias("feature_timestamp"),
-        score.alias("risk_score"),
-        "model_version",
+    scored = score_with_model(complete, active_model(registry), "feature_timestamp")
+    return scored.withColumn("feature_timestamp", time_key("feature_timestamp").cast("bigint"))
+
+
+def model_backtest(h: DataFrame, registry: DataFrame, high: float = 50.0) -> DataFrame:
+    """Confusion counts of every servable model with a label threshold over the stored history.
+
+    Both feature families are computed once and joined by cell and hour.  The
+    models are a handful of rows, so each cell-hour meets them in place and all
+    versions are scored and counted in one pass without a further shuffle of
+    the rows.  A model of an unknown family has no features here and no rows.
+    """
+    hours = rolling_features_6(h).where((F.col("row_number") >= 12) & F.col("next_total_activity").isNotNull())
+    six = F.create_map(*[x for c in ROLLING6_FEATURES for x in (F.lit(c), F.col(c).cast("double"))])
+    snap = F.create_map(*[x for c in SNAPSHOT_FEATURES for x in (F.lit(c), F.col(c).cast("double"))])
+    rolling = hours.select("grid_id", "timestamp", "next_total_activity", six.alias("rolling_6"))
+    trailing = trailing_snapshot(h).select("grid_id", "timestamp", snap.alias("snapshot_24"))
+    rows = rolling.join(trailing, ["grid_id", "timestamp"])
+
+    models = bounded_broadcast(
+        usable_models(registry)
+        .where(F.col("label_threshold").isNotNull())
+        .select("model_version", "feature_family", "features", "coefficients", "intercept", "label_threshold")
+    )
+    family = F.when(F.col("feature_family") == "rolling_6", F.col("rolling_6")).when(
+        F.col("feature_family") == "snapshot_24", F.col("snapshot_24")
+    )
+    values = F.transform("features", lambda name: F.try_element_at(family, name))
+    terms = F.zip_with("coefficients", values, lambda c, v: c * v)
+    # A missing feature makes the whole sum NULL, and with it the score.
+    z = F.col("intercept") + F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)
+    predicted, actual = F.lit(100.0) * logistic(z) >= high, F.col("next_total_activity") > F.col("label_threshold")
+    scored = rows.crossJoin(models).select("model_version", predicted.alias("p"), actual.alias("y"))
+    counted = scored.where(F.col("p").isNotNull()).groupBy("model_version").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("p") & F.col("y")).alias("true_positives"),
+        F.count_if(F.col("p") & ~F.col("y")).alias("false_positives"),
+        F.count_if(~F.col("p") & F.col("y")).alias("false_negatives"),
+        F.count_if(~F.col("p") & ~F.col("y")).alias("true_negatives"),
+    )
+    # A model without any complete row still answers, with zeros.
+    every = models.select("model_version").join(counted, "model_version", "left").fillna(0)
+
+    def share(part: Column, whole: Column) -> Column:
+        return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+
+    tp, fp, fn, tn = (F.col(f"{kind}_{what}s") for kind, what in (
+        ("true", "positive"), ("false", "positive"), ("false", "negative"), ("true", "negative")))
+    return every.select(
+        "model_version", "rows", "true_positives", "false_positives", "false_negatives", "true_negatives",
+        share(tp + tn, F.col("rows")).alias("accuracy"),
+        share(tp, tp + fp).alias("precision"),
+        share(tp, tp + fn).alias("recall"),
+        share(tp + fn, F.col("rows")).alias("base_rate"),
     )
-    return out.select("grid_id", "feature_timestamp", "risk_score", risk_band_score(F.col("risk_score")).alias("risk_level"), "model_version")
 
 
 def risk_level_counts(risk: DataFrame) -> DataFrame:

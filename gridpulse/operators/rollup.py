@@ -62,8 +62,7 @@ def grid_hour_rollup(curated: DataFrame) -> DataFrame:
     summed = curated.groupBy(F.col("grid_id"), floor_hour("timestamp").alias("timestamp")).agg(
         *[F.sum(m).alias(m) for m in MEASURES]
     )
-    out = activity_kpis(summed).withColumns({"date": F.to_date("timestamp"), "hour": F.hour("timestamp")})
-    return out.select(*CELL_HOUR_COLUMNS)
+    return time_features(activity_kpis(summed)).select(*CELL_HOUR_COLUMNS)
 
 
 def cell_hours(raw: DataFrame) -> DataFrame:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from gridpulse.functions.columns import as_timestamp
 from gridpulse.operators import alerts, anomaly, features, risk
 from gridpulse.plans.common import cell_hour_table, checkpointed, dimension, materialized_cell_hours, with_views
 from gridpulse.plans.features import ROLLING6_SQL, _SNAPSHOT_SQL
 from gridpulse.session import new_work_dir
-from gridpulse.sources.store import merge_table
+from gridpulse.sources.store import latest_release, merge_table, read_release, write_release
 from gridpulse.sources.tables import read_table
 
 RISK_KEYS = ["grid_id", "feature_timestamp"]
@@ -68,9 +71,10 @@ def risk_attention_report(spark: SparkSession, root: str, k: int = 20) -> DataFr
     return risk.risk_attention_report(risk_scores(spark, root), k=k)
 
 
-def model_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Models that can serve predictions."""
-    return risk.model_catalog(registry(spark, root))
+def model_catalog(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
+    """Models that can serve predictions, or the one named ``version`` (``KeyError`` when there is none)."""
+    models = registry(spark, root)
+    return risk.model_catalog(models if version is None else risk.require_version(models, version))
 
 
 def predict_risk_for(spark: SparkSession, root: str, requests: DataFrame, h: DataFrame | None = None) -> DataFrame:
@@ -103,8 +107,14 @@ def grid_only_requests(h: DataFrame) -> DataFrame:
     )
 
 
-def _train(spark: SparkSession, rows: DataFrame, feats, q: float, version: str, family: str, out: str) -> DataFrame:
-    split = risk.chronological_split(rows)
+def train_model(spark: SparkSession, split: DataFrame, feats, q: float, version: str, family: str, out: str) -> Row:
+    """Fit, evaluate and save one model; returns its registry row.
+
+    ``split`` holds complete rows marked train or test.  Below ``out`` are
+    stored: the fitted ``model``, its ``metadata``, the ``evaluation`` on the
+    test date (confusion matrix, accuracy, precision, recall) and the
+    ``coefficients`` ranked by magnitude.
+    """
     risk.check_no_overlap(split)
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
@@ -115,13 +125,12 @@ def _train(spark: SparkSession, rows: DataFrame, feats, q: float, version: str,
     coefs = risk.coefficient_table(spark, model, feats)
     metrics = risk.evaluate_classifier(risk.predict_with(model, test_l))
     model.write().overwrite().save(f"{out}/model")
-    thr = threshold.collect()[0]["threshold"]
     meta = {
         "model_version": version,
         "model_type": "logistic_regression",
         "feature_family": family,
         "features": list(feats),
-        "label_threshold": thr,
+        "label_threshold": threshold.collect()[0]["threshold"],
         "threshold_percentile": int(round(q * 100)),
     }
     spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode("overwrite").text(
@@ -130,22 +139,73 @@ def _train(spark: SparkSession, rows: DataFrame, feats, q: float, version: str,
     metrics.write.mode("overwrite").parquet(f"{out}/evaluation")
     risk.ranked_coefficients(coefs).write.mode("overwrite").parquet(f"{out}/coefficients")
     train_l.unpersist()
-    return coefs
+    fitted = model.stages[-1]
+    weights = {"coefficients": [float(c) for c in fitted.coefficients.toArray()], "intercept": float(fitted.intercept)}
+    return Row(**meta, **weights, trained_at=dt.datetime.now(), status="active")
+
+
+def fitted_terms(spark: SparkSession, model: Row) -> DataFrame:
+    """One row per term of a trained model: the features in order, then the intercept."""
+    terms = [*zip(model["features"], model["coefficients"]), ("intercept", model["intercept"])]
+    return spark.createDataFrame(terms, "term string, coefficient double")
+
+
+def _train_rolling_6(spark: SparkSession, h: DataFrame, version: str, out: str) -> Row:
+    # The split, the threshold, the fit and the evaluation all read these rows.
+    rows = checkpointed(spark, risk.training_rows(h))
+    return train_model(spark, risk.chronological_split(rows), features.ROLLING6_FEATURES, 0.95, version, "rolling_6", out)
 
 
 def risk_model_training(spark: SparkSession, root: str, out: str | None = None, version: str = "lr_v2") -> DataFrame:
     """Train the 6-row rolling model on the first six dates, evaluate on the seventh and save it."""
     out = out or new_work_dir(spark, "train-v2")
-    # The split, the threshold, the fit and the evaluation all read these rows.
-    rows = checkpointed(spark, risk.training_rows(cell_hour_table(spark, root)))
-    return _train(spark, rows, features.ROLLING6_FEATURES, 0.95, version, "rolling_6", out)
+    return fitted_terms(spark, _train_rolling_6(spark, cell_hour_table(spark, root), version, out))
 
 
 def risk_training_v1(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Train the first-generation model on 24-row features with a 90th-percentile label."""
     out = out or new_work_dir(spark, "train-v1")
-    rows = checkpointed(spark, risk.training_rows_v1(cell_hour_table(spark, root)))
-    return _train(spark, rows, features.SNAPSHOT_FEATURES, 0.90, "lr_v1", "snapshot_24", out)
+    split = checkpointed(spark, risk.split_rows_v1(cell_hour_table(spark, root)))
+    return fitted_terms(spark, train_model(spark, split, features.SNAPSHOT_FEATURES, 0.90, "lr_v1", "snapshot_24", out))
+
+
+def run_model_release(spark: SparkSession, h: DataFrame, registry_path: str, work: str, version: str) -> dict:
+    """Train a model on ``h``, make it the active version of the stored registry and score with it.
+
+    The registry below ``registry_path`` is a series of releases.  The new one
+    is written only after training and evaluation have succeeded, and takes
+    effect in one step, so readers always find exactly one active model.
+    Scoring reads the model back from the registry.
+    """
+    risk.check_new_version(read_release(spark, registry_path), version)
+    model = _train_rolling_6(spark, h, version, f"{work}/training-{version}")
+    before = read_release(spark, registry_path)
+    columns = [f for f in before.schema.fields if f.name != "trained_at"]
+    row = spark.createDataFrame([tuple(model[f.name] for f in columns)], StructType(columns))
+    row = row.withColumn("trained_at", as_timestamp(model["trained_at"]))
+    release = write_release(risk.with_new_model(before, row), registry_path)
+    scored = run_risk_batch_scoring(spark, h, read_release(spark, registry_path), f"{work}/network_risk_scores")
+    evaluation = spark.read.parquet(f"{work}/training-{version}/evaluation").first().asDict()
+    return {"release": release, "evaluation": evaluation, "levels": scored["levels"]}
+
+
+def model_release(spark: SparkSession, root: str, version: str = "lr_v4", work: str | None = None) -> DataFrame:
+    """Train the second-generation model, release it as the active version and list every version's terms.
+
+    ``work`` keeps the registry's releases, the evaluation and the risk scores;
+    its first release is the registry under ``root``.
+    """
+    work = work or new_work_dir(spark, "release")
+    path = f"{work}/model_registry"
+    if latest_release(spark, path) is None:
+        write_release(registry(spark, root), path)
+    run_model_release(spark, materialized_cell_hours(spark, root), path, work, version)
+    return risk.model_terms(read_release(spark, path))
+
+
+def model_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well every servable model would have foretold high next-hour activity over the stored history."""
+    return risk.model_backtest(materialized_cell_hours(spark, root), registry(spark, root))
 
 
 def approx_label_threshold(spark: SparkSession, root: str) -> DataFrame:
@@ -291,3 +351,44 @@ SELECT request_id, grid_id, CASE WHEN error IS NULL THEN version END AS model_ve
             || '; ' || coalesce('latest anomaly: ' || ld.direction, 'no anomaly score on record') END AS note
 FROM scored LEFT JOIN latest_dir ld USING (grid_id)"""
 )
+
+# Snapshot features of every cell-hour from a frame that ends with it (halves by position in the frame).
+MODEL_BACKTEST_SQL = with_views(
+    ROLLING6_SQL
+    + """, f24 AS (
+  SELECT grid_id, timestamp, list(total_activity) OVER f AS v, sum(internet_activity) OVER f AS net
+  FROM h WINDOW f AS (PARTITION BY grid_id ORDER BY timestamp ROWS BETWEEN 23 PRECEDING AND CURRENT ROW)
+), s24 AS (
+  SELECT grid_id, timestamp, len(v) AS n, list_avg(v) AS m, list_avg(v[:len(v) // 2]) AS early, list_avg(v[len(v) // 2 + 1:]) AS late,
+         len(list_filter(v, lambda x: x > 0)) AS active, list_max(v) AS mx, list_stddev_pop(v) AS sd, list_sum(v) AS total, net
+  FROM f24
+), rows AS (
+  SELECT r.*, {'avg_activity': m, 'activity_growth': CASE WHEN n = 1 THEN 0 ELSE (late - early) / (early + 1e-5) END,
+               'active_hours': active, 'peak_ratio': mx / (m + 1e-5), 'variability': sd / (m + 1e-5),
+               'internet_share': CASE WHEN total = 0 THEN 0 ELSE net / (total + 1e-5) END} AS s
+  FROM rolling6 r JOIN s24 USING (grid_id, timestamp) WHERE row_number >= 12 AND next_total_activity IS NOT NULL
+), models AS (
+  SELECT * FROM model_registry WHERE coefficients IS NOT NULL AND intercept IS NOT NULL AND len(coefficients) = len(features)
+    AND label_threshold IS NOT NULL
+), x AS (
+  SELECT m.model_version, m.label_threshold, next_total_activity, m.coefficients AS c, m.intercept,
+         list_transform(m.features, lambda f: CASE WHEN m.feature_family = 'rolling_6' THEN
+           CASE f WHEN 'avg_activity' THEN r.avg_activity WHEN 'activity_growth' THEN r.activity_growth WHEN 'active_hours' THEN r.active_hours
+                  WHEN 'peak_ratio' THEN r.peak_ratio WHEN 'variability' THEN r.variability WHEN 'internet_share_avg' THEN r.internet_share_avg END
+           ELSE CASE f WHEN 'avg_activity' THEN s.avg_activity WHEN 'activity_growth' THEN s.activity_growth
+                  WHEN 'active_hours' THEN s.active_hours WHEN 'peak_ratio' THEN s.peak_ratio WHEN 'variability' THEN s.variability
+                  WHEN 'internet_share' THEN s.internet_share END END) AS v
+  FROM rows r CROSS JOIN models m
+), p AS (
+  SELECT model_version, next_total_activity > label_threshold AS y,
+         100 / (1 + exp(-(intercept + list_sum(list_transform(range(1, len(c) + 1), lambda i: c[i] * v[i]))))) >= 50 AS p
+  FROM x WHERE list_count(v) = len(c)
+), k AS (
+  SELECT model_version, count(*) AS rows, count(*) FILTER (WHERE p AND y) AS tp, count(*) FILTER (WHERE p AND NOT y) AS fp,
+         count(*) FILTER (WHERE NOT p AND y) AS fn, count(*) FILTER (WHERE NOT p AND NOT y) AS tn FROM p GROUP BY 1
+)
+SELECT model_version, rows, tp AS true_positives, fp AS false_positives, fn AS false_negatives, tn AS true_negatives,
+       coalesce((tp + tn) / nullif(rows, 0), 0) AS accuracy, coalesce(tp / nullif(tp + fp, 0), 0) AS precision,
+       coalesce(tp / nullif(tp + fn, 0), 0) AS recall, coalesce((tp + fn) / nullif(rows, 0), 0) AS base_rate
+FROM k"""
+)
