@@ -1 +1 @@
-"""Structured Streaming jobs: the cell-hour rollup of arriving daily files and live alerts."""
+"""Structured Streaming jobs: the cell-hour rollup of arriving daily files live alerts and live risk scores."""

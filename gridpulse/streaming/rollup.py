@@ -156,11 +156,17 @@ class StreamRollup:
 def start_rollup_stream(
     spark: SparkSession, raw: DataFrame, deliveries: str, state: str, lateness_hours: int = LATENESS_HOURS
 ):
-    """Start the rollup over the source files of ``raw`` that text files in ``deliveries`` name, line by line."""
+    """Start the rollup over the source files of ``raw`` that text files in ``deliveries`` name, line by line.
+
+    The names of one delivery are few.  They reach the scan of ``raw`` as
+    literals, so Parquet skips the files and row groups of everything delivered
+    before; a table partitioned by ``source_file`` is read for these files only.
+    """
     logic = StreamRollup(spark, state, lateness_hours)
 
     def add(names: DataFrame, batch_id: int) -> None:
-        logic.process(raw.join(F.broadcast(names.distinct()), raw["source_file"] == names["value"], "left_semi"), batch_id)
+        delivered = [row["value"] for row in names.distinct().collect()]
+        logic.process(raw.where(F.col("source_file").isin(delivered)), batch_id)
 
     stream = spark.readStream.option("maxFilesPerTrigger", 1).text(deliveries)
     return (

@@ -3,7 +3,9 @@
 import datetime as dt
 
 from gridpulse.operators.clean import RAW_SCHEMA_DDL
-from gridpulse.streaming import alerts, rollup
+from gridpulse.operators.features import ROLLING6_FEATURES, rolling_features_6
+from gridpulse.operators.risk import score_with_model
+from gridpulse.streaming import alerts, risk, rollup
 
 
 def day(spark, date: int, hours: range, source: str):
@@ -51,3 +53,55 @@ def test_single_short_file_is_emitted_at_the_end(spark, scratch):
     logic.process(day(spark, 2, range(2), "a"), 0)
     logic.close()
     assert len(keys(rollup.final_cell_hours(spark, f"{scratch}/state"))) == 4
+
+
+def closed_hours(spark, hours: range, cells=(1, 2)):
+    """Made-up closed cell-hours with changing activity."""
+    rows = [
+        (cell, dt.datetime(2026, 3, 2) + dt.timedelta(hours=h), 100.0 + 7 * (h % 5) * cell, 0.25 + h / 100)
+        for h in hours for cell in cells
+    ]
+    return spark.createDataFrame(rows, "grid_id int, timestamp timestamp_ntz, total_activity double, internet_share double")
+
+
+def model(spark):
+    names = list(ROLLING6_FEATURES)
+    return spark.createDataFrame(
+        [("m1", "active", names, [0.01, 0.02, -0.3, 0.5, 0.04, 1.5], -2.0)],
+        "model_version string, status string, features array<string>, coefficients array<double>, intercept double",
+    )
+
+
+def test_live_scores_equal_those_of_the_whole_history(spark, scratch):
+    live = risk.LiveRisk(spark, model(spark), scratch)
+    pieces = [(range(5), (1, 2)), (range(5, 14), (1, 2)), (range(14, 15), (1,)), (range(15, 40), (1, 2, 3))]
+    for batch_id, (hours, cells) in enumerate(pieces):
+        live.process(closed_hours(spark, hours, cells), batch_id)
+    whole = closed_hours(spark, range(5), (1, 2))
+    for hours, cells in pieces[1:]:
+        whole = whole.unionByName(closed_hours(spark, hours, cells))
+    ready = rolling_features_6(whole).where("row_number >= 12")
+    want = {(r.grid_id, r.timestamp): r.risk_score for r in score_with_model(ready, model(spark)).collect()}
+    stored = risk.stored_scores(spark, scratch).collect()
+    got = {(r.grid_id, r.timestamp): r.risk_score for r in stored}
+    assert len(stored) == len(got) == len(want) and got.keys() == want.keys()
+    assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
+
+
+def test_live_scoring_restarts_without_loss_or_repeats(spark, scratch):
+    first = risk.LiveRisk(spark, model(spark), scratch)
+    first.process(closed_hours(spark, range(20)), 0)
+    first.process(closed_hours(spark, range(20, 30)), 1)
+    # A restarted stream repeats its last batch before it goes on.
+    second = risk.LiveRisk(spark, model(spark), scratch)
+    second.process(closed_hours(spark, range(20, 30)), 1)
+    second.process(closed_hours(spark, range(30, 35)), 2)
+    assert keys(risk.stored_scores(spark, scratch)) == keys(closed_hours(spark, range(11, 35)))
+
+
+def test_delivery_adds_its_own_files_only(spark, scratch):
+    for source in ("a", "b", "c"):
+        day(spark, 2, range(3), source).drop("source_file").write.parquet(f"{scratch}/raw/source_file={source}")
+    spark.createDataFrame([("b",)], "value string").coalesce(1).write.text(f"{scratch}/incoming")
+    rollup.run_rollup(spark, spark.read.parquet(f"{scratch}/raw"), f"{scratch}/incoming", f"{scratch}/state")
+    assert {row.batch_id: row.accepted_rows for row in rollup.late_rows(spark, f"{scratch}/state").collect()} == {0: 6}
