@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gridpulse.operators.anomaly import fixed
 from gridpulse.operators.quantiles import exact_percentiles
+from gridpulse.operators.ranking import check_k, top_k
 from gridpulse.session import shared_dir
 
 
@@ -103,13 +104,50 @@ def rule_alerts(h: DataFrame, high_ratio: float = 1.5, drop_ratio: float = 0.5,
     )
 
 
-def alert_summary(alerts: DataFrame, h: DataFrame, top: int = 10) -> dict[str, DataFrame]:
-    """Alerts by type, the top cells by alert count and the alerted share of cell-hours."""
+def alert_summary(alerts: DataFrame, h: DataFrame) -> DataFrame:
+    """Alerts by type, each row with the alerted share of all cell-hours."""
     by_type = alerts.groupBy("alert_type").agg(F.count(F.lit(1)).alias("alerts"))
-    per_cell = alerts.groupBy("grid_id").agg(F.count(F.lit(1)).alias("alerts"))
-    top_cells = per_cell.orderBy(F.col("alerts").desc(), F.col("grid_id").asc()).limit(top)
     alerted = alerts.select("grid_id", "timestamp").distinct().agg(F.count(F.lit(1)).alias("alerted_cell_hours"))
     share = alerted.crossJoin(h.agg(F.count(F.lit(1)).alias("cell_hours"))).withColumn(
         "alerted_share", F.try_divide(F.col("alerted_cell_hours"), F.col("cell_hours"))
     )
-    return {"by_type": by_type, "top_cells": top_cells, "alerted_share": share}
+    return by_type.crossJoin(share).select("alert_type", "alerts", "alerted_cell_hours", "cell_hours", "alerted_share")
+
+
+def top_alerted_grids(alerts: DataFrame, k: int = 10) -> DataFrame:
+    """The cells with the most alerts, by type, ties to the smaller cell id."""
+    check_k(k)
+
+    def of_type(kind: str) -> Column:
+        return F.count_if(F.col("alert_type") == kind)
+
+    per_cell = alerts.groupBy("grid_id").agg(
+        F.count(F.lit(1)).alias("alerts"),
+        of_type("HIGH_ACTIVITY").alias("high_alerts"),
+        of_type("ACTIVITY_DROP").alias("drop_alerts"),
+        of_type("ACTIVITY_SPIKE").alias("spike_alerts"),
+        F.count_distinct("timestamp").alias("alerted_hours"),
+    )
+    return top_k(per_cell, [F.col("alerts").desc(), F.col("grid_id").asc()], k)
+
+
+def alert_incidents(alerts: DataFrame) -> DataFrame:
+    """Runs of consecutive alert hours of one cell, across midnight, as incidents.
+
+    Several alerts may share an hour.  An alert opens an incident when the
+    cell's previous alert lies more than an hour back; the running count of
+    openings numbers the incidents, so one shuffle by cell serves both steps.
+    """
+    series = Window.partitionBy("grid_id").orderBy("timestamp")
+    before = F.lag("timestamp").over(series)
+    opens = F.when(before.isNull() | (F.timestamp_diff("SECOND", before, F.col("timestamp")) > 3600), 1).otherwise(0)
+    # Alerts of one hour are peers of the default range frame, so they get the same number.
+    numbered = alerts.withColumn("_opens", opens).withColumn("_incident", F.sum("_opens").over(series))
+    return numbered.groupBy("grid_id", "_incident").agg(
+        F.min("timestamp").alias("start_hour"),
+        F.max("timestamp").alias("end_hour"),
+        (F.timestamp_diff("HOUR", F.min("timestamp"), F.max("timestamp")) + 1).alias("hours"),
+        F.count(F.lit(1)).alias("alerts"),
+        F.array_sort(F.collect_set("alert_type")).alias("alert_types"),
+        F.max("current_activity").alias("peak_activity"),
+    ).drop("_incident")

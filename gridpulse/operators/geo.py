@@ -8,6 +8,8 @@ shuffled joins that adaptive execution turns into broadcasts when it is small.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -172,8 +174,38 @@ def neighbor_comparison(at_hour: DataFrame, width: int = LATTICE_WIDTH) -> DataF
     )
 
 
+#: Mean radius of the Earth.
+EARTH_RADIUS_KM = 6371.0
+
+
+def distance_km(lon: float, lat: float, lon_col: Column, lat_col: Column) -> Column:
+    """Great-circle distance from a point to a column of positions (haversine formula)."""
+    lat_a, lat_b = F.radians(F.lit(float(lat))), F.radians(lat_col)
+    half_lat, half_lon = (lat_b - lat_a) / 2, F.radians(lon_col - F.lit(float(lon))) / 2
+    chord = F.sin(half_lat) ** 2 + F.cos(lat_a) * F.cos(lat_b) * F.sin(half_lon) ** 2
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(F.lit(1.0), chord)))
+
+
+def cells_within_radius(dim: DataFrame, lon: float, lat: float, radius_km: float) -> DataFrame:
+    """Cells whose centroid lies within ``radius_km`` of a point, with ``distance_km``.
+
+    A band of latitudes, which a circle of this radius never leaves, is tested
+    first; only cells in it need the trigonometry.
+    """
+    if not radius_km > 0:
+        raise ValueError(f"the radius must be positive, got {radius_km!r}")
+    band = math.degrees(radius_km / EARTH_RADIUS_KM) * (1 + 1e-9) + 1e-9
+    near = dim.where(F.col("centroid_lat").between(lat - band, lat + band) & F.col("centroid_lon").isNotNull())
+    measured = near.select("grid_id", distance_km(lon, lat, F.col("centroid_lon"), F.col("centroid_lat")).alias("distance_km"))
+    return measured.where(F.col("distance_km") <= radius_km)
+
+
 def enrichment_coverage(h: DataFrame, dim: DataFrame) -> DataFrame:
-    """Rows before and after the geometry join, matched and unmatched cells, coverage %."""
+    """Rows before and after the geometry join, matched and unmatched cells, coverage %.
+
+    ``dim`` is what :func:`enrich_geometry` joins (:func:`polygon_geometry`), so
+    a cell counts as matched exactly when its rows get a geometry.
+    """
     cells = h.groupBy("grid_id").agg(F.count(F.lit(1)).alias("rows"))
     flagged = cells.join(
         dim.where(F.col("geometry").isNotNull()).select("grid_id", F.lit(True).alias("matched")), "grid_id", "left"

@@ -109,6 +109,17 @@ def hotspots(h: DataFrame, as_of=None, severity: str | None = None, k: int = 10)
     return top_k(shaped, rank_order(), k)
 
 
+def hotspots_within_radius(h: DataFrame, near: DataFrame, as_of=None) -> DataFrame:
+    """Every cell of ``near`` that has a row at one hour, busiest first, with its distance and severity.
+
+    There is no limit, but one row per nearby cell remains, so a single sort
+    numbers them.
+    """
+    rows = with_hotspot_columns(rows_at_hour(h, as_of)).join(near, "grid_id")
+    rank = F.row_number().over(Window.orderBy(*rank_order())).cast("int")
+    return rows.select(rank.alias("rank"), "grid_id", "timestamp", "distance_km", "total_activity", "severity")
+
+
 def threshold_alerts(h: DataFrame, as_of=None, severity: str | None = None, k: int = 20) -> DataFrame:
     """Cells at one hour with total activity of at least 300, typed by the alert ladder."""
     check_k(k)

@@ -6,6 +6,8 @@ Several reports need sums at two grains (hour of day and cell).  They use one
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -291,6 +293,59 @@ def series_gaps(h: DataFrame) -> DataFrame:
     )
 
 
-def as_hour_literal(value) -> Column | None:
-    hour = floor_literal_hour(to_datetime(value))
-    return None if hour is None else as_timestamp(hour)
+def daily_grid_summary(h: DataFrame) -> DataFrame:
+    """Per cell and date: totals, mean and peak hour, and the service with the largest sum.
+
+    The mean covers the hours the cell has.  Equal peaks go to the earliest
+    hour, equal services to the first of INTERNET, CALLS and SMS.
+    """
+    # The smallest (-total, hour) is the largest total at its earliest hour.
+    peak = F.min(F.struct((-F.col("total_activity")).alias("t"), F.col("hour").alias("hour")))
+    per = h.groupBy("date", "grid_id").agg(
+        F.sum("total_activity").alias("daily_total_activity"),
+        peak.alias("_peak"),
+        F.avg("total_activity").alias("avg_hourly_activity"),
+        F.sum("total_sms").alias("total_sms"),
+        F.sum("total_calls").alias("total_calls"),
+        F.sum("internet_activity").alias("total_internet"),
+    )
+    largest = F.greatest("total_internet", "total_calls", "total_sms")
+    return per.select(
+        "date",
+        "grid_id",
+        "daily_total_activity",
+        F.col("_peak.hour").alias("peak_hour"),
+        (-F.col("_peak.t")).alias("peak_hour_activity"),
+        "avg_hourly_activity",
+        "total_sms",
+        "total_calls",
+        "total_internet",
+        F.when(F.col("total_internet") == largest, "INTERNET").when(F.col("total_calls") == largest, "CALLS").otherwise("SMS").alias(
+            "dominant_service"
+        ),
+    )
+
+
+def country_footprint(kept: DataFrame) -> DataFrame:
+    """Activity per country code and cell, and how over-represented the country is there.
+
+    ``kept`` are cleaned raw rows.  ``concentration`` compares the country's
+    share of its own activity in the cell with the cell's share of all
+    activity; 1 means as common there as everywhere.
+    """
+    total = reduce(lambda a, b: a + b, [F.col(m) for m in MEASURES])
+    pairs = kept.groupBy(F.col("country_code").alias("countrycode"), "grid_id").agg(F.sum(total).alias("activity"))
+    active = pairs.where(F.col("activity") > 0)
+    # The pairs are small beside the raw rows; codes and cells are summed from them.
+    codes = active.groupBy(F.col("countrycode").alias("_code")).agg(F.sum("activity").alias("_code_total"))
+    cells = active.groupBy("grid_id").agg(F.sum("activity").alias("_cell_total"))
+    network = active.agg(F.sum("activity").alias("_network_total"))
+    joined = active.join(codes, F.col("countrycode").eqNullSafe(F.col("_code"))).join(cells, "grid_id").crossJoin(F.broadcast(network))
+    share = F.col("activity") / F.col("_code_total")
+    return joined.select(
+        "countrycode",
+        "grid_id",
+        "activity",
+        share.alias("country_share"),
+        (share / (F.col("_cell_total") / F.col("_network_total"))).alias("concentration"),
+    )

@@ -7,10 +7,19 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.operators import alerts, anomaly
+from gridpulse.operators import alerts, anomaly, zones
 from gridpulse.operators.rollup import cell_hours
-from gridpulse.plans.common import CELL_HOURS_SQL, cell_hour_table, cell_hours_sql, materialized_cell_hours, raw, with_views
+from gridpulse.plans.common import (
+    CELL_HOURS_SQL,
+    cell_hour_table,
+    cell_hours_sql,
+    checkpointed,
+    materialized_cell_hours,
+    raw,
+    with_views,
+)
 from gridpulse.session import new_work_dir
+from gridpulse.sources.files import file_date
 from gridpulse.sources.store import export_csv, merge_table
 
 SCORE_KEYS = ["grid_id", "feature_timestamp"]
@@ -39,11 +48,6 @@ def anomaly_scoring_job(spark: SparkSession, root: str, table: str | None = None
     return stored.select(*anomaly.SCORE_COLUMNS)
 
 
-def file_date() -> F.Column:
-    """Date in a daily file name (``...-YYYY-MM-DD.csv``)."""
-    return F.to_date(F.regexp_extract(F.col("source_file"), r"(\d{4}-\d{2}-\d{2})\.csv$", 1))
-
-
 def run_incremental_scoring(spark: SparkSession, h: DataFrame, table: str) -> dict:
     """Append scores of keys not stored yet; baselines use all of ``h``; stored rows stay."""
     from gridpulse.sources.store import table_exists
@@ -106,21 +110,47 @@ def daily_median_rule(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rule_alerts_job(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Flag high, drop and spike hours of active cells and export them as one CSV file."""
+    """Flag high, drop and spike hours of active cells and export them as one CSV file below ``out``.
+
+    Beside it, ``<out>_summary`` holds the alerts by type with the alerted share
+    of all cell-hours, and ``<out>_top_cells`` the ten cells with the most alerts.
+    """
     out = out or f"{new_work_dir(spark, 'rule-alerts')}/rule_alerts_csv"
-    # The floor and the alert rules both read the cell-hour table; the alerts are
-    # computed once, since the export counts and writes them and the caller reads them.
-    found = alerts.rule_alerts(materialized_cell_hours(spark, root)).checkpoint(eager=True)
+    # The floor, the alert rules and the summary read the cell-hour table; the alerts are
+    # computed once, since the export and the reports write them and the caller reads them.
+    h = materialized_cell_hours(spark, root)
+    found = checkpointed(spark, alerts.rule_alerts(h))
     export_csv(found.orderBy("grid_id", "timestamp", "alert_type"), out)
+    alerts.alert_summary(found, h).write.mode("overwrite").parquet(f"{out}_summary")
+    alerts.top_alerted_grids(found).write.mode("overwrite").parquet(f"{out}_top_cells")
     return found
 
 
 def alert_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rule alerts by type, with the alerted share of all cell-hours."""
     h = materialized_cell_hours(spark, root)
-    parts = alerts.alert_summary(alerts.rule_alerts(h), h)
-    out = parts["by_type"].crossJoin(parts["alerted_share"])
-    return out.select("alert_type", "alerts", "alerted_cell_hours", "cell_hours", "alerted_share")
+    return alerts.alert_summary(checkpointed(spark, alerts.rule_alerts(h)), h)
+
+
+def top_alerted_grids(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The cells with the most rule alerts, with their alerts by type."""
+    return alerts.top_alerted_grids(alerts.rule_alerts(materialized_cell_hours(spark, root)), k)
+
+
+def alert_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Consecutive alert hours of each cell as incidents with start, end, length and peak."""
+    return alerts.alert_incidents(alerts.rule_alerts(materialized_cell_hours(spark, root)))
+
+
+def anomaly_zones(spark: SparkSession, root: str) -> DataFrame:
+    """Neighbouring cells with a HIGH anomaly in the same hour, joined into zones."""
+    # The runs of cells are read for the links and for the sums, so the scores are stored once.
+    return zones.anomaly_zones(checkpointed(spark, scores(spark, root).where(F.col("direction") == "HIGH")))
+
+
+def cell_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Hours in which normally active cells fell silent, missing rows included."""
+    return zones.cell_outages(materialized_cell_hours(spark, root))
 
 
 _SCORES_CTE = """, based AS (
@@ -289,3 +319,60 @@ SELECT alert_type, alerts, alerted_cell_hours, cell_hours,
        CASE WHEN cell_hours = 0 THEN NULL ELSE alerted_cell_hours / cell_hours END AS alerted_share
 FROM t, s
 """
+
+TOP_ALERTED_GRIDS_SQL = f"""
+WITH a AS ({RULE_ALERTS_SQL})
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, grid_id) AS INTEGER) AS rank, grid_id, count(*) AS alerts,
+       count(*) FILTER (WHERE alert_type = 'HIGH_ACTIVITY') AS high_alerts,
+       count(*) FILTER (WHERE alert_type = 'ACTIVITY_DROP') AS drop_alerts,
+       count(*) FILTER (WHERE alert_type = 'ACTIVITY_SPIKE') AS spike_alerts, count(DISTINCT timestamp) AS alerted_hours
+FROM a GROUP BY grid_id ORDER BY alerts DESC, grid_id LIMIT 10
+"""
+
+# Hours less their position in the cell's list of alert hours are equal exactly within a run.
+ALERT_INCIDENTS_SQL = f"""
+WITH a AS ({RULE_ALERTS_SQL}),
+hrs AS (
+  SELECT grid_id, timestamp, timestamp - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY grid_id ORDER BY timestamp) AS run
+  FROM (SELECT DISTINCT grid_id, timestamp FROM a)
+)
+SELECT grid_id, min(timestamp) AS start_hour, max(timestamp) AS end_hour, count(DISTINCT timestamp) AS hours,
+       count(*) AS alerts, list_sort(list(DISTINCT alert_type)) AS alert_types, max(current_activity) AS peak_activity
+FROM a JOIN hrs USING (grid_id, timestamp) GROUP BY grid_id, run
+"""
+
+# Every cell of an hour spreads its smallest known cell to its neighbours until nothing changes.
+ANOMALY_ZONES_SQL = "WITH RECURSIVE " + with_views(
+    _SCORES_CTE
+    + """, hi AS (SELECT * FROM scored WHERE direction = 'HIGH'),
+reach AS (
+  SELECT feature_timestamp, grid_id, grid_id AS seen FROM hi
+  UNION
+  SELECT r.feature_timestamp, r.grid_id, n.grid_id FROM reach r JOIN hi n
+    ON n.feature_timestamp = r.feature_timestamp AND (abs(n.grid_id - r.seen) = 100
+       OR (abs(n.grid_id - r.seen) = 1 AND (n.grid_id - 1) // 100 = (r.seen - 1) // 100))
+), z AS (SELECT feature_timestamp, grid_id, min(seen) AS zone_id FROM reach GROUP BY 1, 2)
+SELECT feature_timestamp, zone_id, count(*) AS cells, sum(current_value) AS total_activity, max(anomaly_score) AS max_score
+FROM hi JOIN z USING (feature_timestamp, grid_id) GROUP BY 1, 2"""
+).removeprefix("WITH ")
+
+# Every cell at every hour of the span, silent ones included.
+CELL_OUTAGES_SQL = with_views(
+    """, hrs AS (SELECT unnest(generate_series((SELECT min(timestamp) FROM h), (SELECT max(timestamp) FROM h), INTERVAL 1 HOUR)) AS timestamp),
+b AS (SELECT grid_id, hour, quantile_cont(total_activity, 0.5) AS base FROM h GROUP BY 1, 2),
+every AS (
+  SELECT c.grid_id, hrs.timestamp, coalesce(b.base, 0) AS base, coalesce(h.total_activity, 0) = 0 AS silent
+  FROM (SELECT DISTINCT grid_id FROM h) c CROSS JOIN hrs
+  LEFT JOIN h ON h.grid_id = c.grid_id AND h.timestamp = hrs.timestamp
+  LEFT JOIN b ON b.grid_id = c.grid_id AND b.hour = hour(hrs.timestamp)
+), s AS (
+  SELECT *, timestamp - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY grid_id ORDER BY timestamp) AS run FROM every WHERE silent
+), o AS (
+  SELECT grid_id, min(timestamp) AS start_hour, max(timestamp) AS end_hour, count(*) AS hours, sum(base) AS expected_activity
+  FROM s GROUP BY grid_id, run
+)
+SELECT grid_id, start_hour, end_hour, hours, expected_activity,
+       (SELECT count(*) FROM every e WHERE e.silent AND e.timestamp = o.start_hour) AS silent_cells,
+       end_hour = (SELECT max(timestamp) FROM h) AS ongoing
+FROM o WHERE expected_activity > 0"""
+)

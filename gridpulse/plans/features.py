@@ -51,6 +51,8 @@ def rolling_features_6(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_rolling_feature_table(spark: SparkSession, h: DataFrame, table: str) -> DataFrame:
+    """Replace the stored table in full; ``<table>_report`` tells each cell's rows and the gaps they cross."""
+    features.rolling_table_report(h).write.mode("overwrite").parquet(f"{table}_report")
     merge_table(spark, features.rolling_feature_table(h), table, ["grid_id", "feature_timestamp"], mode="replace")
     return spark.read.parquet(table)
 
@@ -58,7 +60,7 @@ def run_rolling_feature_table(spark: SparkSession, h: DataFrame, table: str) ->
 def rolling_feature_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
     """Write the second-generation feature table and return it."""
     table = table or f"{new_work_dir(spark, 'rolling')}/network_feature_table"
-    return run_rolling_feature_table(spark, cell_hour_table(spark, root), table)
+    return run_rolling_feature_table(spark, materialized_cell_hours(spark, root), table)
 
 
 def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -68,10 +70,16 @@ def feature_correlation(spark: SparkSession, root: str) -> DataFrame:
     return features.feature_correlation(training_rows(cell_hour_table(spark, root)))
 
 
-def leakage_audit(spark: SparkSession, root: str, cutoff=features.DEFAULT_AS_OF) -> DataFrame:
-    """Feature values that change when rows after the cutoff are removed (empty when sound)."""
+def leakage_audit(spark: SparkSession, root: str, cutoff=features.DEFAULT_AS_OF, work: str | None = None) -> DataFrame:
+    """Feature values that change when rows after the cutoff are removed (empty when sound).
+
+    ``<work>/checked`` holds the number of rows and cells checked.
+    """
+    work = work or new_work_dir(spark, "leakage")
     # The full and the cut history are two views of one stored cell-hour table.
-    return features.leakage_audit(materialized_cell_hours(spark, root), cutoff=cutoff)
+    h = materialized_cell_hours(spark, root)
+    features.leakage_report(h, cutoff).write.mode("overwrite").parquet(f"{work}/checked")
+    return features.leakage_audit(h, cutoff=cutoff)
 
 
 _SNAPSHOT_SQL = """, recent AS (

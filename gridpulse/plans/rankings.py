@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridpulse.operators import ranking
+from gridpulse.operators.geo import cells_within_radius
 from gridpulse.plans.common import cell_hour_table, dimension, one_day, one_hour, with_views
 
 
@@ -14,6 +15,15 @@ def hotspots(spark: SparkSession, root: str, as_of=None, severity=None, k: int =
     return ranking.hotspots(h, as_of=hour, severity=severity, k=k)
 
 
+def hotspots_within_radius(
+    spark: SparkSession, root: str, lon: float = 10.85, lat: float = 44.515, radius_km: float = 2.0, as_of=None
+) -> DataFrame:
+    """Cells around a point (degrees) ranked by activity at the latest hour."""
+    near = cells_within_radius(dimension(spark, root), lon, lat, radius_km)
+    h, hour = one_hour(spark, root, as_of)
+    return ranking.hotspots_within_radius(h, near, as_of=hour)
+
+
 def threshold_alerts(spark: SparkSession, root: str, as_of=None, severity=None, k: int = 20) -> DataFrame:
     """Threshold alerts (total activity >= 300) at the latest (or a given) hour."""
     h, hour = one_hour(spark, root, as_of)
@@ -163,3 +173,17 @@ SELECT CAST(row_number() OVER (ORDER BY internet_activity DESC, timestamp) AS IN
        strftime(timestamp, '%Y%m%d%H') AS time_key, timestamp, internet_activity, avg_internet_share, grids
 FROM per_hour ORDER BY internet_activity DESC, timestamp LIMIT 10"""
 )
+
+# The straight line between both points on the unit sphere, independent of the haversine formula of the job.
+HOTSPOTS_WITHIN_RADIUS_SQL = with_views(
+    f""", near AS (
+  SELECT grid_id, 2 * 6371.0 * asin(sqrt(
+           power(cos(radians(44.515)) * cos(radians(10.85)) - cos(radians(centroid_lat)) * cos(radians(centroid_lon)), 2)
+           + power(cos(radians(44.515)) * sin(radians(10.85)) - cos(radians(centroid_lat)) * sin(radians(centroid_lon)), 2)
+           + power(sin(radians(44.515)) - sin(radians(centroid_lat)), 2)) / 2) AS distance_km
+  FROM dim WHERE centroid_lon IS NOT NULL
+)
+SELECT CAST(row_number() OVER (ORDER BY total_activity DESC, grid_id) AS INTEGER) AS rank, grid_id, timestamp, distance_km,
+       total_activity, {_HOT_SEVERITY} AS severity
+FROM h JOIN near USING (grid_id) WHERE distance_km <= 2 AND timestamp = (SELECT max(timestamp) FROM h)"""
+)

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridpulse.operators import geo, reports
-from gridpulse.plans.common import cell_hour_table, dimension, one_hour, with_views
+from gridpulse.functions.columns import RAW_MEASURES
+from gridpulse.operators import forecast, geo, reports
+from gridpulse.operators.clean import clean
+from gridpulse.plans.common import cell_hour_table, checkpointed, dimension, materialized_cell_hours, one_hour, with_views
+from gridpulse.session import new_work_dir
 from gridpulse.sources.tables import read_table
 
 
@@ -41,7 +47,30 @@ def network_summary(spark: SparkSession, root: str, from_dt=None, to_dt=None, as
 
 def enrichment_coverage(spark: SparkSession, root: str) -> DataFrame:
     """How much of the cell-hour table the geometry join covers: rows, matched and unmatched cells, coverage %."""
-    return geo.enrichment_coverage(cell_hour_table(spark, root), dimension(spark, root))
+    return geo.enrichment_coverage(cell_hour_table(spark, root), geo.polygon_geometry(read_table(spark, root, "grid_features")))
+
+
+def daily_grid_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per cell and date: totals, mean and peak hour, and the dominant service."""
+    return reports.daily_grid_summary(cell_hour_table(spark, root))
+
+
+def activity_forecast(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Every cell's next 24 hours, and the last 24 known hours as a test of the method.
+
+    ``<work>/errors`` holds the test's error and that of repeating the day before.
+    """
+    work = work or new_work_dir(spark, "forecast")
+    h = materialized_cell_hours(spark, root)
+    latest = h.agg(F.max("timestamp")).first()[0] or dt.datetime(1970, 1, 1)  # without rows any hour gives an empty result
+    found = checkpointed(spark, forecast.activity_forecast(h, latest))
+    forecast.forecast_errors(found, h).write.mode("overwrite").parquet(f"{work}/errors")
+    return found
+
+
+def country_footprint(spark: SparkSession, root: str) -> DataFrame:
+    """Where the callers of each country gather, by cell."""
+    return reports.country_footprint(clean(read_table(spark, root, "activity_raw")))
 
 
 def history_summary(spark: SparkSession, root: str, n: int = 24) -> DataFrame:
@@ -224,7 +253,7 @@ ENRICHMENT_COVERAGE_SQL = with_views(
     """, c AS (
   SELECT h.grid_id, count(*) AS rows,
          bool_or(d.grid_id IS NOT NULL) AS matched
-  FROM h LEFT JOIN (SELECT grid_id FROM dim WHERE geometry IS NOT NULL) d USING (grid_id)
+  FROM h LEFT JOIN (SELECT grid_id FROM dim WHERE json_extract_string(geometry, '$.type') = 'Polygon') d USING (grid_id)
   GROUP BY 1
 )
 SELECT sum(rows) AS rows_before, sum(rows) AS rows_after, count(*) AS distinct_grids,
@@ -232,3 +261,33 @@ SELECT sum(rows) AS rows_before, sum(rows) AS rows_after, count(*) AS distinct_g
        coalesce(100.0 * count(*) FILTER (WHERE matched) / nullif(count(*), 0), 0.0) AS coverage_pct
 FROM c"""
 )
+
+DAILY_GRID_SUMMARY_SQL = with_views(
+    """, d AS (
+  SELECT date, grid_id, sum(total_activity) AS daily_total_activity, avg(total_activity) AS avg_hourly_activity,
+         sum(total_sms) AS total_sms, sum(total_calls) AS total_calls, sum(internet_activity) AS total_internet
+  FROM h GROUP BY 1, 2
+), p AS (
+  SELECT date, grid_id, hour AS peak_hour, total_activity AS peak_hour_activity FROM h
+  QUALIFY row_number() OVER (PARTITION BY date, grid_id ORDER BY total_activity DESC, hour) = 1
+)
+SELECT date, grid_id, daily_total_activity, peak_hour, peak_hour_activity, avg_hourly_activity, total_sms, total_calls,
+       total_internet,
+       CASE WHEN total_internet >= total_calls AND total_internet >= total_sms THEN 'INTERNET'
+            WHEN total_calls >= total_sms THEN 'CALLS' ELSE 'SMS' END AS dominant_service
+FROM d JOIN p USING (date, grid_id)"""
+)
+
+_KEPT_ACTIVITY = " + ".join(f"coalesce(CASE WHEN isnan({m}) THEN NULL ELSE {m} END, 0)" for m in RAW_MEASURES)
+
+COUNTRY_FOOTPRINT_SQL = f"""
+WITH a AS (
+  SELECT countrycode, CellID AS grid_id, sum({_KEPT_ACTIVITY}) AS activity FROM activity_raw
+  WHERE CellID IS NOT NULL AND datetime IS NOT NULL AND NOT ({" OR ".join(f"coalesce({m} < 0, false)" for m in RAW_MEASURES)})
+  GROUP BY 1, 2
+)
+SELECT countrycode, grid_id, activity, activity / sum(activity) OVER (PARTITION BY countrycode) AS country_share,
+       activity / sum(activity) OVER (PARTITION BY countrycode)
+         / (sum(activity) OVER (PARTITION BY grid_id) / (SELECT sum(activity) FROM a)) AS concentration
+FROM a WHERE activity > 0
+"""

@@ -23,6 +23,8 @@ CASES = [
     (r.idle_grids, r.IDLE_GRIDS_SQL, ["grid_id"]),
     (r.neighbor_comparison, r.NEIGHBOR_COMPARISON_SQL, ["grid_id"]),
     (r.enrichment_coverage, r.ENRICHMENT_COVERAGE_SQL, None),
+    (r.daily_grid_summary, r.DAILY_GRID_SUMMARY_SQL, ["date", "grid_id"]),
+    (r.country_footprint, r.COUNTRY_FOOTPRINT_SQL, ["countrycode", "grid_id"]),
 ]
 
 
