@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm import licenses, mixing, ngram_join, page_text, pieces, pii, pivot_index, quality_rules
+from gridpulse.llm import impact_lists, licenses, mixing, ngram_join, page_text, pieces, pii, pivot_index, quality_rules
 from gridpulse.llm.quality_votes import QualityVotes
 from gridpulse.llm.toxicity import ToxicityModel
 from gridpulse.sources.tables import read_table
@@ -72,3 +72,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Links and groups of embeddings of one label with a cosine of at least 0.93."""
     return pivot_index.near_duplicates(read_table(spark, root, "embeddings"))
+
+
+def ranked_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return impact_lists.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
