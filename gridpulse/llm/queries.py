@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridpulse.llm import impact_lists, licenses, mixing, ngram_join, page_text, pieces, pii, pivot_index, quality_rules
+from gridpulse.llm import column_order, impact_lists, licenses, mixing, ngram_join, page_text, pieces, pii, pivot_index, quality_rules
 from gridpulse.llm.quality_votes import QualityVotes
 from gridpulse.llm.toxicity import ToxicityModel
 from gridpulse.sources.tables import read_table
@@ -77,3 +77,8 @@ def near_duplicate_vectors(spark: SparkSession, root: str) -> DataFrame:
 def ranked_search(spark: SparkSession, root: str) -> DataFrame:
     """The ten documents that match each benchmark item best."""
     return impact_lists.search(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without passages of 200 bytes or more that occur again anywhere."""
+    return column_order.repeated_passages(read_table(spark, root, "documents")).drop("spans")
