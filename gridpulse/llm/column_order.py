@@ -82,14 +82,15 @@ def _lowest_between(values: np.ndarray, first: np.ndarray, last: np.ndarray) ->
         table, span = np.minimum(table[:-span], table[span:]), 2 * span
 
 
-def repeated_starts(symbols: np.ndarray, group: np.ndarray, length: int, columns: int) -> np.ndarray:
+def repeated_starts(symbols: np.ndarray, group: np.ndarray, length: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
     """Which of the first ``columns`` columns start ``length`` symbols that another row of the group has there.
 
     ``symbols`` has one lined-up text per row, 0 where there is none; rows of a
-    group are adjacent.
+    group are adjacent.  The second result marks one row for each different
+    ``length`` symbols of a column.
     """
     rows, width = symbols.shape
-    found = np.zeros((rows, columns), bool)
+    found, heads = np.zeros((rows, columns), bool), np.zeros((rows, columns), bool)
     order, common = np.arange(rows), np.zeros(rows, np.int32)
     block = group.astype(np.int64) << 9
     by_column = np.ascontiguousarray(symbols.T)
@@ -107,7 +108,8 @@ def repeated_starts(symbols: np.ndarray, group: np.ndarray, length: int, columns
         if column < columns:
             longest = np.maximum(common, np.append(common[1:], 0))
             found[order[longest >= length], column] = True
-    return found
+            heads[order[common < length], column] = True
+    return found, heads
 
 
 def _line_up(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -125,11 +127,11 @@ def _line_up(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, int]
 
 
 def _compare(table: pa.Table, length: int) -> pa.RecordBatch:
-    """Repeated spans of the places in ``table``, and the passages of tiles that other tiles may still repeat."""
+    """Repeated spans of the places in ``table``, and each different passage of tiles that other tiles may repeat."""
     symbols, first, columns = _line_up(table, length)
     key = np.stack([table.column("anchor").to_numpy(), table.column("tile").to_numpy()])
     group = np.cumsum(np.concatenate([[0], (key[:, 1:] != key[:, :-1]).any(axis=0)]))
-    found = repeated_starts(symbols, group, length, columns)
+    found, heads = repeated_starts(symbols, group, length, columns)
     start = table.column("start").to_numpy()
     edges = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
     (row, low), (_, high) = np.nonzero(edges == 1), np.nonzero(edges == -1)
@@ -139,7 +141,7 @@ def _compare(table: pa.Table, length: int) -> pa.RecordBatch:
     for r in np.flatnonzero(table.column("tiles").to_numpy() > 1):
         text = passages[r].as_py()
         for at in range(len(text) - length + 1):
-            if not found[r, first[r] + at]:
+            if heads[r, first[r] + at]:
                 rest_row.append(r)
                 rest_start.append(start[r] + at)
                 rest.append(hashlib.blake2b(text[at : at + length], digest_size=16).digest())
