@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from gridpulse.session import shared_dir
 
 #: Rows of a leaf, and nodes that a node is split into at most.
-LEAF_ROWS, FANOUT = 256, 16
+LEAF_ROWS, FANOUT = 1024, 8
 #: Anchors that meet a block of rows in one task.
 ANCHORS_PER_TASK = 4096
 #: Integer sums of products are exact below this; larger ones are rounded.
@@ -73,34 +73,42 @@ class CoverTree:
         slack = 1e-9 * square + 1e-6
         return (square - (distance + radii) ** 2) / 2 - slack, (square - np.maximum(distance - radii, 0) ** 2) / 2 + slack
 
-    def search(self, query: np.ndarray, wanted, low: float, high: float, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows with the highest scores from ``low`` to ``high``, ties by id.
+    def search(self, query: np.ndarray, wanted, windows: list[tuple[float, float]], k: int) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each window of scores, the ``k`` rows with the highest scores in it, ties by id.
 
-        ``wanted`` tells for an array of row numbers which of them count.
+        ``wanted`` tells for an array of row numbers which of them count.  One
+        descent serves all windows.
         """
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        if not len(self.centres):
-            return ids, scores
-        least, most = self._bounds(np.zeros(1, np.int64), query)
-        heap = [(-most[0], 0)] if most[0] >= low and least[0] <= high else []
-        # A node that can only tie with the last place may still hold a smaller id.
-        while heap and (len(ids) < k or -heap[0][0] >= scores[-1]):
-            node = heapq.heappop(heap)[1]
+        low, high = (np.array(side, float) for side in zip(*windows))
+        best = [(np.zeros(0, np.int64), np.zeros(0)) for _ in windows]
+        heap = [(-math.inf, -math.inf, 0)] if self.centres else []
+        while heap:
+            most, least, node = heapq.heappop(heap)
+            # ``low`` rises to a window's last place once it is full; a tie may still bring a smaller id.
+            if not ((-most >= low) & (least <= high)).any():
+                continue
             rows = self.rows[node]
             if rows is None:
                 below = self.children[node]
-                least, most = self._bounds(below, query)
-                for i in np.flatnonzero((most >= low) & (least <= high)):
-                    heapq.heappush(heap, (-most[i], int(below[i])))
+                for bounds in zip(*self._bounds(below, query), below.tolist()):
+                    heapq.heappush(heap, (-bounds[1], bounds[0], bounds[2]))
                 continue
             found = self.points[rows] @ query
-            inside = (found >= max(low, scores[-1]) if len(ids) == k else found >= low) & (found <= high)
-            inside[inside] = wanted(rows[inside])
-            if inside.any():
-                ids, scores = np.append(ids, self.ids[rows[inside]]), np.append(scores, found[inside])
-                order = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[order], scores[order]
-        return ids, scores
+            near = np.flatnonzero((found >= low.min()) & (found <= high.max()))
+            near = near[wanted(rows[near])]
+            near = near[np.lexsort((self.ids[rows[near]], -found[near]))]
+            scores = found[near]
+            for i in range(len(windows)):
+                # Scores fall, so a window is a slice; no more than its first ``k`` can matter.
+                first = np.searchsorted(-scores, -high[i])
+                taken = near[first : min(first + k, np.searchsorted(-scores, -low[i], side="right"))]
+                if len(taken):
+                    ids, points = np.append(best[i][0], self.ids[rows[taken]]), np.append(best[i][1], found[taken])
+                    order = np.lexsort((ids, -points))[:k]
+                    best[i] = ids[order], points[order]
+                    if len(order) == k:
+                        low[i] = points[order[-1]]
+        return best
 
 
 def _matrix(table: pa.Table) -> np.ndarray:
@@ -183,8 +191,8 @@ def hard_negatives(
 
     def best_of_label(tree: CoverTree, table: pa.Table):
         for point, own, mine in zip(_matrix(table), table.column("id").to_pylist(), table.column("label").to_pylist()):
-            ids, scores = tree.search(
-                point, lambda r: (tree.labels[r] == mine) & (tree.ids[r] != own), -math.inf, math.inf, positives
+            [(ids, scores)] = tree.search(
+                point, lambda r: (tree.labels[r] == mine) & (tree.ids[r] != own), [(-math.inf, math.inf)], positives
             )
             yield np.full(len(ids), own), ids, whole(scores)
 
@@ -198,13 +206,10 @@ def hard_negatives(
     def best_of_others(tree: CoverTree, table: pa.Table):
         best = table.column("best").to_pylist()
         for point, own, mine, pairs in zip(_matrix(table), table.column("id").to_pylist(), table.column("label").to_pylist(), best):
-            for pair in pairs:
-                score = pair["positive_score"]
-                low, high = -(-low_percent * score // 100), high_percent * score // 100
-                if low > high:
-                    continue
-                ids, scores = tree.search(point, lambda r: tree.labels[r] != mine, low, high, negatives)
-                yield np.full(len(ids), own), np.full(len(ids), pair["positive_id"]), np.full(len(ids), score), ids, whole(scores)
+            windows = [(-(-low_percent * p["positive_score"] // 100), high_percent * p["positive_score"] // 100) for p in pairs]
+            for pair, (ids, scores) in zip(pairs, tree.search(point, lambda r: tree.labels[r] != mine, windows, negatives)):
+                same = np.full(len(ids), own), np.full(len(ids), pair["positive_id"]), np.full(len(ids), pair["positive_score"])
+                yield *same, ids, whole(scores)
 
     found = _search_blocks(
         rows, queries.join(windows, "id"), blocks, parts, best_of_others,
