@@ -30,9 +30,9 @@ from gridpulse.sources.store import remove_own_folder
 #: Bytes of an anchor, a power of two.
 ANCHOR_BYTES = 32
 #: Places with one anchor that are sorted together; more are sorted in tiles whose rests are compared afterwards.
-TILE_ROWS = 16_384
+TILE_ROWS = 8192
 #: Places of many anchors that are sorted at a time.
-ROWS_AT_ONCE = 32_768
+ROWS_AT_ONCE = 8192
 
 _CODES = mix(np.arange(1, 257, dtype=np.uint64))
 _STEP = 0x9E3779B97F4A7C15
@@ -60,10 +60,9 @@ def anchors(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
         least, span = np.minimum(least[:-span], least[span:]), 2 * span
     if span < window:
         least = np.minimum(least[: len(least) - window + span], least[window - span :])
-    place = (least & _LOW).astype(np.int64)
-    text = np.searchsorted(bounds, np.arange(len(place)), side="right") - 1
-    inside = np.flatnonzero(np.arange(len(place)) + length <= bounds[text + 1])
-    place, text = place[inside], text[inside]
+    text = np.repeat(np.arange(len(texts)), np.diff(bounds))[: len(least)]
+    inside = np.flatnonzero(np.arange(len(least)) + length <= bounds[text + 1])
+    place, text = (least[inside] & _LOW).astype(np.int64), text[inside]
     new = np.flatnonzero(np.concatenate([[True], (place[1:] != place[:-1]) | (text[1:] != text[:-1])])) if len(inside) else inside
     last = np.append(new[1:], len(inside)) - 1 if len(inside) else inside
     text, start = text[new], bounds[text[new]]
@@ -120,9 +119,9 @@ def _line_up(table: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray, int]
     sizes, columns = np.diff(offsets), length - ANCHOR_BYTES + 1
     first = columns - 1 - table.column("before").to_numpy()
     symbols = np.zeros((len(sizes), columns - 1 + length), np.uint16)
-    row = np.repeat(np.arange(len(sizes)), sizes)
-    inside = np.arange(len(data)) - np.repeat(offsets[:-1] - offsets[0], sizes)
-    symbols[row, first[row] + inside] = data.astype(np.uint16) + 1
+    # Each byte goes to its row, shifted so that the anchors share a column.
+    shift = np.arange(len(sizes)) * symbols.shape[1] + first - (offsets[:-1] - offsets[0])
+    symbols.reshape(-1)[np.arange(len(data)) + np.repeat(shift, sizes)] = data.astype(np.uint16) + 1
     return symbols, first, columns
 
 
