@@ -3,8 +3,8 @@
 Fixed phrases give exact places.  Rewritten or longer notices are found by an
 exact set-similarity join between blocks of every text and notice templates: a
 block matches when it contains at least a given share of a template's distinct
-words.  Notices are wrapped at any width, so the block of a line is the line
-and as many of the words after it as the template has.  Words are ordered from
+words within a run about as long as the template.  Notices are wrapped at any
+width, so a run begins in a line and goes on in the next ones.  Words are ordered from
 rare to frequent over the whole collection, so a matching block must hold one
 of the first few words of the template; length and position bounds remove most
 other pairs before the sets are compared.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,7 +58,9 @@ def _words(text: Column) -> Column:
 
 def _split_at(text: Column, phrase: str) -> Column:
     words = f"{_GAP}++".join(phrase.split())
-    return F.split(text, f"(?i)(?<!{_LETTER}){words}(?!{_LETTER})", -1)
+    # Only texts that hold every word somewhere are searched for the phrase.
+    held = reduce(lambda a, b: a & b, [F.lower(text).contains(w) for w in sorted(phrase.split(), key=len, reverse=True)])
+    return F.when(held, F.split(text, f"(?i)(?<!{_LETTER}){words}(?!{_LETTER})", -1)).otherwise(F.array(text))
 
 
 def _template_words(template: str) -> list[str]:
@@ -73,10 +76,10 @@ def word_order(docs: DataFrame, vocabulary: list[str], text: str = "text") -> di
 def matching_lines(
     docs: DataFrame, text: str = "text", templates: tuple[tuple[str, str], ...] = TEMPLATES, containment: float = CONTAINMENT
 ) -> DataFrame:
-    """``(text_hash, line, label, share)`` of every line whose block contains a template to the given share.
+    """``(text_hash, line, label, share)`` of every line where a block begins that contains a template to the given share.
 
-    ``text_hash`` is the 64-bit hash of the whole text and ``line``, where the
-    block begins, counts from 0.
+    A block is a run of words about as long as the template.  ``text_hash`` is
+    the 64-bit hash of the whole text, and lines count from 0.
     """
     vocabulary = sorted({word for _, template in templates for word in _template_words(template)})
     held = word_order(docs, vocabulary, text)
@@ -93,19 +96,22 @@ def matching_lines(
     # Each line is followed by the words after it, which the next lines hold again.
     after = max(row[4] for row in rows)
     block = rf"(?md)^(?=([^\n]*+(?:{_GAP}++{_LETTER}++){{0,{after}}}+))"
+    held_somewhere = reduce(lambda a, b: a | b, [F.lower(text).contains(name) for name in names])
     lines = (
-        docs.where(F.lower(text).rlike(f"(?<!{_LETTER})(?:{'|'.join(names)})(?!{_LETTER})"))
+        docs.where(held_somewhere & F.lower(text).rlike(f"(?<!{_LETTER})(?:{'|'.join(names)})(?!{_LETTER})"))
         .select(F.xxhash64(text).alias("text_hash"), F.posexplode(F.regexp_extract_all(text, F.lit(block), F.lit(1))).alias("line", "part"))
         .where(F.lower("part").rlike(f"(?<!{_LETTER})(?:{'|'.join(names)})(?!{_LETTER})"))
         .select("text_hash", "line", _all_words(F.col("part")).alias("block"), _count_words(F.substring_index("part", "\n", 1)).alias("own"))
         .withColumn("word", F.explode(F.array_intersect("block", first)))
     )
-    overlap = F.size(F.array_intersect("words", "template"))
+    # The best run starts with a word of the template, in the line itself.
+    run = (F.col("length") * 1.25 + 1).cast("int")
+    begins = F.filter(F.sequence(F.lit(1), F.greatest("own", F.lit(1))), lambda i: F.array_contains("template", F.get("block", i - 1)))
+    overlaps = F.transform(begins, lambda i: F.size(F.array_intersect(F.slice("block", i, run), "template")))
     return (
         lines.join(F.broadcast(starts), "word")
-        .withColumn("words", F.array_distinct(F.slice("block", F.lit(1), F.col("own") + F.col("length"))))
-        .where((F.size("words") >= F.col("least")) & (F.size("template") - F.col("at") >= F.col("least")))
-        .withColumn("overlap", overlap)
+        .where(F.size(F.array_intersect("block", "template")) >= F.col("least"))
+        .withColumn("overlap", F.array_max(overlaps))
         .where("overlap >= least")
         .select("text_hash", "line", "label", (F.col("overlap") / F.size("template")).alias("share"))
         .distinct()
