@@ -35,11 +35,11 @@ _AXES = ("source", "lang", "topic")
 
 
 def _word_profile(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Square roots of hashed word frequencies, one row per text."""
+    """Square roots of hashed word frequencies in single precision, one row per text."""
     sizes = np.diff(bounds)
     row = np.repeat(np.arange(len(sizes)), sizes)
     counts = np.bincount(row * _BINS + (hashes % np.uint64(_BINS)).astype(np.int64), minlength=len(sizes) * _BINS)
-    return np.sqrt(counts.reshape(-1, _BINS) / np.maximum(sizes, 1)[:, None])
+    return np.sqrt(counts.reshape(-1, _BINS) / np.maximum(sizes, 1)[:, None]).astype(np.float32)
 
 
 def _profile_rows(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -53,7 +53,7 @@ def _moved(centres: np.ndarray, profiles: DataFrame) -> np.ndarray:
         total = np.zeros((len(centres), _BINS + 1))
         for batch in batches:
             points = _profile_rows(batch.column(0))
-            nearest = np.argmin((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1)
+            nearest = _nearest(points, centres)
             chosen = (nearest == np.arange(len(centres))[:, None]).astype(float)
             total[:, :_BINS] += chosen @ points
             total[:, _BINS] += chosen.sum(axis=1)
@@ -65,27 +65,41 @@ def _moved(centres: np.ndarray, profiles: DataFrame) -> np.ndarray:
     return np.where(total[:, _BINS:] > 0, total[:, :_BINS] / np.maximum(total[:, _BINS:], 1), centres)
 
 
-def topic_centres(docs: DataFrame, topics: int = TOPICS, rounds: int = 20) -> np.ndarray:
-    """Centres of ``topics`` groups of documents by their words.
+def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    return np.argmin((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1)
 
-    They start at documents of a bounded sample chosen by id and then move to
-    the mean of all documents nearest to them.
+
+def store_profiles(docs: DataFrame, folder: str) -> DataFrame:
+    """Store each text's word profile and number of words beside its source and language.
+
+    Topics and cells are found from this table, so texts are read once for both.
     """
-    spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "topics")
+    keys = [_value(axis).alias(f"{axis}_share") for axis in ("source", "lang")]
 
     def profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, texts in text_blocks(batch.column(1)):
-                rows = _word_profile(*word_hashes(texts)).astype(np.float32)
-                rows = pa.array([row.tobytes() for row in rows], pa.binary())
-                yield pa.record_batch([batch.column(0).slice(start, len(texts)), rows], ["doc_id", "words"])
+                hashes, bounds = word_hashes(texts)
+                rows = pa.array([row.tobytes() for row in _word_profile(hashes, bounds)], pa.binary())
+                kept = [batch.column(i).slice(start, len(texts)) for i in (0, 2, 3)]
+                names = ["doc_id", "source_share", "lang_share", "n_tokens", "words"]
+                yield pa.record_batch([*kept, pa.array(np.diff(bounds), pa.int64()), rows], names)
+
+    rows = docs.select(F.col("doc_id").cast("long"), "text", *keys)
+    schema = "doc_id long, source_share string, lang_share string, n_tokens long, words binary"
+    rows.mapInArrow(profile, schema).write.parquet(folder)
+    return docs.sparkSession.read.parquet(folder)
+
+
+def topic_centres(profiles: DataFrame, topics: int = TOPICS, rounds: int = 20) -> np.ndarray:
+    """Centres of ``topics`` groups of documents by their words.
 
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(profile, "doc_id long, words binary").write.parquet(folder)
-    profiles = spark.read.parquet(folder)
+    They start at documents of a bounded sample chosen by id and then move to
+    the mean of all documents nearest to them.
+    """
     chosen = profiles.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TOPIC_SAMPLE)
     points = _profile_rows(profiles.join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id").column("words"))
     if not len(points):
-        remove_own_folder(spark, folder)
         return np.zeros((1, _BINS))
     centres = points[:1]
     while len(centres) < topics:
@@ -98,22 +112,33 @@ def topic_centres(docs: DataFrame, topics: int = TOPICS, rounds: int = 20) -> np
         before, centres = centres, _moved(centres, profiles.select("words"))
         if np.abs(centres - before).max() <= 1e-9:
             break
-    remove_own_folder(spark, folder)
     return centres
 
 
+def held_tokens(profiles: DataFrame, centres: np.ndarray) -> DataFrame:
+    """The words that every cell of source, language and topic holds."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topic = pa.array(_nearest(_profile_rows(batch.column(3)), centres)).cast(pa.string())
+            yield pa.record_batch([*batch.columns[:3], topic], ["source_share", "lang_share", "n_tokens", "topic_share"])
+
+    rows = profiles.select("source_share", "lang_share", "n_tokens", "words")
+    rows = rows.mapInArrow(place, "source_share string, lang_share string, n_tokens long, topic_share string")
+    return rows.groupBy(*(f"{axis}_share" for axis in _AXES)).agg(F.sum("n_tokens").cast("double").alias("held"))
+
+
 def with_topics(docs: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add ``topic``, the nearest centre of each whole text, and ``n_tokens``, its words."""
-    shared = docs.sparkSession.sparkContext.broadcast((centres, (centres**2).sum(axis=1)))
+    shared = docs.sparkSession.sparkContext.broadcast(centres)
     kept = docs.drop("topic", "n_tokens")
     place = kept.columns.index("text")
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        points, norms = shared.value
         for batch in batches:
             for start, texts in text_blocks(batch.column(place)):
                 hashes, bounds = word_hashes(texts)
-                topic = np.argmin(norms - 2 * _word_profile(hashes, bounds) @ points.T, axis=1)
+                topic = _nearest(_word_profile(hashes, bounds).astype(float), shared.value)
                 columns = [column.slice(start, len(texts)) for column in batch.columns]
                 columns += [pa.array(topic, pa.int32()), pa.array(np.diff(bounds), pa.int64())]
                 yield pa.RecordBatch.from_arrays(columns, schema.names)
@@ -211,10 +236,12 @@ def mix_documents(
     only, so repeated rows are kept or dropped together.  Documents without
     words carry no tokens and get the probability of the budget.
     """
-    marked = with_topics(docs, topic_centres(docs))
-    keys = [f"{axis}_share" for axis in _AXES]
-    cells = marked.groupBy(*(_value(axis).alias(key) for axis, key in zip(_AXES, keys)))
-    cells = cells.agg(F.sum("n_tokens").cast("double").alias("held")).checkpoint()
+    folder = new_work_dir(docs.sparkSession, "profiles")
+    profiles = store_profiles(docs, folder)
+    centres = topic_centres(profiles)
+    cells = held_tokens(profiles, centres).checkpoint()
+    remove_own_folder(docs.sparkSession, folder)
+    marked, keys = with_topics(docs, centres), [f"{axis}_share" for axis in _AXES]
     few = cells.count() <= CELLS_IN_MEMORY
     goals = _with_goals(cells, budget, temperature, targets or {})
     raked = _rake_in_memory(goals, budget) if few else _rake_as_table(goals, budget)
@@ -223,7 +250,9 @@ def mix_documents(
     return (
         marked.drop("probability")
         .withColumns({f"{axis}_share": _value(axis) for axis in _AXES})
-        .join(F.broadcast(raked) if few else raked, keys)
+        .join(F.broadcast(raked) if few else raked, keys, "left")
+        # Rounding may move a text that lies between two topics into a cell of its own.
+        .withColumn("probability", F.coalesce("probability", F.lit(budget)))
         .where(draw < F.col("probability"))
         .drop(*keys)
     )
