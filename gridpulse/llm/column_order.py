@@ -187,10 +187,13 @@ def repeated_passages(documents: DataFrame, length: int = 200, doc_id: str = "do
     long_enough = texts.where(F.octet_length("text") >= length).select("text_key", "text")
     long_enough.mapInArrow(find_anchors, "anchor long, text_key binary, start int, stop int, before int").write.parquet(f"{work}/anchors")
     found = spark.read.parquet(f"{work}/anchors")
-    shared = found.groupBy("anchor").agg(F.ceil(F.count("*") / TILE_ROWS).cast("int").alias("tiles"), F.count("*").alias("n")).where("n > 1")
+    counted = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    # Stored, because Spark can split a very common anchor in the join below only if both sides are shuffled for it.
+    counted.select("anchor", F.ceil(F.col("n") / TILE_ROWS).cast("int").alias("tiles")).write.parquet(f"{work}/shared")
+    shared = spark.read.parquet(f"{work}/shared")
     place = F.struct("anchor", "tiles", "start", "stop", "before")
     # A text's list is bounded by its own length.
-    wanted = found.join(shared.drop("n"), "anchor").groupBy("text_key").agg(F.collect_list(place).alias("places"))
+    wanted = found.join(shared, "anchor").groupBy("text_key").agg(F.collect_list(place).alias("places"))
     cut = texts.join(wanted, "text_key").select("text_key", F.encode("text", "utf-8").alias("bytes"), F.explode("places").alias("p"))
     lined_up = cut.select(
         "text_key",

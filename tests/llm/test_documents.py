@@ -122,10 +122,10 @@ def test_mixture_keeps_whole_rows_within_the_budget(spark, texts):
     assert 0 < kept.count() < docs.count()
 
 
-def test_topic_centres_are_means_of_all_documents(spark, monkeypatch):
+def test_topic_centres_are_means_of_all_documents(spark, monkeypatch, scratch):
     monkeypatch.setattr(mixing, "TOPIC_SAMPLE", 40)
     texts = [f"{'sun rain wind' if i % 2 else 'goal match team'} n{i}" for i in range(400)]
-    centres = mixing.topic_centres(_docs(spark, texts), topics=2)
+    centres = mixing.topic_centres(mixing.store_profiles(_docs(spark, texts), f"{scratch}/profiles"), topics=2)
     profiles = mixing._word_profile(*word_hashes([text.encode() for text in texts]))
     means = [profiles[side::2].mean(axis=0) for side in (0, 1)]
     assert min(max(abs(centres[k] - means[k ^ swap]).max() for k in (0, 1)) for swap in (0, 1)) < 1e-6
@@ -155,3 +155,13 @@ def test_empty_tables_give_empty_results(spark):
         drop_toxic(docs, labels),
     ]
     assert [result.count() for result in results] == [0] * len(results)
+
+
+def test_license_words_scattered_over_a_sentence_are_no_notice(spark):
+    # Made-up sentences that hold every word of a short notice, far apart.
+    texts = [
+        "She released her first song under the northern sky, then moved to MIT and lost her driver license there.",
+        "prose " * 300 + "now released under the MIT open source license " + "prose " * 300,
+    ]
+    found = {row.doc_id: row.labels for row in licenses.scan_licenses(_docs(spark, texts)).collect()}
+    assert found == {0: "", 1: "mit"}
