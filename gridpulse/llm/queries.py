@@ -21,7 +21,9 @@ def _fold(folds: int) -> Column:
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Text statistics of every document and whether learned quality rules keep it."""
-    return quality_rules.judge_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    judged = quality_rules.judge_documents(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(name for name in judged.columns if name not in first))
 
 
 def token_digests(spark: SparkSession, root: str) -> DataFrame:
