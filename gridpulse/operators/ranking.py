@@ -23,6 +23,7 @@ from gridpulse.functions.columns import (
     normalized_text,
     severity_from_rank,
     severity_rank,
+    time_key,
 )
 
 
@@ -225,7 +226,7 @@ def internet_heavy_windows(h: DataFrame, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("grids"),
     )
     shaped = per_hour.select(
-        F.date_format("timestamp", "yyyyMMddHH").alias("time_key"),
+        time_key("timestamp").alias("time_key"),
         "timestamp",
         "internet_activity",
         "avg_internet_share",
