@@ -3,20 +3,22 @@
 The join is exact.  Two sets of sizes ``m`` and ``n`` that reach the threshold
 share at least ``t / (1 + t) * (m + n)`` windows, so they share one among the
 first ``n - ceil(t * n) + 1`` windows of each, under any common order of all
-windows.  Documents meet at those windows, and pairs of incompatible sizes are
-dropped there.  A hashed bitmap of each set then bounds the overlap from above, and only pairs
-that pass it are compared by their sorted window arrays.
+windows.  Documents meet at those windows, once for all windows that the same
+documents share.  There they lie in tiles of similar set sizes.  A hashed bitmap
+of each set bounds the overlap from above, and only pairs that pass it are
+compared by their sorted window arrays.
 
 Groups of copies never expand into all their pairs.  Equal sets are one node.
 At every shared window the documents are first compared with one hub, the
 document with the fewest windows of its own: in a group of edited copies that
 is the text nearest to the original, which links to copies that do not link to
 each other.  After a few such rounds, only documents that remain in different
-components meet each other.
+components are compared, tile by tile inside the tasks.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +36,10 @@ FREQUENT_WINDOWS = 1 << 20
 FREQUENT_DOCUMENTS = 20
 #: Rounds in which the documents at a window are compared with one hub only.  It affects speed only.
 HUB_ROUNDS = 2
+#: Documents of a tile, on average.  It affects speed and memory only.
+TILE_DOCUMENTS = 64
+#: Numbers that a task compares at once.
+PAIRS_AT_ONCE = 1 << 20
 
 
 def frequent_windows(docs: DataFrame, text: str, words: int) -> np.ndarray:
@@ -145,8 +151,8 @@ def _may_link(n: Column, p: Column, m: Column, q: Column, percent: int) -> Colum
     return (F.least(m, n) * 100 >= F.greatest(m, n) * percent) & _reaches(F.least(n - p, m - q), m, n, percent)
 
 
-def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of set hashes that reach the threshold."""
+def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of set hashes whose bitmaps allow the threshold, with both set sizes."""
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
     narrow, wide = F.when(F.size("bits_a") < F.size("bits_b"), F.col("bits_a")).otherwise(F.col("bits_b")), F.when(
         F.size("bits_a") < F.size("bits_b"), F.col("bits_b")
@@ -160,14 +166,18 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
         F.zip_with("narrow", folded, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
     )
     # Every differing bit stands for a window that only one of the two sets holds.
-    likely = (
+    return (
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
         .select("a", "b", "n_a", "n_b", narrow.alias("narrow"), wide.alias("wide"))
         .where(_reaches((F.col("n_a") + F.col("n_b") - differing) / 2, F.col("n_a"), F.col("n_b"), percent))
         .select("a", "b", "n_a", "n_b")
-        .checkpoint()
     )
+
+
+def _verified(likely: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of ``likely(a, b, n_a, n_b)`` whose whole window sets reach the threshold."""
+    likely = likely.checkpoint()
     wanted = likely.select(F.col("a").alias("node")).unionAll(likely.select("b")).distinct()
     ids = nodes.join(wanted, "node", "left_semi").select("id").distinct()
     sets = _window_sets(docs.join(ids, "id", "left_semi"), words).join(wanted, "node", "left_semi")
@@ -181,6 +191,117 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
     )
 
 
+def _telling_windows(met: DataFrame) -> DataFrame:
+    """One window ``w`` for each set of documents that share windows: the first in the common order.
+
+    Windows held by the same documents bring the same documents together.  The
+    first of them also has the tightest position bound, so the others add nothing.
+    """
+    held = met.groupBy("w").agg(
+        F.count("*").alias("held"),
+        F.min("node").alias("low"),
+        F.bit_xor(F.xxhash64("node")).alias("holders"),
+        F.min("p").alias("first"),
+    )
+    return held.where("held > 1").groupBy("held", "low", "holders").agg(F.min_by("w", "first").alias("w")).select("w")
+
+
+def _tiles(rest: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The documents at each window in tiles ``(w, band, tile, docs)`` of similar set sizes.
+
+    Sets that can link lie in one size band or in neighbouring ones.  Large
+    bands are dealt over several tiles, so no tile grows with the data.
+    """
+    # A hair wider than the threshold allows, so that rounding never puts two sets two bands apart.
+    width = math.log(100 / min(percent, 99)) * (1 + 1e-9)
+    rest = rest.withColumn("band", F.floor(F.log(F.col("n")) / width))
+    counts = rest.groupBy("w", "band").agg(F.ceil(F.count("*") / TILE_DOCUMENTS).alias("tiles"))
+    return (
+        rest.join(counts, ["w", "band"])
+        .join(nodes.select("node", "bits"), "node")
+        .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+        .groupBy("w", "band", "tile")
+        .agg(F.collect_list(F.struct("node", "n", "p", "component", "bits")).alias("docs"))
+    )
+
+
+class _Side:
+    """The documents of one column of tiles as flat arrays."""
+
+    def __init__(self, column: pa.ListArray) -> None:
+        self.sizes = column.value_lengths().to_numpy()
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        *numbers, bits = column.flatten().flatten()
+        self.node, self.n, self.p, self.component = (x.to_numpy() for x in numbers)
+        self.widths = bits.value_lengths().to_numpy()
+        self.offsets = np.cumsum(self.widths) - self.widths
+        self.bits = bits.flatten().to_numpy().view(np.uint64)
+
+    def folded(self, docs: np.ndarray, width: int, narrow: int) -> np.ndarray:
+        """Bitmaps of ``docs``, all ``width`` numbers wide, folded to ``narrow`` numbers."""
+        bits = self.bits[self.offsets[docs][:, None] + np.arange(width)]
+        return np.bitwise_or.reduce(bits.reshape(len(docs), -1, narrow), axis=1)
+
+
+def _differing_bits(a: _Side, i: np.ndarray, b: _Side, j: np.ndarray) -> np.ndarray:
+    """Bits that differ between the bitmaps of the documents ``i`` of ``a`` and ``j`` of ``b``."""
+    out = np.zeros(len(i), np.int64)
+    widths = np.stack([a.widths[i], b.widths[j]], axis=1)
+    for wide_a, wide_b in np.unique(widths, axis=0).tolist():
+        narrow = min(wide_a, wide_b)
+        of_width = np.flatnonzero((widths[:, 0] == wide_a) & (widths[:, 1] == wide_b))
+        step = max(1, PAIRS_AT_ONCE // max(wide_a, wide_b))
+        for low in range(0, len(of_width), step):
+            at = of_width[low : low + step]
+            x, y = a.folded(i[at], wide_a, narrow), b.folded(j[at], wide_b, narrow)
+            out[at] = np.bitwise_count(x ^ y).sum(axis=1, dtype=np.int64)
+    return out
+
+
+def _tile_pairs(tiles: DataFrame, percent: int) -> DataFrame:
+    """``(a, b, n_a, n_b)``: documents of different components whose sizes, positions and bitmaps allow a link.
+
+    Every tile meets the tiles of its window in its own and in the next size
+    band.  Documents are compared inside the task, so rows grow with the tiles
+    and with the pairs that pass, not with all pairs of a window.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            same, a, b = batch.column(0).to_numpy(zero_copy_only=False), _Side(batch.column(1)), _Side(batch.column(2))
+            counts = a.sizes.astype(np.int64) * b.sizes
+            blocks = (np.cumsum(counts) - counts) // PAIRS_AT_ONCE
+            for block in np.unique(blocks):
+                rows = np.flatnonzero(blocks == block)
+                row = np.repeat(rows, counts[rows])
+                k = np.arange(len(row)) - np.repeat(np.cumsum(counts[rows]) - counts[rows], counts[rows])
+                i, j = a.starts[row] + k // b.sizes[row], b.starts[row] + k % b.sizes[row]
+                n, m = a.n[i], b.n[j]
+                most = np.minimum(n - a.p[i], m - b.p[j])
+                fit = (a.component[i] != b.component[j]) & (~same[row] | (a.node[i] < b.node[j]))
+                fit &= (np.minimum(n, m) * 100 >= np.maximum(n, m) * percent) & (most * (100 + percent) >= (n + m) * percent)
+                i, j, both = i[fit], j[fit], (n + m)[fit]
+                # Every differing bit stands for a window that only one of the two sets holds.
+                fit = (both - _differing_bits(a, i, b, j)) * (100 + percent) >= 2 * both * percent
+                i, j = i[fit], j[fit]
+                first = a.node[i] < b.node[j]
+                sides = ((a.node[i], b.node[j]), (a.n[i], b.n[j]))
+                found = [np.where(first, x, y) for x, y in (*sides, *((y, x) for x, y in sides))]
+                yield pa.record_batch([found[0], found[2], found[1], found[3]], ["a", "b", "n_a", "n_b"])
+
+    other = tiles.select(
+        "w", F.explode(F.array("band", F.col("band") - 1)).alias("band"), F.col("band").alias("band_b"), F.col("tile").alias("tile_b"), F.col("docs").alias("docs_b")
+    )
+    same_band = F.col("band") == F.col("band_b")
+    return (
+        tiles.join(other, ["w", "band"])
+        .where(~same_band | (F.col("tile") <= F.col("tile_b")))
+        .select((same_band & (F.col("tile") == F.col("tile_b"))).alias("same"), "docs", "docs_b")
+        .mapInArrow(compare, "a long, b long, n_a long, n_b long")
+        .distinct()
+    )
+
+
 def similar_documents(
     docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -209,9 +330,9 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
         .agg(F.min("id").alias("id"), *(F.first(c).alias(c) for c in ("n", "windows", "rare", "bits")))
         .checkpoint()
     )
-    met = nodes.select("node", "n", "rare", F.posexplode("windows").alias("p", "w"))
-    several = met.groupBy("w").agg(F.count("*").alias("held")).where("held > 1")
-    rest = met.join(several.select("w"), "w", "left_semi").withColumn("component", F.col("node")).checkpoint()
+    met = nodes.select("node", F.posexplode("windows").alias("p", "w"))
+    rest = met.join(_telling_windows(met), "w", "left_semi").join(nodes.select("node", "n", "rare"), "node")
+    rest = rest.withColumn("component", F.col("node")).checkpoint()
     links = None
     for _ in range(HUB_ROUNDS):
         hubs = rest.groupBy("w").agg(F.min(F.struct("rare", "node", "n", "p", "component")).alias("hub"))
@@ -222,7 +343,7 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
             .select(F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b"))
             .distinct()
         )
-        found = _verified(pairs, nodes, docs, words, percent)
+        found = _verified(_likely(pairs, nodes, percent), nodes, docs, words, percent)
         links = (found if links is None else links.unionAll(found)).checkpoint()
         parts = connected_components(links)
         # The hubs are done.  Documents of different components that share a window remain.
@@ -230,15 +351,9 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
         rest = rest.withColumn("component", F.coalesce("component", "node"))
         apart = rest.groupBy("w").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         rest = rest.join(apart.select("w"), "w", "left_semi").checkpoint()
-    other = rest.select("w", *(F.col(c).alias(f"{c}_b") for c in ("node", "n", "p", "component")))
-    pairs = (
-        rest.join(other, "w")
-        .where((F.col("node") < F.col("node_b")) & (F.col("component") != F.col("component_b")))
-        .where(_may_link(F.col("n"), F.col("p"), F.col("n_b"), F.col("p_b"), percent))
-        .select(F.col("node").alias("a"), F.col("node_b").alias("b"))
-        .distinct()
-    )
-    links = links.unionAll(_verified(pairs, nodes, docs, words, percent))
+    likely = _tile_pairs(_tiles(rest, nodes, percent).checkpoint(), percent)
+    found = _verified(likely, nodes, docs, words, percent)
+    links = found if links is None else links.unionAll(found)
     parts = connected_components(links)
     named = nodes.select("node", "id").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
     smallest = named.groupBy("component").agg(F.min("id").alias("component_id"))

@@ -51,6 +51,19 @@ def test_similar_documents_equal_brute_force(spark, texts, words, percent):
     assert {tuple(row) for row in found.collect()} == _components(texts, words, percent)
 
 
+@pytest.mark.parametrize("percent", [30, 80])
+def test_tiles_find_all_links_of_a_large_group_just_below_the_threshold(spark, monkeypatch, percent):
+    monkeypatch.setattr(ngram_join, "HUB_ROUNDS", 0)
+    monkeypatch.setattr(ngram_join, "TILE_DOCUMENTS", 8)
+    pick = random.Random(5)
+    passage = [f"p{i}" for i in range(60)]
+    sizes = [pick.choice([8, 10, 13, 40]) for _ in range(150)]
+    # Of every eight texts two are the same but for their length; all others share the passage only.
+    texts = [" ".join(passage + [f"d{i - (i % 8 == 1)}x{k}" for k in range(size)]) for i, size in enumerate(sizes)]
+    found = ngram_join.similar_documents(_docs(spark, texts), words=3, percent=percent)
+    assert {tuple(row) for row in found.collect()} == _components(texts, 3, percent)
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     docs = _docs(spark, texts).unionByName(_docs(spark, texts[:2]))
     kept = [row.doc_id for row in ngram_join.keep_one_per_group(docs).collect()]
