@@ -151,8 +151,8 @@ def _may_link(n: Column, p: Column, m: Column, q: Column, percent: int) -> Colum
     return (F.least(m, n) * 100 >= F.greatest(m, n) * percent) & _reaches(F.least(n - p, m - q), m, n, percent)
 
 
-def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of set hashes whose bitmaps allow the threshold, with both set sizes."""
+def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``(a, b)`` of set hashes that reach the threshold."""
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
     narrow, wide = F.when(F.size("bits_a") < F.size("bits_b"), F.col("bits_a")).otherwise(F.col("bits_b")), F.when(
         F.size("bits_a") < F.size("bits_b"), F.col("bits_b")
@@ -166,18 +166,14 @@ def _likely(pairs: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
         F.zip_with("narrow", folded, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
     )
     # Every differing bit stands for a window that only one of the two sets holds.
-    return (
+    likely = (
         pairs.join(side("a"), "a")
         .join(side("b"), "b")
         .select("a", "b", "n_a", "n_b", narrow.alias("narrow"), wide.alias("wide"))
         .where(_reaches((F.col("n_a") + F.col("n_b") - differing) / 2, F.col("n_a"), F.col("n_b"), percent))
         .select("a", "b", "n_a", "n_b")
+        .checkpoint()
     )
-
-
-def _verified(likely: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` of ``likely(a, b, n_a, n_b)`` whose whole window sets reach the threshold."""
-    likely = likely.checkpoint()
     wanted = likely.select(F.col("a").alias("node")).unionAll(likely.select("b")).distinct()
     ids = nodes.join(wanted, "node", "left_semi").select("id").distinct()
     sets = _window_sets(docs.join(ids, "id", "left_semi"), words).join(wanted, "node", "left_semi")
@@ -206,21 +202,31 @@ def _telling_windows(met: DataFrame) -> DataFrame:
     return held.where("held > 1").groupBy("held", "low", "holders").agg(F.min_by("w", "first").alias("w")).select("w")
 
 
+def _halved(bits: Column) -> Column:
+    """A bitmap folded to half its width, but not below one number."""
+    half = (F.size(bits) / 2).cast("int")
+    folded = F.zip_with(F.slice(bits, 1, half), F.slice(bits, half + 1, half), lambda x, y: x.bitwiseOR(y))
+    return F.when(half > 0, folded).otherwise(bits)
+
+
 def _tiles(rest: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
-    """The documents at each window in tiles ``(w, band, tile, docs)`` of similar set sizes.
+    """The documents at each window in tiles ``(w, several, band, tile, docs)``.
 
-    Sets that can link lie in one size band or in neighbouring ones.  Large
-    bands are dealt over several tiles, so no tile grows with the data.
+    Where a window has more documents than a tile, a tile holds sets of similar
+    sizes: sets that can link lie in one size band or in neighbouring ones.
+    Large bands are dealt over several tiles, so no tile grows with the data.
+    Tiles carry narrow bitmaps of one to two bits a window.
     """
     # A hair wider than the threshold allows, so that rounding never puts two sets two bands apart.
     width = math.log(100 / min(percent, 99)) * (1 + 1e-9)
-    rest = rest.withColumn("band", F.floor(F.log(F.col("n")) / width))
+    held = rest.groupBy("w").agg((F.count("*") > TILE_DOCUMENTS).alias("several"))
+    rest = rest.join(held, "w").withColumn("band", F.when(F.col("several"), F.floor(F.log(F.col("n")) / width)).otherwise(0))
     counts = rest.groupBy("w", "band").agg(F.ceil(F.count("*") / TILE_DOCUMENTS).alias("tiles"))
     return (
         rest.join(counts, ["w", "band"])
-        .join(nodes.select("node", "bits"), "node")
+        .join(nodes.select("node", _halved(F.col("bits")).alias("bits")).select("node", _halved(F.col("bits")).alias("bits")), "node")
         .withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
-        .groupBy("w", "band", "tile")
+        .groupBy("w", "several", "band", "tile")
         .agg(F.collect_list(F.struct("node", "n", "p", "component", "bits")).alias("docs"))
     )
 
@@ -259,10 +265,10 @@ def _differing_bits(a: _Side, i: np.ndarray, b: _Side, j: np.ndarray) -> np.ndar
 
 
 def _tile_pairs(tiles: DataFrame, percent: int) -> DataFrame:
-    """``(a, b, n_a, n_b)``: documents of different components whose sizes, positions and bitmaps allow a link.
+    """The pairs ``(a, b)`` of different components whose sizes, positions and narrow bitmaps allow a link.
 
-    Every tile meets the tiles of its window in its own and in the next size
-    band.  Documents are compared inside the task, so rows grow with the tiles
+    Every tile meets itself and the tiles of its window in its own and in the
+    next size band.  Documents are compared inside the task, so rows grow with the tiles
     and with the pairs that pass, not with all pairs of a window.
     """
 
@@ -284,22 +290,17 @@ def _tile_pairs(tiles: DataFrame, percent: int) -> DataFrame:
                 # Every differing bit stands for a window that only one of the two sets holds.
                 fit = (both - _differing_bits(a, i, b, j)) * (100 + percent) >= 2 * both * percent
                 i, j = i[fit], j[fit]
-                first = a.node[i] < b.node[j]
-                sides = ((a.node[i], b.node[j]), (a.n[i], b.n[j]))
-                found = [np.where(first, x, y) for x, y in (*sides, *((y, x) for x, y in sides))]
-                yield pa.record_batch([found[0], found[2], found[1], found[3]], ["a", "b", "n_a", "n_b"])
+                x, y = a.node[i], b.node[j]
+                yield pa.record_batch([np.minimum(x, y), np.maximum(x, y)], ["a", "b"])
 
-    other = tiles.select(
+    several = tiles.where("several")
+    other = several.select(
         "w", F.explode(F.array("band", F.col("band") - 1)).alias("band"), F.col("band").alias("band_b"), F.col("tile").alias("tile_b"), F.col("docs").alias("docs_b")
     )
-    same_band = F.col("band") == F.col("band_b")
-    return (
-        tiles.join(other, ["w", "band"])
-        .where(~same_band | (F.col("tile") <= F.col("tile_b")))
-        .select((same_band & (F.col("tile") == F.col("tile_b"))).alias("same"), "docs", "docs_b")
-        .mapInArrow(compare, "a long, b long, n_a long, n_b long")
-        .distinct()
-    )
+    across = several.join(other, ["w", "band"]).where("band != band_b or tile < tile_b")
+    met = tiles.select(F.lit(True).alias("same"), "docs", F.col("docs").alias("docs_b"))
+    met = met.unionAll(across.select(F.lit(False), "docs", "docs_b"))
+    return met.mapInArrow(compare, "a long, b long").distinct()
 
 
 def similar_documents(
@@ -343,7 +344,7 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
             .select(F.least("hub.node", "node").alias("a"), F.greatest("hub.node", "node").alias("b"))
             .distinct()
         )
-        found = _verified(_likely(pairs, nodes, percent), nodes, docs, words, percent)
+        found = _verified(pairs, nodes, docs, words, percent)
         links = (found if links is None else links.unionAll(found)).checkpoint()
         parts = connected_components(links)
         # The hubs are done.  Documents of different components that share a window remain.
@@ -351,8 +352,8 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
         rest = rest.withColumn("component", F.coalesce("component", "node"))
         apart = rest.groupBy("w").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
         rest = rest.join(apart.select("w"), "w", "left_semi").checkpoint()
-    likely = _tile_pairs(_tiles(rest, nodes, percent).checkpoint(), percent)
-    found = _verified(likely, nodes, docs, words, percent)
+    pairs = _tile_pairs(_tiles(rest, nodes, percent).checkpoint(), percent)
+    found = _verified(pairs, nodes, docs, words, percent)
     links = found if links is None else links.unionAll(found)
     parts = connected_components(links)
     named = nodes.select("node", "id").join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
