@@ -38,6 +38,8 @@ FREQUENT_DOCUMENTS = 20
 HUB_ROUNDS = 2
 #: Documents of a tile, on average.  It affects speed and memory only.
 TILE_DOCUMENTS = 64
+#: Most rows, of one id each, that are sent to every task so that texts and bitmaps need no shuffle (2 MB).
+BROADCAST_ROWS = 1 << 18
 #: Numbers that a task compares at once.
 PAIRS_AT_ONCE = 1 << 20
 
@@ -151,8 +153,17 @@ def _may_link(n: Column, p: Column, m: Column, q: Column, percent: int) -> Colum
     return (F.least(m, n) * 100 >= F.greatest(m, n) * percent) & _reaches(F.least(n - p, m - q), m, n, percent)
 
 
+def _few(ids: DataFrame) -> DataFrame:
+    """The stored ``ids``, sent to every task when they are few; beyond that the join shuffles."""
+    ids = ids.distinct().checkpoint()
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``(a, b)`` of set hashes that reach the threshold."""
+    pairs = pairs.checkpoint()
+    wanted = _few(pairs.select(F.col("a").alias("node")).unionAll(pairs.select("b")))
+    nodes = nodes.join(wanted, "node", "left_semi").select("node", "id", "n", "bits").checkpoint()
     side = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(f"bits_{name}"))
     narrow, wide = F.when(F.size("bits_a") < F.size("bits_b"), F.col("bits_a")).otherwise(F.col("bits_b")), F.when(
         F.size("bits_a") < F.size("bits_b"), F.col("bits_b")
@@ -174,8 +185,8 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
         .select("a", "b", "n_a", "n_b")
         .checkpoint()
     )
-    wanted = likely.select(F.col("a").alias("node")).unionAll(likely.select("b")).distinct()
-    ids = nodes.join(wanted, "node", "left_semi").select("id").distinct()
+    wanted = _few(likely.select(F.col("a").alias("node")).unionAll(likely.select("b")))
+    ids = _few(nodes.join(wanted, "node", "left_semi").select("id"))
     sets = _window_sets(docs.join(ids, "id", "left_semi"), words).join(wanted, "node", "left_semi")
     sets = sets.groupBy("node").agg(F.first("windows").alias("windows")).checkpoint()
     side = lambda name: sets.select(F.col("node").alias(name), F.col("windows").alias(f"windows_{name}"))
@@ -188,7 +199,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, p
 
 
 def _telling_windows(met: DataFrame) -> DataFrame:
-    """One window ``w`` for each set of documents that share windows: the first in the common order.
+    """Of the shared windows ``met(node, p, w)``, one ``w`` for each set of holders: the first in the common order.
 
     Windows held by the same documents bring the same documents together.  The
     first of them also has the tightest position bound, so the others add nothing.
@@ -199,7 +210,7 @@ def _telling_windows(met: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("node")).alias("holders"),
         F.min("p").alias("first"),
     )
-    return held.where("held > 1").groupBy("held", "low", "holders").agg(F.min_by("w", "first").alias("w")).select("w")
+    return held.groupBy("held", "low", "holders").agg(F.min_by("w", "first").alias("w")).select("w")
 
 
 def _halved(bits: Column) -> Column:
@@ -332,6 +343,8 @@ def _grouped(docs: DataFrame, doc_id: str, text: str, words: int, percent: int)
         .checkpoint()
     )
     met = nodes.select("node", F.posexplode("windows").alias("p", "w"))
+    shared = met.groupBy("w").agg(F.count("*").alias("held")).where("held > 1")
+    met = met.join(shared, "w", "left_semi").checkpoint()
     rest = met.join(_telling_windows(met), "w", "left_semi").join(nodes.select("node", "n", "rare"), "node")
     rest = rest.withColumn("component", F.col("node")).checkpoint()
     links = None
