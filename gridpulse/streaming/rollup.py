@@ -1,20 +1,22 @@
 """Streaming cell-hour rollup of daily files, with a lateness limit and restartable progress.
 
 Deliveries arrive as small text files that name source files of the raw table.
-Each delivery is one micro-batch (``maxFilesPerTrigger=1``, in arrival order),
-and the batch reads the named rows from the raw table in parallel.  The stream
-keeps its offsets in a checkpoint; each batch writes only folders keyed by its
-batch id, and a replayed batch whose closed hours are stored is skipped.
+A micro-batch takes the deliveries that wait, in arrival order, and reads the
+named rows from the raw table in parallel.  So a backlog of many small files
+costs a few batches, while each delivery is still judged and counted by itself.
+The stream keeps its offsets in a checkpoint; each batch writes only folders
+keyed by its batch id, and a replayed batch whose closed hours are stored is
+skipped.
 
 Lateness: a row is too late when its hour is earlier than the largest raw
-timestamp of all earlier batches minus the limit.  Too-late rows are dropped
+timestamp of all earlier deliveries minus the limit.  Too-late rows are dropped
 and counted.  After each batch, every cell-hour earlier than the new limit can
 no longer change; those rows are emitted once to ``closed``.  When the input
 ends, :func:`close_stream` emits the remaining hours.  Files may still arrive
 afterwards; rows of hours up to the last emitted one are then too late.
 
 State folders below ``state``: ``checkpoint`` (stream offsets), ``partials``
-(accepted sums per batch), ``progress`` (per batch: largest timestamp, late
+(accepted sums per batch), ``progress`` (per delivery: largest timestamp, late
 and accepted rows) and ``closed`` (emitted cell-hours, append-only by batch).
 """
 
@@ -22,19 +24,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gridpulse.functions.columns import MEASURES, as_timestamp, floor_hour
-from gridpulse.operators.clean import canonicalize, fill_measures, quarantine
+from gridpulse.operators.clean import clean, rejected_condition
 from gridpulse.operators.rollup import CELL_HOUR_COLUMNS, activity_kpis
 from gridpulse.sources.store import path_exists, table_exists
 
 LATENESS_HOURS = 3
+#: Waiting deliveries that one micro-batch takes at most.
+DELIVERIES_AT_ONCE = 1000
 #: Closings are stored under this number plus the id of the last batch before them.
 FIRST_CLOSING = 2**62
 
-PROGRESS_SCHEMA = "max_datetime timestamp_ntz, late_rows bigint, accepted_rows bigint, batch_id bigint"
+PROGRESS_SCHEMA = "max_datetime timestamp_ntz, late_rows bigint, accepted_rows bigint, delivery int, batch_id bigint"
 CLOSED_SCHEMA = (
     "grid_id int, timestamp timestamp_ntz, date date, hour int, sms_in double, sms_out double, call_in double, "
     "call_out double, internet_activity double, total_sms double, total_calls double, total_activity double, "
@@ -105,20 +109,34 @@ class StreamRollup:
         return max((limit for limit in limits if limit is not None), default=None)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the raw rows of one batch and emit the hours that it makes final."""
+        """Add the raw rows of one batch and emit the hours that it makes final.
+
+        A column ``delivery`` numbers the deliveries of a batch in arrival order; without it the batch is one delivery.
+        """
         if path_exists(self.spark, f"{self.closed}/batch_id={batch_id}"):
             return  # a replay: stored hours may already have been read by others
         limit = self._limit(batch_id, batch_id)
-        late = F.lit(False) if limit is None else F.col("timestamp") < as_timestamp(limit)
-        kept, _ = quarantine(batch)
-        rows = fill_measures(canonicalize(kept)).withColumn("timestamp", floor_hour("timestamp"))
-        judged = rows.withColumn("_late", F.coalesce(late, F.lit(False))).cache()
-        _write_batch(_summed(judged.where(~F.col("_late"))), self.partials, batch_id, by_date=True)
-        stats = batch.agg(F.max("datetime").alias("max_datetime")).crossJoin(
-            judged.agg(F.count_if("_late").alias("late_rows"), F.count_if(~F.col("_late")).alias("accepted_rows"))
+        if "delivery" not in batch.columns:
+            batch = batch.withColumn("delivery", F.lit(0))
+        # One row for each delivery and hour says all about lateness.
+        hours = batch.groupBy("delivery", floor_hour("datetime").alias("timestamp")).agg(
+            F.max("datetime").alias("max_datetime"), F.count_if(~rejected_condition()).alias("rows")
+        ).cache()
+        before = F.max("max_datetime").over(Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1))
+        known = F.lit(None).cast("timestamp_ntz") if limit is None else as_timestamp(limit)
+        limits = hours.groupBy("delivery").agg(F.max("max_datetime").alias("max_datetime")).select(
+            "delivery", F.greatest(before - F.lit(self.lateness), known).alias("limit")
         )
+        late = F.coalesce(F.col("timestamp") < F.col("limit"), F.lit(False))
+        stats = hours.join(limits, "delivery").groupBy("delivery").agg(
+            F.max("max_datetime").alias("max_datetime"),
+            F.sum(F.when(late, F.col("rows")).otherwise(0)).alias("late_rows"),
+            F.sum(F.when(late, 0).otherwise(F.col("rows"))).alias("accepted_rows"),
+        )
+        on_time = batch.join(F.broadcast(limits), "delivery").where(F.col("limit").isNull() | (floor_hour("datetime") >= F.col("limit")))
+        _write_batch(_summed(clean(on_time).withColumn("timestamp", floor_hour("timestamp"))), self.partials, batch_id, by_date=True)
         _write_batch(stats, self.progress, batch_id)
-        judged.unpersist()
+        hours.unpersist()
         self._emit_closed(batch_id, limit)
 
     def _emit_closed(self, batch_id: int, old_limit: dt.datetime | None) -> None:
@@ -158,19 +176,24 @@ def start_rollup_stream(
 ):
     """Start the rollup over the source files of ``raw`` that text files in ``deliveries`` name, line by line.
 
-    The names of one delivery are few.  They reach the scan of ``raw`` as
-    literals, so Parquet skips the files and row groups of everything delivered
-    before; a table partitioned by ``source_file`` is read for these files only.
+    The names reach the scan of ``raw`` as literals, so Parquet skips the files
+    and row groups of everything delivered before; a table partitioned by
+    ``source_file`` is read for these files only.
     """
     logic = StreamRollup(spark, state, lateness_hours)
 
     def add(names: DataFrame, batch_id: int) -> None:
-        delivered = [row["value"] for row in names.distinct().collect()]
-        logic.process(raw.where(F.col("source_file").isin(delivered)), batch_id)
-
-    stream = spark.readStream.option("maxFilesPerTrigger", 1).text(deliveries)
+        named = names.distinct().collect()
+        order = {arrival: number for number, arrival in enumerate(sorted({(row["arrived"], row["path"]) for row in named}))}
+        listed = [(row["value"], order[row["arrived"], row["path"]]) for row in named]
+        numbers = spark.createDataFrame(listed, "source_file string, delivery int")
+        rows = raw.where(F.col("source_file").isin([name for name, _ in listed]))
+        logic.process(rows.join(F.broadcast(numbers), "source_file"), batch_id)
+
+    stream = spark.readStream.option("maxFilesPerTrigger", DELIVERIES_AT_ONCE).text(deliveries)
+    named = stream.select("value", F.col("_metadata.file_modification_time").alias("arrived"), F.col("_metadata.file_path").alias("path"))
     return (
-        stream.writeStream.foreachBatch(add)
+        named.writeStream.foreachBatch(add)
         .option("checkpointLocation", f"{state}/checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -194,5 +217,5 @@ def final_cell_hours(spark: SparkSession, state: str) -> DataFrame:
 
 
 def late_rows(spark: SparkSession, state: str) -> DataFrame:
-    """Rows dropped as too late, per batch and in total."""
-    return spark.read.parquet(f"{state}/progress").select("batch_id", "late_rows", "accepted_rows")
+    """Rows dropped as too late and rows accepted, for each delivery of each batch."""
+    return spark.read.schema(PROGRESS_SCHEMA).parquet(f"{state}/progress").select("batch_id", "delivery", "late_rows", "accepted_rows")

@@ -105,3 +105,29 @@ def test_delivery_adds_its_own_files_only(spark, scratch):
     spark.createDataFrame([("b",)], "value string").coalesce(1).write.text(f"{scratch}/incoming")
     rollup.run_rollup(spark, spark.read.parquet(f"{scratch}/raw"), f"{scratch}/incoming", f"{scratch}/state")
     assert {row.batch_id: row.accepted_rows for row in rollup.late_rows(spark, f"{scratch}/state").collect()} == {0: 6}
+
+
+BACKLOG = {"a": range(10), "b": range(4, 16), "c": range(11, 20)}
+
+
+def roll_up_backlog(spark, scratch) -> str:
+    """The state folder after three made-up files that waited together."""
+    for number, (source, hours) in enumerate(BACKLOG.items()):
+        day(spark, 2, hours, source).drop("source_file").write.parquet(f"{scratch}/raw/source_file={source}")
+        spark.createDataFrame([(source,)], "value string").coalesce(1).write.text(f"{scratch}/incoming/{number}")
+    rollup.run_rollup(spark, spark.read.parquet(f"{scratch}/raw"), f"{scratch}/incoming/*", f"{scratch}/state")
+    rollup.close_stream(spark, f"{scratch}/state")
+    return f"{scratch}/state"
+
+
+def test_waiting_deliveries_share_a_batch_but_are_judged_one_by_one(spark, scratch):
+    state = roll_up_backlog(spark, scratch)
+    # The newest hour is 09:00 before b and 15:00 before c, so b's hours before 06:00 and c's 11:00 are late.
+    late = rollup.late_rows(spark, state).orderBy("delivery").collect()
+    assert [(row.batch_id, row.late_rows, row.accepted_rows) for row in late] == [(0, 0, 20), (0, 4, 20), (0, 2, 16)]
+    alone = rollup.StreamRollup(spark, f"{scratch}/alone")
+    for batch_id, (source, hours) in enumerate(BACKLOG.items()):
+        alone.process(day(spark, 2, hours, source), batch_id)
+    alone.close()
+    found, wanted = (rollup.final_cell_hours(spark, path) for path in (state, f"{scratch}/alone"))
+    assert sorted(found.collect()) == sorted(wanted.collect())
