@@ -131,3 +131,10 @@ def test_waiting_deliveries_share_a_batch_but_are_judged_one_by_one(spark, scrat
     alone.close()
     found, wanted = (rollup.final_cell_hours(spark, path) for path in (state, f"{scratch}/alone"))
     assert sorted(found.collect()) == sorted(wanted.collect())
+
+
+def test_alerts_of_a_backlog(spark, scratch):
+    state = roll_up_backlog(spark, scratch)
+    assert rollup.late_rows(spark, state).select("batch_id").distinct().count() == 1
+    alerts.run_live_alerts(spark, state, f"{scratch}/live")
+    assert keys(alerts.stored_alerts(spark, f"{scratch}/live")) == [(cell, dt.datetime(2026, 3, 2, hour)) for cell in (1, 2) for hour in range(20)]
