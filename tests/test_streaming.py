@@ -138,3 +138,10 @@ def test_alerts_of_a_backlog(spark, scratch):
     assert rollup.late_rows(spark, state).select("batch_id").distinct().count() == 1
     alerts.run_live_alerts(spark, state, f"{scratch}/live")
     assert keys(alerts.stored_alerts(spark, f"{scratch}/live")) == [(cell, dt.datetime(2026, 3, 2, hour)) for cell in (1, 2) for hour in range(20)]
+
+
+def test_scores_of_a_backlog(spark, scratch):
+    state = roll_up_backlog(spark, scratch)
+    assert rollup.late_rows(spark, state).select("batch_id").distinct().count() == 1
+    risk.run_live_risk(spark, state, model(spark), f"{scratch}/live")
+    assert keys(risk.stored_scores(spark, f"{scratch}/live")) == [(cell, dt.datetime(2026, 3, 2, hour)) for cell in (1, 2) for hour in range(11, 20)]
