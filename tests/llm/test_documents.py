@@ -178,3 +178,8 @@ def test_license_words_scattered_over_a_sentence_are_no_notice(spark):
     ]
     found = {row.doc_id: row.labels for row in licenses.scan_licenses(_docs(spark, texts)).collect()}
     assert found == {0: "", 1: "mit"}
+
+
+def test_a_word_has_one_hash_wherever_it_stands():
+    hashes, _ = word_hashes([b"word " * 5000, b"", b"other word"])
+    assert len(set(hashes.tolist())) == 2 and (hashes[:5000] == hashes[-1]).all()
