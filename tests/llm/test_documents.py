@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import textwrap
+import tracemalloc
 from itertools import combinations
 
 import pytest
@@ -88,6 +89,20 @@ def test_pieces_equal_the_library_and_decode_again(spark, texts):
         assert [found[i].n_tokens, found[i].ids_sha256, found[i].decoded_sha256] == [len(ids), *digest]
 
 
+def test_encoding_makes_no_large_lists_of_words():
+    rng, model = random.Random(4), pieces.load_model(pieces.default_model())
+    known = ["".join(rng.choices("abcdefgh", k=5)) for _ in range(2000)]
+    texts = [" ".join(rng.choices(known, k=500)) for _ in range(1300)]
+    tracemalloc.start()
+    try:
+        parts = [(len(ids), len(bounds) - 1) for ids, bounds in pieces.encode_texts(model, texts)]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(rows for _, rows in parts) == len(texts) and len(parts) > 10
+    assert peak < 30e6  # a list with all words of these texts takes more
+
+
 def test_personal_data_spans(spark):
     # Made-up addresses, numbers and keys.
     text = 'é ann@mail.example.com, 10.0.0.7 and 10.0.0.700; 4539 1488 0343 6467 or +1 (555) 123-4567. token = "5c4a26e9bd0c2c2e356de5663481732ff8d0ec46"'
