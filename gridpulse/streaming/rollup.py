@@ -27,8 +27,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridpulse.functions.columns import MEASURES, as_timestamp, floor_hour
-from gridpulse.operators.clean import clean, rejected_condition
+from gridpulse.functions.columns import MEASURES, RAW_MEASURES, as_timestamp, floor_hour, nan_to_null
+from gridpulse.operators.clean import rejected_condition
 from gridpulse.operators.rollup import CELL_HOUR_COLUMNS, activity_kpis
 from gridpulse.sources.store import path_exists, table_exists
 
@@ -69,6 +69,18 @@ def _summed(partials: DataFrame) -> DataFrame:
     return partials.groupBy("grid_id", "timestamp").agg(*[F.sum(m).alias(m) for m in MEASURES])
 
 
+def _by_delivery(batch: DataFrame) -> DataFrame:
+    """One row for each delivery, cell and hour: the newest raw timestamp, the usable rows and their sums.
+
+    It says all about lateness and sums, so the raw rows of a batch are read once.
+    """
+    usable = ~rejected_condition()
+    filled = {m: F.when(usable, F.coalesce(nan_to_null(r), F.lit(0.0))) for r, m in zip(RAW_MEASURES, MEASURES)}
+    return batch.groupBy("delivery", F.col("CellID").alias("grid_id"), floor_hour("datetime").alias("timestamp")).agg(
+        F.max("datetime").alias("max_datetime"), F.count_if(usable).alias("rows"), *[F.sum(v).alias(m) for m, v in filled.items()]
+    )
+
+
 class StreamRollup:
     """The per-batch logic of the streaming rollup, bound to one state folder."""
 
@@ -118,10 +130,8 @@ class StreamRollup:
         limit = self._limit(batch_id, batch_id)
         if "delivery" not in batch.columns:
             batch = batch.withColumn("delivery", F.lit(0))
-        # One row for each delivery and hour says all about lateness.
-        hours = batch.groupBy("delivery", floor_hour("datetime").alias("timestamp")).agg(
-            F.max("datetime").alias("max_datetime"), F.count_if(~rejected_condition()).alias("rows")
-        ).cache()
+        cells = _by_delivery(batch).cache()
+        hours = cells.groupBy("delivery", "timestamp").agg(F.max("max_datetime").alias("max_datetime"), F.sum("rows").alias("rows")).cache()
         before = F.max("max_datetime").over(Window.orderBy("delivery").rowsBetween(Window.unboundedPreceding, -1))
         known = F.lit(None).cast("timestamp_ntz") if limit is None else as_timestamp(limit)
         limits = hours.groupBy("delivery").agg(F.max("max_datetime").alias("max_datetime")).select(
@@ -133,10 +143,11 @@ class StreamRollup:
             F.sum(F.when(late, F.col("rows")).otherwise(0)).alias("late_rows"),
             F.sum(F.when(late, 0).otherwise(F.col("rows"))).alias("accepted_rows"),
         )
-        on_time = batch.join(F.broadcast(limits), "delivery").where(F.col("limit").isNull() | (floor_hour("datetime") >= F.col("limit")))
-        _write_batch(_summed(clean(on_time).withColumn("timestamp", floor_hour("timestamp"))), self.partials, batch_id, by_date=True)
+        on_time = cells.where("rows > 0").join(F.broadcast(limits), "delivery").where(F.col("limit").isNull() | (F.col("timestamp") >= F.col("limit")))
+        _write_batch(_summed(on_time), self.partials, batch_id, by_date=True)
         _write_batch(stats, self.progress, batch_id)
         hours.unpersist()
+        cells.unpersist()
         self._emit_closed(batch_id, limit)
 
     def _emit_closed(self, batch_id: int, old_limit: dt.datetime | None) -> None:

@@ -34,6 +34,19 @@ def test_replayed_batch_repeats_no_alert(spark, scratch):
     assert before == [(cell, dt.datetime(2026, 3, 2, hour)) for cell in (1, 2) for hour in range(6)]
 
 
+def test_raw_rows_of_a_batch_are_read_once(spark, scratch):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    raw = day(spark, 2, range(10), "a")
+    rollup.StreamRollup(spark, f"{scratch}/state").process(raw.mapInArrow(count, raw.schema), 0)
+    assert read.value == 20
+
+
 def test_file_after_the_end_of_input_emits_new_hours_only(spark, scratch):
     logic = rollup.StreamRollup(spark, f"{scratch}/state")
     logic.process(day(spark, 2, range(10), "a"), 0)
