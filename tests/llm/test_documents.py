@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gridpulse.llm import licenses, mixing, ngram_join, pieces, pii, quality_rules
+from gridpulse.operators.components import stored
 from gridpulse.llm.quality_votes import QualityVotes
 from gridpulse.llm.shingles import word_hashes
 from gridpulse.llm.toxicity import drop_toxic
@@ -77,6 +78,18 @@ def test_a_repeated_id_does_not_take_a_unique_text_along(spark, texts):
     assert sorted(kept) == sorted([*enumerate(texts[:3]), (2, "a text of its own")])
 
 
+def test_near_duplicates_leave_without_a_shuffle_of_all_texts(spark, texts, capsys):
+    ngram_join.keep_one_per_group(_docs(spark, texts)).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_steps_after_a_small_stored_table_run_in_one_task(spark):
+    rows = stored(spark.range(0, 1000, numPartitions=50))
+    assert rows.rdd.getNumPartitions() == 1 and rows.count() == 1000
+    assert stored(spark.range(0, 1000, numPartitions=50), at_least=100).rdd.getNumPartitions() == 10
+
+
 def test_pieces_equal_the_library_and_decode_again(spark, texts):
     parts = ["a", " ", "  ", "▁", "\n", "\t", "é", "😀", "the", "\x00", "<s>", "<0x41>"]
     pick = random.Random(1)
