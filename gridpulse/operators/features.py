@@ -198,10 +198,10 @@ def rolling_features_24(h: DataFrame, with_next: bool = False) -> DataFrame:
     )
 
 
-def rolling_features_6(h: DataFrame) -> DataFrame:
+def rolling_features_6(h: DataFrame, *also: str) -> DataFrame:
     """Second-generation features at every cell-hour, NULL until 6 rows exist.
 
-    Also carries the 1-based row number and the next row's total.
+    Also carries the 1-based row number, the next row's total and the columns ``also`` of ``h``.
     """
     w = _series()
     frame = w.rowsBetween(-5, 0)
@@ -217,6 +217,7 @@ def rolling_features_6(h: DataFrame) -> DataFrame:
         F.when(full, F.max(t).over(frame)).alias("_max"),
         F.when(full, F.coalesce(F.stddev_samp(t).over(frame), F.lit(0.0))).alias("variability"),
         F.when(full, F.avg("internet_share").over(frame)).alias("internet_share_avg"),
+        *also,
     )
     return stats.select(
         "grid_id",
@@ -229,6 +230,7 @@ def rolling_features_6(h: DataFrame) -> DataFrame:
         "variability",
         "internet_share_avg",
         "next_total_activity",
+        *also,
     )
 
 

@@ -246,13 +246,25 @@ def linear_by_name(features_col: Column, coefs_col: Column, intercept: Column, v
 
 
 def score_with_model(rows: DataFrame, model: DataFrame, time: str = "timestamp") -> DataFrame:
-    """0-100 next-hour risk and its level for rolling feature rows; ``model`` is one registry row."""
+    """0-100 next-hour risk and its level for rolling feature rows; ``model`` is one registry row.
+
+    Coefficients are paired with features once, on the model's row, so a
+    feature row costs plain sums only.  A model with an unknown feature gives no score.
+    """
+    pairs = F.arrays_zip(F.col("features").alias("f"), F.col("coefficients").alias("c"))
+    known = F.forall(pairs, lambda p: F.coalesce(p["f"].isin(*ROLLING6_FEATURES), F.lit(False)))
+
+    def coefficient(name: str) -> Column:
+        return F.aggregate(F.filter(pairs, lambda p: p["f"] == name), F.lit(0.0), lambda total, p: total + p["c"])
+
     model = model.select(
-        F.col("model_version"), F.col("features").alias("_feats"), F.col("coefficients").alias("_coefs"),
-        F.col("intercept").alias("_b"),
+        "model_version", F.when(known, F.col("intercept")).alias("_b"), *[coefficient(c).alias(f"_b_{c}") for c in ROLLING6_FEATURES]
     )
     joined = rows.crossJoin(F.broadcast(model))
-    z = linear_by_name(F.col("_feats"), F.col("_coefs"), F.col("_b"), {c: F.col(c) for c in ROLLING6_FEATURES})
+    total = F.lit(0.0)
+    for c in ROLLING6_FEATURES:
+        total = total + F.col(f"_b_{c}") * F.col(c).cast("double")
+    z = F.col("_b") + total
     scored = joined.withColumn("risk_score", F.lit(100.0) * logistic(z))
     return scored.select("grid_id", time, "risk_score", risk_band_score(F.col("risk_score")).alias("risk_level"), "model_version")
 

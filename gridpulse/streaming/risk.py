@@ -44,17 +44,15 @@ class LiveRisk:
         if batch_id > 0:
             carried = self.spark.read.parquet(self._recent(batch_id - 1))
             rows = rows.unionByName(carried.select(*CARRIED, F.lit(False).alias("_new")))
-        rows = rows.cache()
         # At most eleven older rows are carried, so a row numbered 12 has all the rows its features need.
-        ready = rolling_features_6(rows).where(F.col("row_number") >= ROWS_NEEDED).dropna(subset=list(ROLLING6_FEATURES))
-        fresh = ready.join(rows.where("_new").select("grid_id", "timestamp"), ["grid_id", "timestamp"], "left_semi")
+        ready = rolling_features_6(rows, "_new").where(F.col("_new") & (F.col("row_number") >= ROWS_NEEDED))
+        fresh = ready.dropna(subset=list(ROLLING6_FEATURES))
         newest_first = Window.partitionBy("grid_id").orderBy(F.col("timestamp").desc())
         kept = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") < ROWS_NEEDED)
         # The carried rows come first: once the scores are there, the batch counts as done.
         kept.select(*CARRIED).write.mode("overwrite").parquet(self._recent(batch_id))
         scores = score_with_model(fresh, active_model(self.registry))
         scores.write.mode("overwrite").parquet(f"{self.out}/scores/batch_id={batch_id}")
-        rows.unpersist()
         # A restart repeats at most the last batch, which needs the state before it and no older one.
         self._own.append(self._recent(batch_id))
         while len(self._own) > 2:

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from gridpulse.operators.clean import RAW_SCHEMA_DDL
 from gridpulse.operators.features import ROLLING6_FEATURES, rolling_features_6
 from gridpulse.operators.risk import score_with_model
@@ -158,3 +160,11 @@ def test_scores_of_a_backlog(spark, scratch):
     assert rollup.late_rows(spark, state).select("batch_id").distinct().count() == 1
     risk.run_live_risk(spark, state, model(spark), f"{scratch}/live")
     assert keys(risk.stored_scores(spark, f"{scratch}/live")) == [(cell, dt.datetime(2026, 3, 2, hour)) for cell in (1, 2) for hour in range(11, 20)]
+
+
+def test_coefficients_are_paired_with_features_once_and_not_for_every_row(spark, capsys):
+    features = [F.lit(0.5).alias(name) for name in ROLLING6_FEATURES]
+    rows = spark.range(3).select(F.col("id").alias("grid_id"), F.lit(0).alias("timestamp"), *features)
+    score_with_model(rows, model(spark)).explain()
+    above_join = capsys.readouterr().out.split("BroadcastNestedLoopJoin")
+    assert len(above_join) == 2 and "aggregate(" not in above_join[0]
