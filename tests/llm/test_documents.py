@@ -7,6 +7,7 @@ import textwrap
 import tracemalloc
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -66,6 +67,24 @@ def test_tiles_find_all_links_of_a_large_group_just_below_the_threshold(spark, m
     assert {tuple(row) for row in found.collect()} == _components(texts, 3, percent)
 
 
+def test_two_bits_a_window_tell_unlike_sets_apart():
+    pick = np.random.default_rng(5)
+    windows = pick.integers(0, 1 << 63, 3000, np.uint64)
+    for size in (65, 500, 1000):
+        bits = [ngram_join._bitmap(windows[first : first + size]).view(np.uint64) for first in (0, size // 10, size)]
+        assert max(64 * len(b) for b in bits) <= 2 * size
+        near, far = (int(np.bitwise_count(bits[0] ^ b).sum()) for b in bits[1:])
+        assert near <= 2 * (size // 10)
+        # Sets of this size that are 85 % alike differ in 15 / 185 of their windows at most.
+        assert far > 2 * size * 15 / 185
+
+
+def test_windows_that_repeat_in_several_blocks_are_frequent(spark):
+    rows = [(1, 2), (1, 2), (2, 2), (3, 20), (4, None)]
+    counted = spark.createDataFrame(rows, "w long, held long")
+    assert ngram_join._frequent_windows(counted).tolist() == [1, 3]
+
+
 def test_one_document_of_each_group_stays(spark, texts):
     docs = _docs(spark, texts).unionByName(_docs(spark, texts[:2]))
     kept = [row.doc_id for row in ngram_join.keep_one_per_group(docs).collect()]
